@@ -1,0 +1,34 @@
+"""Join helpers that decide broadcasting from a measured size.
+
+A dimension is broadcast only when its row count, measured with one cheap
+aggregate, is under a bound; above it the join is left to Spark's sort-merge
+join, where adaptive execution splits skewed partitions (a single hot
+customer or product) at run time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def sized_for_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` holds at most ``max_rows`` rows.
+
+    Counts only up to the bound, so a huge dimension is not scanned whole."""
+    if max_rows <= 0:
+        return False
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a large frame to a dimension, broadcasting the dimension only when
+    its measured size allows it."""
+    side = F.broadcast(dim) if sized_for_broadcast(dim, max_broadcast_rows) else dim
+    return fact.join(side, on=on, how=how)

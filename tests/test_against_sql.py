@@ -62,6 +62,11 @@ CASES = {
     "derive_contact_labels": jobs_sql.DERIVE_CONTACT_LABELS_SQL,
     "employee_reporting_chain": jobs_sql.EMPLOYEE_REPORTING_CHAIN_SQL,
     "duplicate_customer_groups": jobs_sql.DUPLICATE_CUSTOMER_GROUPS_SQL,
+    "bronze_ingest": jobs_sql.BRONZE_INGEST_SQL,
+    "daily_sales_batch": jobs_sql.DAILY_SALES_BATCH_SQL,
+    "batches_present": jobs_sql.BATCHES_PRESENT_SQL,
+    "stream_inventory_positions": jobs_sql.STREAM_INVENTORY_POSITIONS_SQL,
+    "stream_hourly_movements": jobs_sql.STREAM_HOURLY_MOVEMENTS_SQL,
 }
 
 

@@ -26,10 +26,13 @@ from tillroll.operators.reconcile import (
     require_delivered_rows as _require_delivered_rows,
     split_counts,
 )
+from tillroll.plans import batch as batch_plan
 from tillroll.plans import layers
-from tillroll.sources.lake import Lake
+from tillroll.sources.lake import Lake, file_stats, partition_stats
 from tillroll.sources.raw import read_raw
-from tillroll.specs import SOURCE_TABLES
+from tillroll.specs import MANIFEST, SOURCE_TABLES
+from tillroll.streaming import movements as stream_movements
+from tillroll.streaming import sinks as stream_sinks
 
 
 def _tables(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
@@ -405,3 +408,82 @@ def failed_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.failed_task_report(read_raw(spark, data_dir, "etl_run_history"))
 
 
+
+
+# Writing jobs: raw copies, the daily batch and inspection of written tables.
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the nine manifest tables into a fresh raw layer; one report row each."""
+    lake = Lake(new_run_folder(spark, "bronze_ingest"))
+    rows = []
+    for target, source_table in MANIFEST.items():
+        res = layers.bronze_ingest(spark, data_dir, lake, target)
+        rows.append((target, source_table, res.rows_read, res.rows_written, res.rows_read == res.rows_written))
+    schema = "target_name string, source_table string, rows_read bigint, rows_written bigint, passed boolean"
+    return spark.createDataFrame(rows, schema)
+
+
+def daily_sales_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-task daily batch into a fresh lake; one result row per task."""
+    lake = Lake(new_run_folder(spark, "daily_sales_batch"))
+    return batch_plan.run_daily_batch(spark, data_dir, lake, DEFAULT_BATCH)
+
+
+def _written_fact(spark: SparkSession, data_dir: str) -> tuple[Lake, DataFrame]:
+    lake = Lake(new_run_folder(spark, "sales_fact"))
+    return lake, _fact_job(spark, data_dir, lake, DEFAULT_BATCH).outputs["fact"]
+
+
+def fact_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files of the written, day-partitioned sales fact."""
+    lake, fact = _written_fact(spark, data_dir)
+    return file_stats(spark, lake.path("silver", "sales_enriched"), fact.schema)
+
+
+def fact_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files per day partition of the written sales fact."""
+    lake, fact = _written_fact(spark, data_dir)
+    schema = fact.schema.add(layers.FACT_PARTITION, "date")
+    stats = partition_stats(spark, lake.path("silver", "sales_enriched"), schema, layers.FACT_PARTITION)
+    return stats.select(F.col(layers.FACT_PARTITION).alias("partition_date"), "row_count", "file_count")
+
+
+def batches_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch labels found in the written fact and daily summary after one run."""
+    lake = Lake(new_run_folder(spark, "batches_present"))
+    fact = _fact_job(spark, data_dir, lake, DEFAULT_BATCH).outputs["fact"]
+    summary = layers.build_daily_summary(spark, fact, lake, DEFAULT_BATCH).outputs["summary"]
+    return (fact.select(F.lit("sales_enriched").alias("table_name"), "batch_id", "batch_date").distinct()
+            .unionByName(summary.select(F.lit("daily_sales_summary").alias("table_name"), "batch_id",
+                                        "batch_date").distinct()))
+
+
+# Streaming jobs over the movement feed.
+
+def feed_path(data_dir: str, table: str) -> str:
+    """A path the file stream source accepts for a table delivered either as
+    a folder or as one file: a glob matching exactly that name."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
+
+
+def _run_stream(spark: SparkSession, name: str, stream: DataFrame, keys: list[str]) -> DataFrame:
+    folder = new_run_folder(spark, name)
+    query = stream_sinks.start_upsert(stream, f"{folder}/sink", f"{folder}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return stream_sinks.read_latest(spark, f"{folder}/sink", stream.schema, keys)
+
+
+def stream_inventory_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running stock movement totals per store and product, from the feed read as a stream."""
+    feed = stream_movements.read_feed(spark, feed_path(data_dir, "inventory_transactions"))
+    return _run_stream(spark, "stream_inventory_positions", stream_movements.inventory_positions(feed),
+                       ["store_id", "product_id"])
+
+
+def stream_hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly movements per store, tolerating rows up to thirty days late."""
+    feed = stream_movements.read_feed(spark, feed_path(data_dir, "inventory_transactions"))
+    return _run_stream(spark, "stream_hourly_movements", stream_movements.hourly_movements(feed, 30),
+                       ["store_id", "window_start"])

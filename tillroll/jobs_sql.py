@@ -499,3 +499,54 @@ reach(src, dst) AS (SELECT src, dst FROM edges
 grp AS (SELECT src AS customer_id, min(dst) AS group_id FROM reach GROUP BY src)
 SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id)::BIGINT AS group_size FROM grp
 QUALIFY group_size >= 2"""
+
+_MANIFEST = (("orders", "sales.orders", "sales_orders"), ("order_items", "sales.order_items", "order_items"),
+             ("customers", "master_data.customers", "customers"), ("products", "master_data.products", "products"),
+             ("stores", "master_data.stores", "stores"), ("suppliers", "master_data.suppliers", "suppliers"),
+             ("inventory", "inventory.inventory", "inventory"),
+             ("inventory_transactions", "inventory.inventory_transactions", "inventory_transactions"),
+             ("employees", "hr.employees", "employees"))
+
+BRONZE_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS target_name, '{q}' AS source_table, count(*)::BIGINT AS rows_read, "
+    f"count(*)::BIGINT AS rows_written, true AS passed FROM {f}" for t, q, f in _MANIFEST)
+
+DAILY_SALES_BATCH_SQL = f"""WITH {_SUMMARY_CTES},
+    tc AS ({_tagged_customers()}), tp AS ({_tagged_products()}), tor AS ({_tagged_orders()}),
+    ti AS ({_tagged_items()})
+SELECT 'bronze_customers' AS task_name, count(*)::BIGINT AS rows_read, count(*)::BIGINT AS rows_written,
+    NULL::BIGINT AS rows_rejected, 'SUCCESS' AS status FROM customers
+UNION ALL SELECT 'bronze_products', count(*), count(*), NULL, 'SUCCESS' FROM products
+UNION ALL SELECT 'bronze_orders', count(*), count(*), NULL, 'SUCCESS' FROM sales_orders
+UNION ALL SELECT 'bronze_order_items', count(*), count(*), NULL, 'SUCCESS' FROM order_items
+UNION ALL SELECT 'silver_customers', count(*), count(*) FILTER (WHERE len(dq_errors) = 0),
+    count(*) FILTER (WHERE len(dq_errors) > 0), 'SUCCESS' FROM tc
+UNION ALL SELECT 'silver_products', count(*), count(*) FILTER (WHERE len(dq_errors) = 0),
+    count(*) FILTER (WHERE len(dq_errors) > 0), 'SUCCESS' FROM tp
+UNION ALL SELECT 'silver_orders', count(*), count(*) FILTER (WHERE len(dq_errors) = 0),
+    count(*) FILTER (WHERE len(dq_errors) > 0), 'SUCCESS' FROM tor
+UNION ALL SELECT 'silver_order_items', count(*), count(*) FILTER (WHERE len(dq_errors) = 0),
+    count(*) FILTER (WHERE len(dq_errors) > 0), 'SUCCESS' FROM ti
+UNION ALL SELECT 'silver_sales_enriched', (SELECT count(*) FROM si), (SELECT count(*) FROM fact),
+    (SELECT count(*) FROM so WHERE customer_id NOT IN (SELECT customer_id FROM sc))
+    + (SELECT count(*) FROM si) - (SELECT count(*) FROM kept_items), 'SUCCESS'
+UNION ALL SELECT 'gold_daily_sales_summary', (SELECT count(*) FROM delivered), (SELECT count(*) FROM summary),
+    NULL, 'SUCCESS'"""
+
+BATCHES_PRESENT_SQL = f"""SELECT 'sales_enriched' AS table_name, {_BATCH_ID} AS batch_id, {_BATCH_DATE} AS batch_date
+UNION ALL SELECT 'daily_sales_summary', {_BATCH_ID}, {_BATCH_DATE}"""
+
+
+STREAM_INVENTORY_POSITIONS_SQL = """WITH m AS (SELECT DISTINCT ON (transaction_id) *,
+        upper(trim(transaction_type, ' ')) AS t FROM inventory_transactions)
+SELECT store_id, product_id, count(*)::BIGINT AS movements,
+    coalesce(sum(quantity) FILTER (WHERE t = 'PURCHASE'), 0)::BIGINT AS purchased,
+    coalesce(sum(quantity) FILTER (WHERE t = 'SALE'), 0)::BIGINT AS sold,
+    coalesce(sum(quantity) FILTER (WHERE t = 'RETURN'), 0)::BIGINT AS returned,
+    coalesce(sum(quantity) FILTER (WHERE t = 'ADJUSTMENT'), 0)::BIGINT AS adjusted
+FROM m GROUP BY ALL"""
+
+STREAM_HOURLY_MOVEMENTS_SQL = """WITH m AS (SELECT DISTINCT ON (transaction_id) * FROM inventory_transactions
+    WHERE created_timestamp IS NULL OR created_timestamp <= transaction_timestamp + INTERVAL 30 DAY)
+SELECT store_id, date_trunc('hour', transaction_timestamp) AS window_start, count(*)::BIGINT AS movements,
+    sum(quantity)::BIGINT AS units FROM m GROUP BY ALL"""

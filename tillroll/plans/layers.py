@@ -141,7 +141,8 @@ FACT_PARTITION = "order_day"
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by the day of ``order_date``."""
-    write_replace(fact.withColumn(FACT_PARTITION, F.to_date("order_date")), path, [FACT_PARTITION])
+    write_replace(fact.withColumn(FACT_PARTITION, F.to_date("order_date")), path, [FACT_PARTITION],
+                  ["order_item_id"])
 
 
 def read_fact(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -165,7 +166,7 @@ def build_daily_summary(spark: SparkSession, fact: DataFrame, lake: Lake, batch:
             reconcile.require_passed(reconcile.reconcile_measures(delivered, summary), "measure reconciliation")
             expected = summary.count()
             path = lake.path("gold", "daily_sales_summary")
-            write_replace(summary, path, [SUMMARY_PARTITION])
+            write_replace(summary, path, [SUMMARY_PARTITION], list(sales.SUMMARY_KEYS[1:]))
         finally:
             summary.unpersist()
     finally:

@@ -25,15 +25,20 @@ class Lake:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
 
-def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  cluster_by: Sequence[str] = (), writers: int | None = None) -> None:
     """Replace the table at ``path`` with ``df``.
 
-    With partition columns, rows are first clustered by them so that each
-    partition directory gets few files instead of one per task.
-    """
+    With partition columns, rows are range-partitioned on the partition
+    columns followed by ``cluster_by`` into ``writers`` tasks (default: the
+    session's shuffle partitions). Each task then holds a contiguous run of
+    partition values, so a partition directory gets few files, and a heavy
+    partition value is split over several tasks instead of landing whole in
+    one."""
     writer_df = df
     if partition_by:
-        writer_df = df.repartition(*[F.col(c) for c in partition_by])
+        n = writers or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartitionByRange(n, *[F.col(c) for c in (*partition_by, *cluster_by)])
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -46,9 +51,10 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
-def write_and_read_back(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_and_read_back(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                        cluster_by: Sequence[str] = ()) -> DataFrame:
     schema = df.schema
-    write_replace(df, path, partition_by)
+    write_replace(df, path, partition_by, cluster_by)
     return read_table(df.sparkSession, path, schema)
 
 

@@ -175,14 +175,15 @@ def inventory_movement_summary(transactions: DataFrame) -> DataFrame:
         F.sum("quantity").cast("long").alias("total_quantity"))
 
 
-def approx_daily_unique_customers(delivered: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buying customers per day.
+def approx_daily_unique_customers(delivered: DataFrame, lg_config_k: int = 13) -> DataFrame:
+    """Estimated distinct buying customers per day from HLL sketches.
 
-    Each task keeps a fixed-size sketch per day, so memory does not grow with
-    the number of customers. With a relative standard deviation of 1 % the
-    estimate is within 5 % almost always; HLL++ is exact for small counts."""
+    Each task keeps one fixed-size sketch per day (2^k registers), so memory
+    does not grow with the number of customers and no (day, customer) pairs
+    are shuffled. Small counts stay in the sketch's exact list mode; with
+    k = 13 the relative standard error of large counts is about 1.2 %."""
     return delivered.groupBy(F.to_date("order_date").alias("sales_date")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers"))
 
 
 def approx_order_value_quantiles(delivered: DataFrame, orders: DataFrame, accuracy: int = 10_000) -> DataFrame:

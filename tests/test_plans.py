@@ -24,8 +24,9 @@ def test_summary_plan_is_jvm_only_and_pruned(spark):
 
 def test_live_products_filter_is_pushed_to_the_scan(spark):
     plan = _plan(jobs.live_active_products(spark, data_dir("sf0.01")))
-    assert "PushedFilters: [IsNotNull(is_deleted), IsNotNull(is_active), Not(EqualTo(is_deleted,true)), "
-            "EqualTo(is_active,true)]" in plan
+    pushed = ("PushedFilters: [IsNotNull(is_deleted), IsNotNull(is_active), Not(EqualTo(is_deleted,true)), "
+              "EqualTo(is_active,true)]")
+    assert pushed in plan
 
 
 def test_supplier_report_joins_aggregates_not_lines(spark):

@@ -45,11 +45,16 @@ def rejected_sales_impact(raw_items: DataFrame, line_rejects: DataFrame, items_w
 def basket_pairs(delivered: DataFrame, min_orders: int = 5) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` delivered orders.
 
-    Pairs are formed inside each order by a self-join on ``order_id`` of the
-    order's distinct products, keeping product_a < product_b. An order holds a
-    handful of lines, so the join emits a bounded number of pairs per order;
-    the pair counts are partially aggregated before their shuffle."""
+    A pair can only reach the threshold if each of its products is in at
+    least ``min_orders`` orders, so lines of rarer products are dropped first
+    (one aggregate per product). The remaining (order, product) rows are
+    self-joined on ``order_id`` keeping product_a < product_b; an order holds
+    a handful of lines, so each order emits a bounded number of pairs, and
+    pair counts are partially aggregated before their shuffle."""
     lines = delivered.select("order_id", "product_id").distinct()
+    frequent = (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+                .filter(F.col("_orders") >= F.lit(min_orders)).select("product_id"))
+    lines = lines.join(frequent, "product_id", "left_semi")
     a = lines.select("order_id", F.col("product_id").alias("product_a"))
     b = lines.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))

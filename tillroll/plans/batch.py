@@ -117,18 +117,19 @@ def _silver_input_schema(spark: SparkSession, entity: str):
     return stamp_lineage(spark.createDataFrame([], RAW_SCHEMAS[source]), MANIFEST[entity]).schema
 
 
-def _run_task(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch, task: str) -> layers.TaskResult:
+def _run_task(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch, task: str,
+              publish: bool = False) -> layers.TaskResult:
     kind, _, name = task.partition("_")
     if kind == "bronze":
         return layers.bronze_ingest(spark, data_dir, lake, name)
     if task == "silver_sales_enriched":
         valid = {e: read_table(spark, lake.path("silver", e), _valid_schema(spark, e)) for e in _SPECS}
         return layers.build_sales_fact(spark, valid["customers"], valid["orders"], valid["order_items"],
-                                       valid["products"], lake, batch)
+                                       valid["products"], lake, batch, publish=publish)
     if task == "gold_daily_sales_summary":
         fact_schema = _fact_schema(spark, batch)
         fact = layers.read_fact(spark, lake.path("silver", "sales_enriched"), fact_schema)
-        return layers.build_daily_summary(spark, fact, lake, batch)
+        return layers.build_daily_summary(spark, fact, lake, batch, publish=publish)
     return layers.silver_refine(spark, _silver_input(spark, lake, name), _SPECS[name], lake)
 
 
@@ -142,12 +143,14 @@ def _fact_schema(spark: SparkSession, batch: Batch):
 def run_daily_batch(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch, resume: bool = False,
                     retries: int = 1, retry_delay_seconds: float = 0.0,
                     before_task: Callable[[str, int], None] | None = None,
-                    after_task: Callable[[str, int], None] | None = None) -> DataFrame:
+                    after_task: Callable[[str, int], None] | None = None, publish: bool = False) -> DataFrame:
     """Run the ten tasks in order; return one result row per task.
 
     ``before_task`` and ``after_task`` are called with the task name and the
     attempt number around each attempt (monitoring, fault drills); an error
-    they raise counts as a failure of that attempt."""
+    they raise counts as a failure of that attempt. With ``publish`` the fact
+    and the summary are also (re)registered in the session catalog as
+    ``silver.sales_enriched`` and ``gold.daily_sales_summary``."""
     log = RunLog(spark, lake).ensure()
     done = log.succeeded(batch.batch_id) if resume else {}
     results = []
@@ -165,7 +168,7 @@ def run_daily_batch(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch
             try:
                 if before_task:
                     before_task(task, attempt)
-                res = _run_task(spark, data_dir, lake, batch, task)
+                res = _run_task(spark, data_dir, lake, batch, task, publish)
                 if after_task:
                     after_task(task, attempt)
             except Exception as exc:

@@ -20,7 +20,7 @@ from tillroll.operators import quality, reconcile, sales
 from tillroll.operators.integrity import DataCheckError, key_check, orders_without_customer, union_all
 from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS
 from tillroll.operators.lineage import stamp_lineage
-from tillroll.sources.lake import Lake, read_table, write_replace
+from tillroll.sources.lake import Lake, publish_table, read_table, write_replace
 from tillroll.sources.raw import read_raw
 from tillroll.specs import MANIFEST, MANIFEST_SOURCE_FILE
 
@@ -93,7 +93,7 @@ def check_keys(frames: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def build_sales_fact(spark: SparkSession, customers: DataFrame, orders: DataFrame, items: DataFrame,
                      products: DataFrame, lake: Lake, batch: Batch, run_time: dt.datetime | None = None,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> TaskResult:
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, publish: bool = False) -> TaskResult:
     """Sales fact job: key checks, orphan cascade, fan-out check, writes.
 
     The outcome-labelled lines are persisted once; the fact, both line
@@ -127,6 +127,10 @@ def build_sales_fact(spark: SparkSession, customers: DataFrame, orders: DataFram
         classified.unpersist()
     fact_back = read_fact(spark, fact_path, fact.schema)
     written = fact_back.count()
+    if publish:
+        publish_table(spark, "silver.sales_enriched", fact_path,
+                      T.StructType(list(fact.schema.fields) + [T.StructField(FACT_PARTITION, T.DateType())]),
+                      [FACT_PARTITION])
     if written != fan["fact_rows"]:
         raise DataCheckError(f"sales fact: built {fan['fact_rows']} rows, read back {written}")
     rejects = {k: read_table(spark, p, s) for (k, p), s in zip(
@@ -154,7 +158,7 @@ SUMMARY_PARTITION = "sales_date"
 
 
 def build_daily_summary(spark: SparkSession, fact: DataFrame, lake: Lake, batch: Batch,
-                        run_time: dt.datetime | None = None) -> TaskResult:
+                        run_time: dt.datetime | None = None, publish: bool = False) -> TaskResult:
     """Daily summary job: refuse an empty delivered set, reconcile measures,
     replace the summary partitioned by ``sales_date``, compare read-back rows."""
     delivered = sales.delivered_sales(fact).persist(StorageLevel.MEMORY_AND_DISK)
@@ -175,5 +179,7 @@ def build_daily_summary(spark: SparkSession, fact: DataFrame, lake: Lake, batch:
     written = back.count()
     if written != expected:
         raise DataCheckError(f"daily summary: built {expected} rows, read back {written}")
+    if publish:
+        publish_table(spark, "gold.daily_sales_summary", path, summary.schema, [SUMMARY_PARTITION])
     return TaskResult("gold_daily_sales_summary", int(guard["delivered_rows"]), written, None,
                       {"summary": back})

@@ -78,3 +78,27 @@ def partition_stats(spark: SparkSession, path: str, schema, partition_column: st
         .agg(F.count(F.lit(1)).alias("row_count"),
              F.count_distinct(F.col("_metadata.file_path")).alias("file_count"))
     )
+
+
+def publish_table(spark: SparkSession, name: str, path: str, schema, partition_by: Sequence[str] = ()) -> None:
+    """Create or replace the catalog entry ``<layer>.<table>`` over a written
+    table, creating the layer's namespace at the lake folder if needed.
+
+    The entry is external: dropping it never deletes data, and re-publishing
+    after a replace-write points it at exactly the partitions on disk."""
+    layer, _, table = name.rpartition(".")
+    if layer:
+        namespace_path = path.rstrip("/").rsplit("/", 1)[0]
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}` LOCATION '{namespace_path}'")
+    ident = ".".join(f"`{part}`" for part in name.split("."))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {ident}")
+    partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {ident} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Read a published table by its qualified name."""
+    return spark.table(name)

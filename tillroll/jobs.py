@@ -28,6 +28,7 @@ from tillroll.operators.reconcile import (
 )
 from tillroll.plans import batch as batch_plan
 from tillroll.plans import layers
+from tillroll.plans.concurrent import run_all
 from tillroll.sources.lake import Lake, file_stats, partition_stats
 from tillroll.sources.raw import read_raw
 from tillroll.specs import MANIFEST, SOURCE_TABLES
@@ -193,8 +194,9 @@ def check_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact_job(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch) -> layers.TaskResult:
-    silver = {spec.entity: layers.silver_refine(spark, _bronze(spark, data_dir, spec), spec, lake)
-              for spec in quality.ENTITIES}
+    """The four independent cleansing jobs side by side, then the fact job."""
+    silver = run_all({spec.entity: (lambda spec=spec: layers.silver_refine(
+        spark, _bronze(spark, data_dir, spec), spec, lake)) for spec in quality.ENTITIES})
     return layers.build_sales_fact(
         spark, silver["customers"].outputs["valid"], silver["orders"].outputs["valid"],
         silver["order_items"].outputs["valid"], silver["products"].outputs["valid"], lake, batch)

@@ -20,6 +20,7 @@ from tillroll.operators import quality, reconcile, sales
 from tillroll.operators.integrity import DataCheckError, key_check, orders_without_customer, union_all
 from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS
 from tillroll.operators.lineage import stamp_lineage
+from tillroll.plans.concurrent import run_all
 from tillroll.sources.lake import Lake, publish_table, read_table, write_replace
 from tillroll.sources.raw import read_raw
 from tillroll.specs import MANIFEST, MANIFEST_SOURCE_FILE
@@ -118,11 +119,13 @@ def build_sales_fact(spark: SparkSession, customers: DataFrame, orders: DataFram
             "items_without_order": lake.path("reject", "items_without_order"),
             "items_without_product": lake.path("reject", "items_without_product"),
         }
-        write_replace(orphan_orders, paths["orders_without_customer"])
-        write_replace(no_order, paths["items_without_order"])
-        write_replace(no_product, paths["items_without_product"])
         fact_path = lake.path("silver", "sales_enriched")
-        write_fact(fact, fact_path)
+        run_all({
+            "orders_without_customer": lambda: write_replace(orphan_orders, paths["orders_without_customer"]),
+            "items_without_order": lambda: write_replace(no_order, paths["items_without_order"]),
+            "items_without_product": lambda: write_replace(no_product, paths["items_without_product"]),
+            "fact": lambda: write_fact(fact, fact_path),
+        })
     finally:
         classified.unpersist()
     fact_back = read_fact(spark, fact_path, fact.schema)

@@ -230,11 +230,10 @@ def require_delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` fact rows by key: a top-n, so only n rows per task
-    travel to the final sort."""
+    """The first ``n`` fact rows by key with the columns the fact job prints."""
     cols = ["order_item_id", "order_id", "customer_name", "product_name", "category", "quantity",
             "gross_line_amount", "net_line_amount"]
-    return _Silver(spark, data_dir).fact().select(*cols).orderBy("order_item_id").limit(n)
+    return profiling.preview(_Silver(spark, data_dir).fact(), cols, "order_item_id", n)
 
 
 # Reports over the fact.

@@ -48,6 +48,12 @@ def blank_rows(df: DataFrame, column: str, key: str) -> DataFrame:
     return df.filter(c.isNull() | (c == F.lit(""))).select(key, column)
 
 
+def preview(df: DataFrame, columns: list[str], key: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows by ``key`` with the chosen columns: a top-n, so
+    each task sends at most n rows to the final sort."""
+    return df.select(*columns).orderBy(key).limit(n)
+
+
 def live_rows(df: DataFrame, active_only: bool = False) -> DataFrame:
     """Rows that are not soft-deleted (and active, for products).
 

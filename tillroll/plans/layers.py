@@ -166,8 +166,9 @@ def build_daily_summary(spark: SparkSession, fact: DataFrame, lake: Lake, batch:
     replace the summary partitioned by ``sales_date``, compare read-back rows."""
     delivered = sales.delivered_sales(fact).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        guard = reconcile.require_passed(reconcile.require_delivered_rows(fact),
-                                         "delivered rows guard")[0]
+        delivered_rows = delivered.count()
+        if delivered_rows == 0:
+            raise DataCheckError("delivered rows guard failed: the fact holds no delivered line")
         summary = sales.daily_sales_summary(delivered, batch, run_time).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             reconcile.require_passed(reconcile.reconcile_measures(delivered, summary), "measure reconciliation")
@@ -184,5 +185,5 @@ def build_daily_summary(spark: SparkSession, fact: DataFrame, lake: Lake, batch:
         raise DataCheckError(f"daily summary: built {expected} rows, read back {written}")
     if publish:
         publish_table(spark, "gold.daily_sales_summary", path, summary.schema, [SUMMARY_PARTITION])
-    return TaskResult("gold_daily_sales_summary", int(guard["delivered_rows"]), written, None,
+    return TaskResult("gold_daily_sales_summary", delivered_rows, written, None,
                       {"summary": back})

@@ -31,13 +31,15 @@ def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
     With partition columns, rows are range-partitioned on the partition
     columns followed by ``cluster_by`` into ``writers`` tasks (default: the
-    session's shuffle partitions). Each task then holds a contiguous run of
+    session's shuffle partitions, at least four per core). Each task then
+    holds a contiguous run of
     partition values, so a partition directory gets few files, and a heavy
     partition value is split over several tasks instead of landing whole in
     one."""
     writer_df = df
     if partition_by:
-        n = writers or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = writers or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                           4 * df.sparkSession.sparkContext.defaultParallelism)
         writer_df = df.repartitionByRange(n, *[F.col(c) for c in (*partition_by, *cluster_by)])
     writer = writer_df.write.mode("overwrite")
     if partition_by:

@@ -123,3 +123,26 @@ def test_approx_quantiles_rank_error(spark):
         for p, got in ((0.5, q[store].p50), (0.9, q[store].p90), (0.99, q[store].p99)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(rk - p * n) for rk in ranks) <= max(1, 0.01 * n)
+
+
+def _brute_pairs(baskets, min_orders):
+    from itertools import combinations
+    counts = Counter()
+    for products in baskets.values():
+        for a, b in combinations(sorted(set(products)), 2):
+            counts[(a, b)] += 1
+    return {k: v for k, v in counts.items() if v >= min_orders}
+
+
+@pytest.mark.parametrize("large_orders", [1, 3])
+def test_basket_pairs_with_large_orders(spark, large_orders):
+    import random
+    rng = random.Random(7)
+    baskets = {o: rng.sample(range(1, 30), rng.randint(1, 5)) for o in range(1, 400)}
+    for k in range(large_orders):
+        baskets[1000 + k] = list(range(1, 200))      # far above the large-basket size
+    rows = [(o, p) for o, ps in baskets.items() for p in ps]
+    delivered = spark.createDataFrame(rows, "order_id long, product_id long")
+    got = {(r.product_a, r.product_b): r.orders_together
+           for r in analytics.basket_pairs(delivered, min_orders=3, large_basket=10).collect()}
+    assert got == _brute_pairs(baskets, 3)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.integrity import PRODUCT_NOT_FOUND, VALID_ORDER_NOT_FOUND
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from tillroll.operators.lineage import run_stamp
 
 
@@ -111,8 +110,7 @@ def top_products_by_month(delivered: DataFrame, n: int = 10) -> DataFrame:
                     "product_id", "net_sales"))
 
 
-def supplier_sales(delivered: DataFrame, products: DataFrame, suppliers: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def supplier_sales(delivered: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Delivered sales per supplier.
 
     Lines are first reduced to one row per product, so the supplier lookup
@@ -122,8 +120,8 @@ def supplier_sales(delivered: DataFrame, products: DataFrame, suppliers: DataFra
         F.sum("net_line_amount").alias("net_sales"))
     prod = products.select("product_id", "supplier_id")
     supp = suppliers.select("supplier_id", "supplier_name").dropDuplicates(["supplier_id"])
-    joined = join_dimension(per_product, prod, "product_id", "left", max_broadcast_rows)
-    joined = join_dimension(joined, supp, "supplier_id", "left", max_broadcast_rows)
+    joined = per_product.join(prod, "product_id", "left")
+    joined = joined.join(supp, "supplier_id", "left")
     return joined.groupBy("supplier_id").agg(
         F.first("supplier_name", ignorenulls=True).alias("supplier_name"),
         F.sum("delivered_lines").alias("delivered_lines"),
@@ -177,16 +175,15 @@ def store_headcount_payroll(employees: DataFrame) -> DataFrame:
         F.sum("salary").cast(T.DecimalType(22, 2)).alias("total_salary"))
 
 
-def reorder_alerts(inventory: DataFrame, stores: DataFrame, products: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def reorder_alerts(inventory: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Live stock rows at or below their reorder level, with names."""
     low = inventory.filter((F.col("is_deleted") == F.lit(False)) & F.col("quantity_on_hand").isNotNull()
                            & F.col("reorder_level").isNotNull()
                            & (F.col("quantity_on_hand") <= F.col("reorder_level")))
     st = stores.select("store_id", "store_name").dropDuplicates(["store_id"])
     pr = products.select("product_id", "product_name").dropDuplicates(["product_id"])
-    out = join_dimension(low, st, "store_id", "left", max_broadcast_rows)
-    out = join_dimension(out, pr, "product_id", "left", max_broadcast_rows)
+    out = low.join(st, "store_id", "left")
+    out = out.join(pr, "product_id", "left")
     return out.select("inventory_id", "store_id", "product_id", "store_name", "product_name",
                       "quantity_on_hand", "reorder_level",
                       (F.col("reorder_level") - F.col("quantity_on_hand")).alias("shortfall"))

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from tillroll.context import shared_folder
 from tillroll.functions.draws import uniform_int, weighted_choice
 from tillroll.operators.integrity import DataCheckError, union_all
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from tillroll.specs import DECLARED, DEFAULT_SOURCE_SYSTEM, ORDER_STATUSES, RAW_SCHEMAS
 
 # Order status weights of the seed data, in the order of ORDER_STATUSES.
@@ -174,8 +173,7 @@ def _dense_index(df: DataFrame, key: str) -> DataFrame:
                                  key_name="_idx", start=0)
 
 
-def expand_baskets(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def expand_baskets(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A basket of 1-5 distinct live, active products with quantities 1-4 for
     each live order.
 
@@ -201,13 +199,13 @@ def expand_baskets(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_S
     offset = F.aggregate(F.slice("_gaps", 1, F.col("_j") + 1), F.lit(0).cast("long"),
                          lambda acc, x: acc + x.cast("long"))
     lines = lines.select("order_id", "_j", F.pmod(F.col("_start") + offset, F.lit(n)).alias("_idx"))
-    baskets = join_dimension(lines, index, "_idx", "inner", max_broadcast_rows)
+    baskets = lines.join(index, "_idx", "inner")
     quantity = uniform_int(seed, "quantity", 1, 4, "order_id", "_j")
     return baskets.select("order_id", "product_id", quantity.alias("quantity"))
 
 
 def assign_parent_keys(transactions: DataFrame, inventory: DataFrame, orders: DataFrame,
-                       seed: int = DEFAULT_SEED, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a live stock (store, product) pair for each movement, and a live
     order for sale movements, uniformly and repeatably per transaction id."""
     moves = transactions.select("transaction_id", "transaction_type").dropDuplicates(["transaction_id"])
@@ -229,14 +227,12 @@ def assign_parent_keys(transactions: DataFrame, inventory: DataFrame, orders: Da
         F.when(is_sale, uniform_int(seed, "order", 0, max(n_orders - 1, 0), "transaction_id").cast("long"))
         .alias("_idx"))
     pairs = inv_index.select("_pair", "store_id", "product_id")
-    out = join_dimension(drawn, pairs, "_pair", "inner", max_broadcast_rows)
-    out = join_dimension(out, ord_index.select("_idx", F.col("order_id").alias("reference_id")), "_idx", "left",
-                         max_broadcast_rows)
+    out = drawn.join(pairs, "_pair", "inner")
+    out = out.join(ord_index.select("_idx", F.col("order_id").alias("reference_id")), "_idx", "left")
     return out.select("transaction_id", "store_id", "product_id", "reference_id")
 
 
-def price_order_lines(items: DataFrame, products: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def price_order_lines(items: DataFrame, products: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Catalogue pricing of existing lines with a drawn discount rate.
 
     Lines whose order or product does not exist are dropped (inner joins).
@@ -244,7 +240,7 @@ def price_order_lines(items: DataFrame, products: DataFrame, orders: DataFrame,
     prod = products.select("product_id", F.col("unit_price").alias("_price")).dropDuplicates(["product_id"])
     ords = orders.select("order_id", "order_status").dropDuplicates(["order_id"])
     lines = items.select("order_item_id", "order_id", "product_id", "quantity")
-    lines = join_dimension(lines, prod, "product_id", "inner", max_broadcast_rows)
+    lines = lines.join(prod, "product_id", "inner")
     lines = lines.join(ords, "order_id", "inner")
     rate = weighted_choice(seed, "discount_rate", [r / 100 for r in DISCOUNT_RATES], DISCOUNT_WEIGHTS,
                            "order_item_id")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.context import shared_folder
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def employee_reporting_chain(employees: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def employee_reporting_chain(employees: DataFrame) -> DataFrame:
     """Depth, top manager and status of each employee's chain of managers.
 
     Every employee starts with a jump to its manager. In each round an
@@ -30,7 +29,7 @@ def employee_reporting_chain(employees: DataFrame, max_broadcast_rows: int = DEF
     the number of employees can only circle, so they are CYCLE."""
     emp = employees.select("employee_id", "manager_id")
     ids = emp.select(F.col("employee_id").alias("manager_id"), F.lit(True).alias("_on_file")).distinct()
-    start = join_dimension(emp, ids, "manager_id", "left", max_broadcast_rows)
+    start = emp.join(ids, "manager_id", "left")
     state = start.select(
         "employee_id",
         F.when(F.col("manager_id").isNotNull() & F.col("_on_file").isNotNull(), F.col("manager_id")).alias("anc"),

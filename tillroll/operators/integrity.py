@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.context import Batch
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from tillroll.operators.lineage import run_stamp, stamp_batch
 from tillroll.specs import DOMAINS, PRIMARY_KEYS, RANGES, REFERENCES, UNIQUE_KEYS
 
@@ -150,9 +149,8 @@ def items_with_order(items: DataFrame, surviving_orders: DataFrame) -> DataFrame
 
 
 def items_without_product(items_with_order_df: DataFrame, products: DataFrame, batch: Batch,
-                          run_time: dt.datetime | None = None,
-                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          run_time: dt.datetime | None = None) -> DataFrame:
     """Lines with a surviving order whose product is not a valid product."""
     ids = products.select("product_id")
-    kept = join_dimension(items_with_order_df, ids, "product_id", "left_anti", max_broadcast_rows)
+    kept = items_with_order_df.join(ids, "product_id", "left_anti")
     return _relationship_reject(kept.select(*items_with_order_df.columns), PRODUCT_NOT_FOUND, batch, run_time)

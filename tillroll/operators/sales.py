@@ -6,6 +6,14 @@ Each line then carries its outcome (kept, no surviving order, no valid
 product), so the fact and both line quarantines come from the same joined
 frame. With unique keys (checked beforehand) the left joins keep exactly the
 rows the inner joins of the fact would.
+
+No join is hinted. Spark broadcasts a side only when its size is known to be
+small: at planning time from file statistics, and at run time from the
+measured size of the side's shuffle output (adaptive execution), falling
+back to a sort-merge join otherwise. In a sort-merge join adaptive execution
+splits the partitions of hot keys (a walk-in customer account holding a
+large share of orders, a carrier bag on a tenth of all lines) into several
+tasks, each joined with a copy of the matching dimension rows.
 """
 
 from __future__ import annotations
@@ -17,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tillroll.context import Batch
 from tillroll.operators.integrity import PRODUCT_NOT_FOUND, VALID_ORDER_NOT_FOUND
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from tillroll.operators.lineage import run_stamp, stamp_batch
 
 FACT_COLUMNS = (
@@ -42,8 +49,7 @@ def net_line_amount(quantity: Column, unit_price: Column, discount: Column) -> C
     return F.round(quantity * unit_price - F.coalesce(discount, F.lit(0)), 2)
 
 
-def surviving_orders(orders: DataFrame, customers: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def surviving_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Valid orders with the attributes of their valid customer and a flag
     telling whether that customer exists."""
     cust = customers.select(
@@ -53,14 +59,13 @@ def surviving_orders(orders: DataFrame, customers: DataFrame,
         F.col("country").alias("customer_country"),
         F.lit(True).alias("_has_customer"),
     )
-    return join_dimension(orders, cust, "customer_id", "left", max_broadcast_rows)
+    return orders.join(cust, "customer_id", "left")
 
 
-def classify_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def classify_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Valid lines with their order, customer and product attributes and
     ``_outcome``: NULL when kept, else the quarantine reason."""
-    ords = (surviving_orders(orders, customers, max_broadcast_rows)
+    ords = (surviving_orders(orders, customers)
             .filter(F.col("_has_customer"))
             .select(F.col("order_id"), F.col("order_date").alias("_order_date"),
                     F.col("customer_id").alias("_customer_id"), "customer_name", "customer_state",
@@ -70,7 +75,7 @@ def classify_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
         "product_id", F.col("product_name").alias("_product_name"), F.col("category").alias("_category"),
         F.col("brand").alias("_brand"), F.lit(True).alias("_has_product"))
     lines = items.join(ords, "order_id", "left")
-    lines = join_dimension(lines, prods, "product_id", "left", max_broadcast_rows)
+    lines = lines.join(prods, "product_id", "left")
     outcome = (F.when(F.col("_has_order").isNull(), F.lit(VALID_ORDER_NOT_FOUND))
                .when(F.col("_has_product").isNull(), F.lit(PRODUCT_NOT_FOUND)))
     return lines.withColumn("_outcome", outcome)
@@ -106,10 +111,9 @@ def fact_from_classified(classified: DataFrame, batch: Batch, run_time: dt.datet
 
 
 def sales_enriched(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
-                   batch: Batch, run_time: dt.datetime | None = None,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   batch: Batch, run_time: dt.datetime | None = None) -> DataFrame:
     """Order-line sales fact from the four valid inputs (keys assumed checked)."""
-    return fact_from_classified(classify_lines(items, orders, customers, products, max_broadcast_rows),
+    return fact_from_classified(classify_lines(items, orders, customers, products),
                                 batch, run_time)
 
 

@@ -137,7 +137,7 @@ def _fact_schema(spark: SparkSession, batch: Batch):
     from tillroll.operators import sales
     empty = {e: spark.createDataFrame([], _valid_schema(spark, e)) for e in _SPECS}
     return sales.sales_enriched(empty["order_items"], empty["orders"], empty["customers"], empty["products"],
-                                batch, max_broadcast_rows=0).schema
+                                batch).schema
 
 
 def run_daily_batch(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch, resume: bool = False,

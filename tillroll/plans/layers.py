@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from tillroll.context import Batch
 from tillroll.operators import quality, reconcile, sales
 from tillroll.operators.integrity import DataCheckError, key_check, orders_without_customer, union_all
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS
 from tillroll.operators.lineage import stamp_lineage
 from tillroll.plans.concurrent import run_all
 from tillroll.sources.lake import Lake, publish_table, read_table, write_replace
@@ -93,8 +92,7 @@ def check_keys(frames: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def build_sales_fact(spark: SparkSession, customers: DataFrame, orders: DataFrame, items: DataFrame,
-                     products: DataFrame, lake: Lake, batch: Batch, run_time: dt.datetime | None = None,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, publish: bool = False) -> TaskResult:
+                     products: DataFrame, lake: Lake, batch: Batch, run_time: dt.datetime | None = None, publish: bool = False) -> TaskResult:
     """Sales fact job: key checks, orphan cascade, fan-out check, writes.
 
     The outcome-labelled lines are persisted once; the fact, both line
@@ -103,7 +101,7 @@ def build_sales_fact(spark: SparkSession, customers: DataFrame, orders: DataFram
     check_keys({"silver.customers": (customers, "customer_id"), "silver.orders": (orders, "order_id"),
                 "silver.order_items": (items, "order_item_id"), "silver.products": (products, "product_id")})
     orphan_orders = orders_without_customer(orders, customers, batch, run_time)
-    classified = sales.classify_lines(items, orders, customers, products, max_broadcast_rows).persist(
+    classified = sales.classify_lines(items, orders, customers, products).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         item_cols = list(items.columns)

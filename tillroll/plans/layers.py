@@ -72,8 +72,8 @@ def silver_refine(spark: SparkSession, bronze: DataFrame, spec: quality.EntitySp
         valid = quality.split_valid(tagged, run_time)
         rejected = quality.split_rejected(tagged, run_time)
         valid_path, reject_path = lake.path("silver", spec.entity), lake.path("reject", spec.entity)
-        write_replace(valid, valid_path)
-        write_replace(rejected, reject_path)
+        run_all({"valid": lambda: write_replace(valid, valid_path),
+                 "rejected": lambda: write_replace(rejected, reject_path)})
     finally:
         tagged.unpersist()
     valid_back = read_table(spark, valid_path, valid.schema)
@@ -92,14 +92,13 @@ def check_keys(frames: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def build_sales_fact(spark: SparkSession, customers: DataFrame, orders: DataFrame, items: DataFrame,
-                     products: DataFrame, lake: Lake, batch: Batch, run_time: dt.datetime | None = None, publish: bool = False) -> TaskResult:
+                     products: DataFrame, lake: Lake, batch: Batch, run_time: dt.datetime | None = None,
+                     publish: bool = False) -> TaskResult:
     """Sales fact job: key checks, orphan cascade, fan-out check, writes.
 
     The outcome-labelled lines are persisted once; the fact, both line
     quarantines and every count come from them. The fact is written
     partitioned by order day."""
-    check_keys({"silver.customers": (customers, "customer_id"), "silver.orders": (orders, "order_id"),
-                "silver.order_items": (items, "order_item_id"), "silver.products": (products, "product_id")})
     orphan_orders = orders_without_customer(orders, customers, batch, run_time)
     classified = sales.classify_lines(items, orders, customers, products).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -108,10 +107,18 @@ def build_sales_fact(spark: SparkSession, customers: DataFrame, orders: DataFram
         no_order = sales.line_rejects(classified, item_cols, sales.VALID_ORDER_NOT_FOUND, batch, run_time)
         no_product = sales.line_rejects(classified, item_cols, sales.PRODUCT_NOT_FOUND, batch, run_time)
         fact = sales.fact_from_classified(classified, batch, run_time)
-        cascade = reconcile.cascade_counts(orders, customers, classified)
-        casc = {r["entity"]: r for r in reconcile.require_passed(cascade, "orphan cascade reconciliation")}
-        fanout = reconcile.check_join_fanout(classified, fact)
-        fan = reconcile.require_passed(fanout, "join fan-out check")[0]
+        # The three checks are independent; all must pass before anything is written.
+        checks = run_all({
+            "keys": lambda: check_keys({
+                "silver.customers": (customers, "customer_id"), "silver.orders": (orders, "order_id"),
+                "silver.order_items": (items, "order_item_id"), "silver.products": (products, "product_id")}),
+            "cascade": lambda: reconcile.require_passed(reconcile.cascade_counts(orders, customers, classified),
+                                                        "orphan cascade reconciliation"),
+            "fanout": lambda: reconcile.require_passed(reconcile.check_join_fanout(classified, fact),
+                                                       "join fan-out check"),
+        })
+        casc = {r["entity"]: r for r in checks["cascade"]}
+        fan = checks["fanout"][0]
         paths = {
             "orders_without_customer": lake.path("reject", "orders_without_customer"),
             "items_without_order": lake.path("reject", "items_without_order"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.context import shared_folder
 from tillroll.operators.integrity import PRODUCT_NOT_FOUND, VALID_ORDER_NOT_FOUND
 from tillroll.operators.lineage import run_stamp
 
@@ -61,8 +62,11 @@ def basket_pairs(delivered: DataFrame, min_orders: int = 5, large_basket: int =
       least that many large orders exist, and both products must then be in
       that many large orders; only those products of large orders are paired.
 
-    Counts are exact in every case."""
-    lines = delivered.select("order_id", "product_id").distinct()
+    Counts are exact in every case. The distinct (order, product) rows feed
+    several branches, so they are checkpointed once to the shared checkpoint
+    folder instead of recomputing the fact for each branch."""
+    shared_folder(delivered.sparkSession)
+    lines = delivered.select("order_id", "product_id").distinct().checkpoint(eager=True)
     frequent = (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
                 .filter(F.col("_orders") >= F.lit(min_orders)).select("product_id"))
     lines = lines.join(frequent, "product_id", "left_semi")
@@ -78,6 +82,9 @@ def basket_pairs(delivered: DataFrame, min_orders: int = 5, large_basket: int =
         return a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
 
     ordinary = pairs_of(small).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_n"))
+    if large_ids.limit(1).count() == 0:
+        return (ordinary.filter(F.col("_n") >= F.lit(min_orders))
+                .select("product_a", "product_b", F.col("_n").alias("orders_together")))
     in_large_a = large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_a"))
     in_large_b = large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b"))
     boosted = (ordinary.select("product_a", "product_b").join(in_large_a, "product_a")

@@ -42,3 +42,11 @@ def test_random_customers_clean_stably_and_split_whole(spark, rows):
     valid, rejected = quality.split_valid(tagged), quality.split_rejected(tagged)
     assert valid.count() + rejected.count() == len(rows)
     assert rejected.filter("size(dq_errors) = 0").count() == 0
+
+
+def test_cluster_conf_sizes_partitions_from_input():
+    from tillroll.context import cluster_conf
+    conf = cluster_conf(100 * 2 ** 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"

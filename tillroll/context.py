@@ -53,9 +53,10 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             folder = None
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,3 +65,33 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder of its own under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_MB = 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * _MB) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of raw data
+    on ``cores`` executor cores.
+
+    The initial shuffle partition count is sized so each partition holds
+    about ``target_partition_bytes`` of the largest input (and at least two
+    per core); adaptive execution then coalesces small partitions, turns joins
+    whose measured side is small into broadcasts, and splits skewed partitions
+    of hot keys. Timestamps are read as stored (no zone shift) and ANSI mode
+    keeps casts and arithmetic strict."""
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * _MB),
+        "spark.sql.autoBroadcastJoinThreshold": str(32 * _MB),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.ansi.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -79,14 +79,17 @@ def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleansing without validation.
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized customers: names and places title-cased, email lowered, phone digits, gender words."""
     return cleansing.clean_customers(read_raw(spark, data_dir, "customers"))
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with name, category, subcategory, brand and source system title-cased."""
     return cleansing.clean_products(read_raw(spark, data_dir, "products"))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with status and payment trimmed and the source system title-cased."""
     return cleansing.clean_orders(read_raw(spark, data_dir, "sales_orders"))
 
 
@@ -99,51 +102,63 @@ def _silver_job(spark: SparkSession, data_dir: str, spec: quality.EntitySpec) ->
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansing job for customers: validate, check the split, write both outputs."""
     return _silver_job(spark, data_dir, quality.CUSTOMERS)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansing job for products: validate, check the split, write both outputs."""
     return _silver_job(spark, data_dir, quality.PRODUCTS)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansing job for orders: validate, check the split, write both outputs."""
     return _silver_job(spark, data_dir, quality.ORDERS)
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansing job for order lines: validate, check the split, write both outputs."""
     return _silver_job(spark, data_dir, quality.ORDER_ITEMS)
 
 
 def silver_customers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid customers under the profiling rule set, where a phone only has to be present."""
     return _valid(spark, data_dir, quality.CUSTOMERS_LENIENT)
 
 
 def customer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned customers that break at least one rule, with every broken rule code."""
     return _rejected(spark, data_dir, quality.CUSTOMERS)
 
 
 def product_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned products that break at least one rule, with every broken rule code."""
     return _rejected(spark, data_dir, quality.PRODUCTS)
 
 
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders that break at least one rule, with every broken rule code."""
     return _rejected(spark, data_dir, quality.ORDERS)
 
 
 def order_item_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that break at least one rule, with every broken rule code."""
     return _rejected(spark, data_dir, quality.ORDER_ITEMS)
 
 
 def dq_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per rule code for each validated entity."""
     return integrity.union_all([quality.error_summary(_rejected(spark, data_dir, spec), spec.entity)
                                 for spec in quality.ENTITIES])
 
 
 def top_dq_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent rule codes per validated entity."""
     return quality.top_errors(dq_error_summary(spark, data_dir), 20)
 
 
 def reconcile_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each cleansing job's valid and rejected rows add up to its input."""
     return _reconcile_split([split_counts(_tagged(spark, data_dir, spec), spec.entity)
                              for spec in quality.ENTITIES])
 
@@ -151,21 +166,25 @@ def reconcile_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # Orphan cascade and the sales fact.
 
 def orders_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid orders whose customer is not a valid customer."""
     s = _Silver(spark, data_dir)
     return integrity.orders_without_customer(s.orders, s.customers, DEFAULT_BATCH)
 
 
 def items_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines whose order was rejected, orphaned or never existed."""
     s = _Silver(spark, data_dir)
     return sales.line_rejects(s.classified(), s.items.columns, sales.VALID_ORDER_NOT_FOUND, DEFAULT_BATCH)
 
 
 def items_without_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines with a surviving order but no valid product."""
     s = _Silver(spark, data_dir)
     return sales.line_rejects(s.classified(), s.items.columns, sales.PRODUCT_NOT_FOUND, DEFAULT_BATCH)
 
 
 def silver_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key report of the four cleaned inputs of the sales fact."""
     s = _Silver(spark, data_dir)
     return integrity.union_all([
         integrity.key_check(s.customers, "customer_id", "customers"),
@@ -176,6 +195,7 @@ def silver_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the orphan cascade neither loses nor duplicates orders and lines."""
     s = _Silver(spark, data_dir)
     classified = s.classified()
     orphan_orders = integrity.orders_without_customer(s.orders, s.customers, DEFAULT_BATCH)
@@ -188,6 +208,7 @@ def reconcile_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the fact has exactly one row per kept line."""
     s = _Silver(spark, data_dir)
     classified = s.classified()
     return _check_join_fanout(classified, sales.fact_from_classified(classified, DEFAULT_BATCH))
@@ -221,11 +242,13 @@ def daily_sales_summary_unwritten(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def reconcile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the summary carries the fact's delivered units, gross and net sales."""
     delivered = _delivered(spark, data_dir)
     return _reconcile_measures(delivered, sales.daily_sales_summary(delivered, DEFAULT_BATCH))
 
 
 def require_delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guard report: the number of delivered fact rows and whether there is any."""
     return _require_delivered_rows(_Silver(spark, data_dir).fact())
 
 
@@ -239,10 +262,12 @@ def fact_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 # Reports over the fact.
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, net spend and first and last order time per customer."""
     return analytics.customer_lifetime_value(_delivered(spark, data_dir))
 
 
 def rejected_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and raw line value that never reach the fact, by reason."""
     s = _Silver(spark, data_dir)
     classified = s.classified()
     return analytics.rejected_sales_impact(
@@ -253,28 +278,34 @@ def rejected_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought together in at least five delivered orders."""
     return analytics.basket_pairs(_delivered(spark, data_dir), 5)
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the highest delivered net sales in each month."""
     return analytics.top_products_by_month(_delivered(spark, data_dir), 10)
 
 
 def supplier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines, units and net sales per supplier."""
     return analytics.supplier_sales(_delivered(spark, data_dir), read_raw(spark, data_dir, "products"),
                                     read_raw(spark, data_dir, "suppliers"))
 
 
 def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, lines and net sales per store and day."""
     s = _Silver(spark, data_dir)
     return analytics.store_daily_sales(sales.delivered_sales(s.fact()), s.orders)
 
 
 def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers with delivered purchases per day, from HLL sketches."""
     return analytics.approx_daily_unique_customers(_delivered(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivered order value per store."""
     s = _Silver(spark, data_dir)
     return analytics.approx_order_value_quantiles(sales.delivered_sales(s.fact()), s.orders)
 
@@ -282,6 +313,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 # Reports over the raw tables.
 
 def stale_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their live lines."""
     return analytics.stale_order_totals(read_raw(spark, data_dir, "sales_orders"),
                                         read_raw(spark, data_dir, "order_items"))
 
@@ -290,110 +322,135 @@ REFRESH_RUN_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
 def refresh_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with totals recomputed from their live lines and stamped."""
     return analytics.refresh_order_totals(read_raw(spark, data_dir, "sales_orders"),
                                           read_raw(spark, data_dir, "order_items"), REFRESH_RUN_TIME)
 
 
 def store_headcount_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active headcount and salary total per store."""
     return analytics.store_headcount_payroll(read_raw(spark, data_dir, "employees"))
 
 
 def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live stock rows at or below their reorder level, with store and product names."""
     return analytics.reorder_alerts(read_raw(spark, data_dir, "inventory"), read_raw(spark, data_dir, "stores"),
                                     read_raw(spark, data_dir, "products"))
 
 
 def dedup_inventory_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock movement feed with re-sent copies collapsed to one row per movement."""
     return analytics.dedup_transactions(read_raw(spark, data_dir, "inventory_transactions"))
 
 
 def inventory_movement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements and units per store, product and movement type, re-sent rows once."""
     return analytics.inventory_movement_summary(read_raw(spark, data_dir, "inventory_transactions"))
 
 
 def employee_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, top manager and OK / DANGLING / CYCLE status of each management chain."""
     return graphs.employee_reporting_chain(read_raw(spark, data_dir, "employees"))
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of customers linked by shared emails or phones, directly or in a chain."""
     return graphs.duplicate_customer_groups(read_raw(spark, data_dir, "customers"))
 
 
 # Profiling and audits of the raw tables.
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each raw table."""
     return profiling.row_counts(_tables(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every column of every raw table."""
     return profiling.null_profile(_tables(spark, data_dir))
 
 
 def customer_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw values of customer gender, country and state."""
     return profiling.distinct_values(read_raw(spark, data_dir, "customers"), ["gender", "country", "state"])
 
 
 def blank_customer_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose raw phone is NULL or empty."""
     return profiling.blank_rows(read_raw(spark, data_dir, "customers"), "phone", "customer_id")
 
 
 def live_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products neither soft-deleted nor inactive."""
     return profiling.live_rows(read_raw(spark, data_dir, "products"), active_only=True)
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and NULL primary keys in every raw table."""
     return integrity.audit_primary_keys(_tables(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose non-NULL reference matches no parent key, per declared reference."""
     return integrity.audit_foreign_keys(_tables(spark, data_dir))
 
 
 def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value combinations held by more than one row, per declared unique constraint."""
     return integrity.audit_unique(_tables(spark, data_dir, ("customers", "products", "stores", "suppliers")))
 
 
 def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values outside the declared gender, status, payment and movement-type lists."""
     return integrity.audit_domains(_tables(spark, data_dir, ("customers", "sales_orders", "inventory_transactions")))
 
 
 def audit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values breaking each declared numeric bound."""
     return integrity.audit_ranges(_tables(spark, data_dir, ("order_items", "products", "sales_orders",
                                                             "inventory", "employees")))
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared column of every raw table: NOT NULL, length and type violations."""
     return derive.conform_schema(_tables(spark, data_dir))
 
 
 def assign_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive surrogate keys for customers in order of creation (NULL times last)."""
     customers = read_raw(spark, data_dir, "customers").select("customer_id", "created_timestamp")
     return derive.assign_surrogate_keys(customers, ["created_timestamp", "customer_id"], "new_key")
 
 
 def derive_contact_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer e-mail addresses from names and supplier e-mail domains from names."""
     return derive.contact_labels(read_raw(spark, data_dir, "customers"), read_raw(spark, data_dir, "suppliers"))
 
 
 def assign_weighted_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order status drawn per order with the seed data's status weights."""
     return derive.weighted_status(read_raw(spark, data_dir, "sales_orders"))
 
 
 def stock_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One drawn stock row per live store and live, active product."""
     return derive.stock_grid(read_raw(spark, data_dir, "stores"), read_raw(spark, data_dir, "products"))
 
 
 def expand_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drawn basket of one to five distinct live products for each live order."""
     return derive.expand_baskets(read_raw(spark, data_dir, "sales_orders"), read_raw(spark, data_dir, "products"))
 
 
 def assign_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawn store-product pairs and, for sales, drawn live orders for each stock movement."""
     return derive.assign_parent_keys(read_raw(spark, data_dir, "inventory_transactions"),
                                      read_raw(spark, data_dir, "inventory"),
                                      read_raw(spark, data_dir, "sales_orders"))
 
 
 def price_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue pricing of existing lines with a drawn discount rate."""
     return derive.price_order_lines(read_raw(spark, data_dir, "order_items"),
                                     read_raw(spark, data_dir, "products"),
                                     read_raw(spark, data_dir, "sales_orders"))
@@ -402,10 +459,12 @@ def price_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # Run log reports.
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful loads per target table, newest first, with each load's predecessor."""
     return profiling.load_history(read_raw(spark, data_dir, "etl_run_history"))
 
 
 def failed_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed batch task attempts with recovery and the headline of the latest error."""
     return profiling.failed_task_report(read_raw(spark, data_dir, "etl_run_history"))
 
 

@@ -113,3 +113,18 @@ def test_batch_label_must_be_a_date():
         Batch.of("b", "2024-13-01")
     with pytest.raises(ValueError):
         Batch.of("", "2024-01-01")
+
+
+def test_stepwise_cascade_agrees_with_the_fused_one(spark):
+    customers, products, orders, items = _silver(spark)
+    kept_orders = integrity.orders_with_customer(orders, customers)
+    no_order = integrity.items_without_order(items, kept_orders, BATCH)
+    with_order = integrity.items_with_order(items, kept_orders)
+    no_product = integrity.items_without_product(with_order, products, BATCH)
+    classified = sales.classify_lines(items, orders, customers, products)
+    fused = {r.order_item_id: r._outcome for r in classified.collect()}
+    assert {r.order_item_id for r in no_order.collect()} == {k for k, v in fused.items()
+                                                             if v == "VALID_ORDER_NOT_FOUND"}
+    assert {r.order_item_id for r in no_product.collect()} == {k for k, v in fused.items()
+                                                               if v == "PRODUCT_NOT_FOUND"}
+    assert no_order.columns[-4:] == ["_relationship_error", "_rejected_timestamp", "batch_id", "batch_date"]

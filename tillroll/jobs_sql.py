@@ -74,10 +74,6 @@ def _bronze(table: str, source_table: str, cols: str) -> str:
             f"TIMESTAMP '2000-01-01' AS ingestion_timestamp, '{source_table}' AS source_table FROM {table}")
 
 
-def _with_lineage(clean_sql: str) -> str:
-    return f"SELECT c.*, b.ingestion_timestamp, b.source_table FROM ({clean_sql}) c"
-
-
 def _tagged_customers(lenient: bool = False) -> str:
     phone = ("CASE WHEN phone IS NULL OR phone = '' THEN 'phone_MISSING' END" if lenient else
              "CASE WHEN phone IS NULL OR phone = '' OR length(phone) < 10 OR length(phone) > 15 "

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from tillroll.context import shared_folder
 from tillroll.operators.integrity import PRODUCT_NOT_FOUND, VALID_ORDER_NOT_FOUND
-from tillroll.operators.lineage import run_stamp
 
 
 def customer_lifetime_value(delivered: DataFrame) -> DataFrame:

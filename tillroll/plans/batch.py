@@ -24,7 +24,6 @@ from tillroll.operators import quality
 from tillroll.operators.lineage import stamp_lineage
 from tillroll.plans import layers
 from tillroll.sources.lake import Lake, read_table
-from tillroll.sources.raw import read_raw
 from tillroll.specs import MANIFEST, MANIFEST_SOURCE_FILE, RAW_SCHEMAS
 
 PIPELINE_NAME = "daily_sales_batch"

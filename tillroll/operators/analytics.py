@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.context import shared_folder
+from tillroll.functions.times import wall_clock
 from tillroll.operators.integrity import PRODUCT_NOT_FOUND, VALID_ORDER_NOT_FOUND
 
 
@@ -167,7 +168,7 @@ def refresh_order_totals(orders: DataFrame, items: DataFrame, run_time: dt.datet
     has = F.coalesce(F.col("_has"), F.lit(False))
     out = joined.withColumns({
         "order_total": F.when(has, F.col("_line_sum").cast(T.DecimalType(12, 2))).otherwise(F.col("order_total")),
-        "updated_timestamp": F.when(has, F.lit(run_time).cast(T.TimestampNTZType())).otherwise(
+        "updated_timestamp": F.when(has, wall_clock(run_time)).otherwise(
             F.col("updated_timestamp")),
     })
     return out.select(*orders.columns)

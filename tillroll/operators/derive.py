@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tillroll.context import shared_folder
 from tillroll.functions.draws import uniform_int, weighted_choice
+from tillroll.functions.times import wall_clock
 from tillroll.operators.integrity import DataCheckError, union_all
 from tillroll.specs import DECLARED, DEFAULT_SOURCE_SYSTEM, ORDER_STATUSES, RAW_SCHEMAS
 
@@ -60,9 +61,9 @@ def apply_defaults(df: DataFrame, run_time: dt.datetime, table: str = "products"
     ``is_deleted`` to false and ``is_active`` to true."""
     defaults = {
         "is_active": F.lit(True),
-        "created_timestamp": F.lit(run_time).cast(T.TimestampNTZType()),
-        "updated_timestamp": F.lit(run_time).cast(T.TimestampNTZType()),
-        "last_updated": F.lit(run_time).cast(T.TimestampNTZType()),
+        "created_timestamp": wall_clock(run_time),
+        "updated_timestamp": wall_clock(run_time),
+        "last_updated": wall_clock(run_time),
         "source_system": F.lit(DEFAULT_SOURCE_SYSTEM),
         "is_deleted": F.lit(False),
         "discount_amount": F.lit(0).cast(T.DecimalType(10, 2)),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.times import wall_clock
 from tillroll.operators import quality
 from tillroll.operators.lineage import stamp_lineage
 from tillroll.sources.lake import Lake, read_table, write_replace
@@ -69,7 +70,7 @@ class IncrementalOrders:
         if state is None:
             changed = source
         else:
-            changed = source.filter(F.col("updated_timestamp") > F.lit(watermark).cast(T.TimestampNTZType()))
+            changed = source.filter(F.col("updated_timestamp") > wall_clock(watermark))
         incoming = quality.clean_and_tag(stamp_lineage(changed, self.spec.source_table), self.spec)
         counts = incoming.agg(F.count(F.lit(1)).alias("n"), F.max("updated_timestamp").alias("top")).first()
         if state is not None and counts["n"] == 0:

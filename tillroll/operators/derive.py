@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ DISCOUNT_WEIGHTS = (65, 20, 10, 5)
 DEFAULT_SEED = 42
 
 
-def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_name: str = "new_key",
+def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str | Column], key_name: str = "new_key",
                           start: int = 1, nulls_last: bool = True) -> DataFrame:
     """Consecutive keys start, start+1, ... in the order of ``order_by``.
 
@@ -38,10 +38,12 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_name: str
     each partition its offset, and a row's key is its offset plus its
     position. No window runs over the whole data in one task. The order must
     be total (end it with a unique column) for the result to be independent
-    of how the input is split."""
+    of how the input is split. Order items are column names (ascending) or
+    sort expressions such as ``F.col("x").desc()``."""
     spark = df.sparkSession
     shared_folder(spark)
-    sort_cols = [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in order_by]
+    sort_cols = [c if isinstance(c, Column) else
+                 (F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first()) for c in order_by]
     ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     ranged = ranged.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     ranged = ranged.checkpoint(eager=True)

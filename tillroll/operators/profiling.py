@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.derive import assign_surrogate_keys
 from tillroll.operators.integrity import union_all
 
 
@@ -71,14 +72,24 @@ FAILED = "FAILED"
 def load_history(run_log: DataFrame) -> DataFrame:
     """Successful loads per target table, newest first, with predecessor.
 
-    The window runs over successful task runs of one target, one row per
-    finished load in the run log."""
-    ok = run_log.filter(F.col("status") == F.lit(SUCCESS))
-    w = Window.partitionBy("target_table").orderBy(F.col("start_timestamp").desc(), F.col("run_id").desc())
-    return ok.select(
-        "target_table", "run_id", "batch_id", "start_timestamp", F.col("load_type").alias("operation"),
-        F.row_number().over(w).cast("int").alias("load_seq"),
-        F.lead("run_id").over(w).alias("previous_run_id"))
+    Loads get consecutive keys in (target, newest first) order from range
+    partitions, so a target with a long history is spread over many tasks;
+    a load's position is its key less the first key of its target, and its
+    predecessor is the load holding the next key, found by an equi-join."""
+    ok = run_log.filter(F.col("status") == F.lit(SUCCESS)).select(
+        "target_table", "run_id", "batch_id", "start_timestamp", F.col("load_type").alias("operation"))
+    order = [F.col("target_table").asc_nulls_last(), F.col("start_timestamp").desc_nulls_last(),
+             F.col("run_id").desc_nulls_last()]
+    keyed = assign_surrogate_keys(ok, order, key_name="_k")
+    first = keyed.groupBy("target_table").agg(F.min("_k").alias("_first"))
+    nxt = keyed.select((F.col("_k") - 1).alias("_k"), F.col("run_id").alias("_next_run"),
+                       F.col("target_table").alias("_next_target"))
+    out = keyed.join(first, "target_table").join(nxt, "_k", "left")
+    same = F.col("_next_target").eqNullSafe(F.col("target_table"))
+    return out.select(
+        "target_table", "run_id", "batch_id", "start_timestamp", "operation",
+        (F.col("_k") - F.col("_first") + 1).cast("int").alias("load_seq"),
+        F.when(same, F.col("_next_run")).alias("previous_run_id"))
 
 
 def error_tail(message: F.Column) -> F.Column:

@@ -33,3 +33,8 @@ def test_supplier_report_joins_aggregates_not_lines(spark):
     plan = _plan(jobs.supplier_sales(spark, data_dir("sf0.01")))
     assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_top_k_is_limited_before_the_shuffle(spark):
+    plan = _plan(jobs.top_products_by_month(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan

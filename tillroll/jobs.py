@@ -428,7 +428,7 @@ def derive_contact_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_weighted_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An order status drawn per order with the seed data's status weights."""
+    """An order status drawn per order with the operational data's status mix."""
     return derive.weighted_status(read_raw(spark, data_dir, "sales_orders"))
 
 

@@ -1,6 +1,6 @@
 """Derived and conformed tables: surrogate keys, defaults, schema
 conformance, contact labels, and repeatable stand-in draws (stock grid,
-baskets, parent keys, statuses, pricing) that follow the seed data's rules.
+baskets, parent keys, statuses, pricing) that follow the operational data's rules.
 
 Draws hash (seed, salt, row key) so they do not depend on partitioning.
 """
@@ -20,7 +20,7 @@ from tillroll.functions.times import wall_clock
 from tillroll.operators.integrity import DataCheckError, union_all
 from tillroll.specs import DECLARED, DEFAULT_SOURCE_SYSTEM, ORDER_STATUSES, RAW_SCHEMAS
 
-# Order status weights of the seed data, in the order of ORDER_STATUSES.
+# Order status weights of the operational data (percent), in the order of ORDER_STATUSES.
 STATUS_WEIGHTS = (3, 5, 8, 81, 3)
 # Discount rates (percent) and their weights.
 DISCOUNT_RATES = (0, 5, 10, 15)
@@ -133,7 +133,7 @@ def contact_labels(customers: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def weighted_status(orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """An order status per order, drawn with the seed data's weights."""
+    """An order status per order, drawn with the operational data's status mix."""
     return orders.select("order_id", weighted_choice(seed, "order_status", ORDER_STATUSES, STATUS_WEIGHTS,
                                                      "order_id").alias("drawn_status"))
 

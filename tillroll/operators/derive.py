@@ -86,25 +86,25 @@ def conform_report(df: DataFrame, table: str) -> DataFrame:
 
     A value violates its type when it is not NULL but does not survive a
     ``try_cast`` to the declared type (too many digits, out of int range).
-    All counts of one table come from one aggregate."""
+    All counts of one table come from one aggregate, written as SQL
+    expressions so the whole projection is built in one call."""
     declared = DECLARED[table]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    exprs = ["count(1) AS _rows"]
     for i, col in enumerate(declared):
-        c = F.col(col.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"_null{i}") if col.not_null else F.lit(0).alias(f"_null{i}"))
-        if col.max_length is not None:
-            aggs.append(F.count_if(F.length(c) > F.lit(col.max_length)).alias(f"_len{i}"))
-        else:
-            aggs.append(F.lit(0).alias(f"_len{i}"))
-        aggs.append(F.count_if(c.isNotNull() & c.try_cast(col.type).isNull()).alias(f"_cast{i}"))
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(col.name).alias("column_name"), F.lit(col.type.simpleString()).alias("declared_type"),
-        F.lit(col.not_null).alias("not_null"), F.lit(col.max_length).cast("int").alias("max_length"),
-        F.col(f"_null{i}").cast("long").alias("null_violations"),
-        F.col(f"_len{i}").cast("long").alias("length_violations"),
-        F.col(f"_cast{i}").cast("long").alias("type_violations")) for i, col in enumerate(declared)])
-    out = wide.select(F.lit(table).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(rows))
+        name = f"`{col.name}`"
+        exprs.append(f"count_if({name} IS NULL) AS _null{i}" if col.not_null else f"0L AS _null{i}")
+        exprs.append(f"count_if(length({name}) > {col.max_length}) AS _len{i}" if col.max_length is not None
+                     else f"0L AS _len{i}")
+        exprs.append(f"count_if({name} IS NOT NULL AND try_cast({name} AS {col.type.simpleString()}) IS NULL)"
+                     f" AS _cast{i}")
+    wide = df.selectExpr(*exprs)
+    structs = ", ".join(
+        f"named_struct('column_name', '{col.name}', 'declared_type', '{col.type.simpleString()}', "
+        f"'not_null', {str(col.not_null).lower()}, "
+        f"'max_length', CAST({col.max_length if col.max_length is not None else 'NULL'} AS INT), "
+        f"'null_violations', CAST(_null{i} AS BIGINT), 'length_violations', CAST(_len{i} AS BIGINT), "
+        f"'type_violations', CAST(_cast{i} AS BIGINT))" for i, col in enumerate(declared))
+    out = wide.selectExpr(f"'{table}' AS table_name", "_rows AS row_count", f"inline(array({structs}))")
     return out.withColumn("passed", (F.col("null_violations") + F.col("length_violations")
                                      + F.col("type_violations")) == 0)
 

@@ -26,13 +26,10 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         cols = df.columns
-        wide = df.agg(F.count(F.lit(1)).alias("_rows"),
-                      *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
-                          for i, c in enumerate(cols)])
-        frames.append(wide.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"),
-                                  F.inline(pairs))
-                      .select("table_name", "column_name", "null_count", "row_count"))
+        wide = df.selectExpr("count(1) AS _rows",
+                             *[f"count_if(`{c}` IS NULL) AS _n{i}" for i, c in enumerate(cols)])
+        pairs = ", ".join(f"named_struct('column_name', '{c}', 'null_count', _n{i})" for i, c in enumerate(cols))
+        frames.append(wide.selectExpr(f"'{name}' AS table_name", f"inline(array({pairs}))", "_rows AS row_count"))
     return union_all(frames)
 
 

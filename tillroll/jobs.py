@@ -473,12 +473,12 @@ def failed_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Writing jobs: raw copies, the daily batch and inspection of written tables.
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the nine manifest tables into a fresh raw layer; one report row each."""
+    """Copy the nine manifest tables into a fresh raw layer, side by side; one report row each."""
     lake = Lake(new_run_folder(spark, "bronze_ingest"))
-    rows = []
-    for target, source_table in MANIFEST.items():
-        res = layers.bronze_ingest(spark, data_dir, lake, target)
-        rows.append((target, source_table, res.rows_read, res.rows_written, res.rows_read == res.rows_written))
+    copies = run_all({target: (lambda target=target: layers.bronze_ingest(spark, data_dir, lake, target))
+                      for target in MANIFEST})
+    rows = [(target, MANIFEST[target], res.rows_read, res.rows_written, res.rows_read == res.rows_written)
+            for target, res in copies.items()]
     schema = "target_name string, source_table string, rows_read bigint, rows_written bigint, passed boolean"
     return spark.createDataFrame(rows, schema)
 

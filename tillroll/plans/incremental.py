@@ -5,9 +5,10 @@ cleans and validates them, and merges them by ``order_id`` into a tagged
 table (valid and quarantined rows together, told apart by ``dq_errors``):
 a new key is inserted, a changed key replaced, and when both sides carry an
 update time the newer one wins. The merged table is written as a new
-version and then the state row (version, watermark) is appended, so a load
-interrupted before its state row is simply redone, and re-running a finished
-load finds no newer rows and changes nothing.
+version, the cleaned table and its quarantine are replaced from it, and then
+the state row (version, watermark) is appended, so a load interrupted before
+its state row is simply redone, and re-running a finished load finds no newer
+rows and changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from tillroll.functions.times import wall_clock
 from tillroll.operators import quality
 from tillroll.operators.lineage import stamp_lineage
+from tillroll.plans.concurrent import run_all
 from tillroll.sources.lake import Lake, read_table, write_replace
 
 STATE_SCHEMA = T.StructType([
@@ -79,6 +81,10 @@ class IncrementalOrders:
         merged = incoming if current is None else merge_newer(current, incoming, "order_id")
         version = (state["version"] + 1) if state else 1
         write_replace(merged, self._version_path(version))
+        written = read_table(self.spark, self._version_path(version), merged.schema)
+        run_all({"valid": lambda: write_replace(quality.split_valid(written), self.lake.path("silver", "orders")),
+                 "rejected": lambda: write_replace(quality.split_rejected(written),
+                                                   self.lake.path("reject", "orders"))})
         new_mark = max([t for t in (watermark, counts["top"]) if t is not None], default=None)
         self.spark.createDataFrame([(version, new_mark, counts["n"], dt.datetime.now(dt.timezone.utc))],
                                    STATE_SCHEMA).write.mode("append").parquet(self.state_path)

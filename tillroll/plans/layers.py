@@ -8,6 +8,7 @@ same tables as an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,6 +26,9 @@ from tillroll.sources.raw import read_raw
 from tillroll.specs import MANIFEST, MANIFEST_SOURCE_FILE
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class TaskResult:
     """What one task read, wrote and rejected."""
@@ -78,10 +82,19 @@ def silver_refine(spark: SparkSession, bronze: DataFrame, spec: quality.EntitySp
         tagged.unpersist()
     valid_back = read_table(spark, valid_path, valid.schema)
     rejected_back = read_table(spark, reject_path, rejected.schema)
+    errors = quality.error_summary(rejected_back, spec.entity)
+    report_errors(spec.entity, errors)
     return TaskResult(f"silver_{spec.entity}", int(row["source_rows"]), int(row["valid_rows"]),
-                      int(row["rejected_rows"]),
-                      {"valid": valid_back, "rejected": rejected_back,
-                       "errors": quality.error_summary(rejected_back, spec.entity)})
+                      int(row["rejected_rows"]), {"valid": valid_back, "rejected": rejected_back, "errors": errors})
+
+
+def report_errors(entity: str, errors: DataFrame, n: int = 20) -> list:
+    """Log the most frequent rule codes of a cleansing run (at most one row
+    per rule reaches the driver)."""
+    top = quality.top_errors(errors, n).collect()
+    for r in top:
+        log.info("%s rejects: %s x %d", entity, r["dq_error"], r["row_count"])
+    return top
 
 
 def check_keys(frames: dict[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -67,14 +67,16 @@ def silver_refine(spark: SparkSession, bronze: DataFrame, spec: quality.EntitySp
                   run_time: dt.datetime | None = None) -> TaskResult:
     """Clean and validate one entity, check the split, write both outputs.
 
-    The tagged frame is persisted so the count check and both writes share
-    one scan; persisted blocks lost with an executor are recomputed."""
+    The tagged frame is persisted so the count check, the per-code report
+    and both writes share one scan; persisted blocks lost with an executor
+    are recomputed."""
     tagged = quality.clean_and_tag(bronze, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = reconcile.reconcile_split([reconcile.split_counts(tagged, spec.entity)])
         row = reconcile.require_passed(counts, f"split check of {spec.entity}")[0]
         valid = quality.split_valid(tagged, run_time)
         rejected = quality.split_rejected(tagged, run_time)
+        report_errors(spec.entity, quality.error_summary(rejected, spec.entity))
         valid_path, reject_path = lake.path("silver", spec.entity), lake.path("reject", spec.entity)
         run_all({"valid": lambda: write_replace(valid, valid_path),
                  "rejected": lambda: write_replace(rejected, reject_path)})
@@ -83,7 +85,6 @@ def silver_refine(spark: SparkSession, bronze: DataFrame, spec: quality.EntitySp
     valid_back = read_table(spark, valid_path, valid.schema)
     rejected_back = read_table(spark, reject_path, rejected.schema)
     errors = quality.error_summary(rejected_back, spec.entity)
-    report_errors(spec.entity, errors)
     return TaskResult(f"silver_{spec.entity}", int(row["source_rows"]), int(row["valid_rows"]),
                       int(row["rejected_rows"]), {"valid": valid_back, "rejected": rejected_back, "errors": errors})
 

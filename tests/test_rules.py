@@ -118,3 +118,16 @@ def test_split_conserves_rows(spark):
     assert valid.count() + rejected.count() == 4
     assert valid.count() == 1
     assert "dq_errors" not in valid.columns
+
+
+def test_per_code_counts_match_the_error_summary(spark):
+    from tillroll.operators import reconcile
+    from tillroll.plans.layers import report_errors
+    rows = [{"phone": None}, {"email": "bad", "phone": None}, {}, {"city": ""}]
+    tagged = quality.clean_and_tag(stamp_lineage(table(spark, "customers", rows), "c"), quality.CUSTOMERS)
+    codes = [c for c, _ in quality.CUSTOMERS.rules()]
+    row = reconcile.split_counts(tagged, "customers", codes).first()
+    by_code = {c: row[f"code_{i}"] for i, c in enumerate(codes)}
+    summary = {r.dq_error: r.row_count for r in quality.error_summary(quality.split_rejected(tagged)).collect()}
+    assert {c: n for c, n in by_code.items() if n} == summary
+    assert report_errors("customers", by_code) == [("INVALID_PHONE", 2), ("INVALID_EMAIL", 1), ("city_MISSING", 1)]

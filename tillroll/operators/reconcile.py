@@ -26,14 +26,18 @@ def require_passed(report: DataFrame, what: str) -> list:
     return rows
 
 
-def split_counts(tagged: DataFrame, entity: str) -> DataFrame:
-    """Source, valid and rejected row counts of one tagged entity in one pass."""
+def split_counts(tagged: DataFrame, entity: str, codes: list[str] = ()) -> DataFrame:
+    """Source, valid and rejected row counts of one tagged entity in one pass,
+    plus, for each given rule code, the rows carrying it (``code_<i>``)."""
     n = F.size("dq_errors")
+    per_code = [F.count_if(F.array_contains("dq_errors", F.lit(c))).alias(f"code_{i}") for i, c in enumerate(codes)]
     return tagged.agg(
         F.count(F.lit(1)).alias("source_rows"),
         F.count_if(n == 0).alias("valid_rows"),
         F.count_if(n > 0).alias("rejected_rows"),
-    ).select(F.lit(entity).alias("entity"), "source_rows", "valid_rows", "rejected_rows")
+        *per_code,
+    ).select(F.lit(entity).alias("entity"), "source_rows", "valid_rows", "rejected_rows",
+             *[f"code_{i}" for i in range(len(codes))])
 
 
 def reconcile_split(counts: list[DataFrame]) -> DataFrame:

@@ -67,16 +67,18 @@ def silver_refine(spark: SparkSession, bronze: DataFrame, spec: quality.EntitySp
                   run_time: dt.datetime | None = None) -> TaskResult:
     """Clean and validate one entity, check the split, write both outputs.
 
-    The tagged frame is persisted so the count check, the per-code report
-    and both writes share one scan; persisted blocks lost with an executor
-    are recomputed."""
+    One aggregate over the tagged rows gives the split check and the rows
+    per rule code (reported in the log). The tagged frame is persisted so
+    that aggregate and both writes share one scan; persisted blocks lost
+    with an executor are recomputed."""
     tagged = quality.clean_and_tag(bronze, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = reconcile.reconcile_split([reconcile.split_counts(tagged, spec.entity)])
+        codes = [code for code, _ in spec.rules()]
+        counts = reconcile.reconcile_split([reconcile.split_counts(tagged, spec.entity, codes)])
         row = reconcile.require_passed(counts, f"split check of {spec.entity}")[0]
+        report_errors(spec.entity, {c: row[f"code_{i}"] for i, c in enumerate(codes)})
         valid = quality.split_valid(tagged, run_time)
         rejected = quality.split_rejected(tagged, run_time)
-        report_errors(spec.entity, quality.error_summary(rejected, spec.entity))
         valid_path, reject_path = lake.path("silver", spec.entity), lake.path("reject", spec.entity)
         run_all({"valid": lambda: write_replace(valid, valid_path),
                  "rejected": lambda: write_replace(rejected, reject_path)})
@@ -89,12 +91,11 @@ def silver_refine(spark: SparkSession, bronze: DataFrame, spec: quality.EntitySp
                       int(row["rejected_rows"]), {"valid": valid_back, "rejected": rejected_back, "errors": errors})
 
 
-def report_errors(entity: str, errors: DataFrame, n: int = 20) -> list:
-    """Log the most frequent rule codes of a cleansing run (at most one row
-    per rule reaches the driver)."""
-    top = quality.top_errors(errors, n).collect()
-    for r in top:
-        log.info("%s rejects: %s x %d", entity, r["dq_error"], r["row_count"])
+def report_errors(entity: str, code_counts: dict[str, int], n: int = 20) -> list[tuple[str, int]]:
+    """Log the most frequent rule codes of a cleansing run, ties by code."""
+    top = sorted(((c, k) for c, k in code_counts.items() if k), key=lambda x: (-x[1], x[0]))[:n]
+    for code, count in top:
+        log.info("%s rejects: %s x %d", entity, code, count)
     return top
 
 

@@ -72,3 +72,14 @@ def test_restart_resumes_from_checkpoint(spark, tmp_path):
     got = {r.store_id: r.movements for r in sinks.read_latest(spark, sink, stream.schema,
                                                                ["store_id", "product_id"]).collect()}
     assert got == {1: 4, 2: 1}
+
+
+def test_feed_may_be_a_file_or_a_folder(spark, tmp_path):
+    from tests.conftest import data_dir
+    from tillroll import jobs
+    folder = tmp_path / "tables"
+    (spark.read.parquet(data_dir("sf0.001") + "/inventory_transactions.parquet").repartition(3)
+     .write.parquet(str(folder / "inventory_transactions.parquet")))
+    as_folder = sorted(jobs.stream_inventory_positions(spark, str(folder)).collect())
+    as_file = sorted(jobs.stream_inventory_positions(spark, data_dir("sf0.001")).collect())
+    assert as_folder == as_file

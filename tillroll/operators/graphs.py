@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.context import shared_folder
+from tillroll.operators.skew import lookup
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -81,33 +82,51 @@ def customer_links(customers: DataFrame) -> DataFrame:
             .filter(F.col("customer_id").isNotNull()).distinct())
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links ``edges`` (a, b); a
+    component is named after its smallest node.
+
+    Alternating star contraction: first each node's larger neighbours are
+    linked to the smallest node around it, then each node's smaller neighbours.
+    Both steps keep components intact and bring every node closer to the
+    smallest, in a number of rounds that grows with the logarithm of the
+    longest chain. Links of a node with very many neighbours are spread out."""
+    low, high = F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")
+    links = _cut(edges.filter(F.col("a") != F.col("b")).select(high, low).distinct())
+    state = _fingerprint(links)
+    while True:
+        total = 2 * state[0]
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+        least = least.withColumn("m", F.least("a", "m"))
+        outer = _cut(lookup(both.filter(F.col("b") > F.col("a")), least, "a", total)
+                     .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        inner = outer.groupBy("a").agg(F.min("b").alias("m"))
+        moved = outer.join(inner, "a").filter(F.col("b") != F.col("m")).select(F.col("b").alias("a"), "m")
+        links = _cut(moved.unionByName(inner).distinct().withColumnRenamed("m", "b"))
+        before, state = state, _fingerprint(links)
+        if state == before:
+            break
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and an order-free checksum of them."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
     """Connected groups of customers sharing an email or phone, directly or
     through a chain; one row per customer in a group of two or more.
 
-    Min-label propagation over the customer-value graph with pointer jumping:
-    each round a value takes the smallest label of its customers, a customer
-    the smallest label of its values, and then the label of its label. Labels
-    only decrease and stay inside the component, so at the fixpoint every
-    customer carries the smallest id of its group."""
+    Every customer of a shared value is linked to the value's smallest
+    customer id, so a value held by many customers gives one link each."""
     links = _cut(customer_links(customers))
-    labels = _cut(links.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
-    while True:
-        by_value = (links.join(labels, "customer_id").groupBy("link")
-                    .agg(F.min("label").alias("v_label")))
-        by_customer = (links.join(by_value, "link").groupBy("customer_id")
-                       .agg(F.min("v_label").alias("c_label")))
-        merged = labels.join(by_customer, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("c_label", "label")).alias("label"))
-        hop = merged.select(F.col("customer_id").alias("label"), F.col("label").alias("hop"))
-        jumped = merged.join(hop, "label", "left").select(
-            "customer_id", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        new_labels = _cut(jumped)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "customer_id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label").filter(F.col("group_size") >= 2)
-            .select("customer_id", F.col("label").alias("group_id"), "group_size"))
+    first = links.groupBy("link").agg(F.min("customer_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    shared = lookup(links, first.filter(F.col("n") > 1), "link", links.count())
+    groups = connected_components(shared.filter(F.col("first").isNotNull())
+                                  .select(F.col("customer_id").alias("a"), F.col("first").alias("b")))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size")

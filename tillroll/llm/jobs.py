@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, near_copies, packing, token_counts, token_files
+from tillroll.llm import (byte_pairs, lines, near_copies, neighbours, packing, page_text, personal_data, quality,
+                          token_counts, token_files)
 from tillroll.llm.tokenizing import tokenizer_file
 
 SEQUENCE_TOKENS = 2048
@@ -19,6 +20,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.main_text(_table(spark, data_dir, "pages"))
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of words and of greedy longest-match tokens per document."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken").read_text()
@@ -31,6 +37,17 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_file_index(_table(spark, data_dir, "documents"), definition, end_id=1)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, score and verdict of the quality rules for every document."""
+    docs = _table(spark, data_dir, "documents")
+    return quality.score_documents(docs, quality.fit(docs, _table(spark, data_dir, "labels")))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier one."""
+    return lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces, each with its sequence and its offset there."""
     definition = tokenizer_file("byte_bpe_50k.json").read_text()
@@ -39,12 +56,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(digests, SEQUENCE_TOKENS)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    docs = _table(spark, data_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.fit(personal_data.training_windows(docs)))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-pair ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken").read_text()
     return byte_pairs.round_trip(_table(spark, data_dir, "documents"), ranks)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one (vec_id divisible by 100)."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-copy component of every document."""
     found = near_copies.near_copies(_table(spark, data_dir, "documents"))

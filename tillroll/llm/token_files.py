@@ -117,9 +117,12 @@ def decode_block(block: dict, frequencies: np.ndarray, checkpoint: int = 0) -> n
 
 
 def encode_segment(doc_ids: list, ids: list[np.ndarray], part: int, start: int) -> dict:
-    tokens = np.concatenate(ids) if ids else np.empty(0, np.int64)
-    symbols, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    frequencies = frequency_table(counts) if len(counts) else np.empty(0, np.uint64)
+    tokens = np.concatenate(ids) if ids else np.empty(0, np.int32)
+    counts = np.bincount(tokens)
+    symbols = np.flatnonzero(counts)
+    place_of = np.cumsum(counts > 0) - 1
+    places = place_of[tokens]
+    frequencies = frequency_table(counts[symbols]) if len(symbols) else np.empty(0, np.uint64)
     blocks = []
     for begin in range(0, len(tokens), BLOCK_TOKENS):
         end = begin + BLOCK_TOKENS

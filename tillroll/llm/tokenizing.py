@@ -15,7 +15,19 @@ import numpy as np
 
 from tillroll.llm.units import UnitStore, byte_units, slices, spaced, unit_text
 
-_PLAIN = re.compile(r"([A-Za-z]+)([.,]?)").fullmatch
+#: Words of Western European letters, with ASCII punctuation but no apostrophe after them.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+
+
+def _byte_letters() -> dict[int, str]:
+    """Non-ASCII letters of plain words as byte-level models spell them: printable
+    bytes stand for themselves, the others for the characters from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    spelled = {b: chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256)}
+    return {c: "".join(spelled[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -41,9 +53,9 @@ class TextEncoder:
         self._store = UnitStore(self._encode_units)
 
     def _encode_units(self, units: list) -> list[list[int]]:
-        """Plain English-letter words go straight to the merge model, as
-        normaliser and splitter would only lower their case or mark their
-        leading space; all others take the whole way."""
+        """Plain words go straight to the merge model, as normaliser and splitter
+        would only lower their case or mark their leading space and part them
+        from the punctuation; all others take the whole way."""
         out: list = [None] * len(units)
         other = []
         piece = self._model.tokenize
@@ -51,7 +63,8 @@ class TextEncoder:
             plain = _PLAIN(unit) if isinstance(unit, str) else None
             if plain:
                 word, mark = plain.groups()
-                ids = [t.id for t in piece("Ġ" + word if self._keeps_white else word.lower())]
+                word = "\u0120" + word if self._keeps_white else word.lower()
+                ids = [t.id for t in piece(word if word.isascii() else word.translate(_BYTE_LETTERS))]
                 out[i] = ids + [t.id for t in piece(mark)] if mark else ids
             else:
                 other.append(i)

@@ -73,20 +73,29 @@ class _Places(dict):
         return place
 
 
+def _roomy(values: np.ndarray, size: int) -> np.ndarray:
+    """The array with room for ``size`` values; it at least doubles when it grows."""
+    if size <= len(values):
+        return values
+    grown = np.empty(max(size, 2 * len(values)), values.dtype)
+    grown[:len(values)] = values
+    return grown
+
+
 class UnitStore:
     """Numbers per unit, worked out by ``work_out`` for each new unit only.
 
     ``work_out`` takes a list of units and returns one sequence of numbers for
     each. Once over ``limit`` units are held, the store starts afresh."""
 
-    def __init__(self, work_out: Callable[[list], Sequence[Sequence[int]]], dtype=np.int32, limit: int = 600_000):
+    def __init__(self, work_out: Callable[[list], Sequence[Sequence[int]]], dtype=np.int32, limit: int = 1_000_000):
         self._work_out, self._dtype, self._limit = work_out, dtype, limit
         self._clear()
 
     def _clear(self) -> None:
         self._places = _Places()
-        self._numbers = np.empty(0, self._dtype)
-        self._starts = np.zeros(1, np.int64)
+        self._numbers = np.empty(1 << 16, self._dtype)
+        self._starts = np.zeros(1 << 16, np.int64)  # of each unit's numbers, and where the last unit's end
 
     def numbers(self, units: list) -> np.ndarray:
         """The numbers of all given units, one unit after the other."""
@@ -97,9 +106,11 @@ class UnitStore:
         if added := len(self._places) - known:
             found = self._work_out(list(islice(reversed(self._places), added))[::-1])
             counts = np.fromiter(map(len, found), np.int64, added)
-            fresh = np.fromiter(chain.from_iterable(found), self._dtype, int(counts.sum()))
-            self._numbers = np.concatenate([self._numbers, fresh])
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(counts)])
+            used, fresh = int(self._starts[known]), int(counts.sum())
+            self._numbers = _roomy(self._numbers, used + fresh)
+            self._starts = _roomy(self._starts, known + added + 1)
+            self._numbers[used:used + fresh] = np.fromiter(chain.from_iterable(found), self._dtype, fresh)
+            self._starts[known + 1:known + added + 1] = used + np.cumsum(counts)
         begins = self._starts[at]
         counts = self._starts[at + 1] - begins
         ends = np.cumsum(counts)

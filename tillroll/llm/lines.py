@@ -15,12 +15,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.context import new_run_folder
+from tillroll.operators.derive import assign_surrogate_keys
 from tillroll.operators.skew import lookup
 
 #: From so many words on, a line with one changed word counts as a repeat (a similarity of at least 0.8).
 MIN_WORDS = 5
 
 
+#: Bits of the map that tells which lines could be candidates: 8 MB, whatever the size of the corpus.
+MAP_BITS = 26
+
+
+def _map_place(line: str) -> Column:
+    return F.shiftrightunsigned(line, 64 - MAP_BITS)
+
+
+def _mapped(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``lines`` whose hash ``line`` has its bit set in a map of ``chosen`` ones.
+
+    Spares a shuffle of the other lines; the few that pass by chance must be
+    sorted out afterwards."""
+    place = _map_place("line")
+    bits = chosen.groupBy(F.bitmap_bucket_number(place).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = lines.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_part"))
+    return found.filter(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0).drop("_part", "_bits")
+
+
 def _half_keys() -> Column:
     """Hashes of words at the start and end of a line, at least one of which any
     line has too that differs in one word.
@@ -49,21 +72,21 @@ def _one_word_apart(a: str, b: str) -> Column:
 
 
 def _gap_variants(lines: DataFrame) -> DataFrame:
-    """All (line, place, variant, cut) of ``lines`` (line, place, words).
+    """All (number, variant, cut) of ``lines`` (number, words).
 
     ``cut`` variants have a gap in place of a word. They equal those of lines
     with another word there, and the uncut variant of a line that lacks the
     word. Sums of word hashes by position, from the front and from the end,
     stand for the words before and after the gap; at 31 bits they don't overflow."""
-    words = lines.select("line", "place", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+    words = lines.select("number", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
 
     def hashed(position: Column, seed: int) -> Column:
         return F.shiftrightunsigned(F.xxhash64("word", position, F.lit(seed)), 33)
 
-    words = words.select("line", "place", "n_words", "at",
+    words = words.select("number", "n_words", "at",
                          *[hashed(F.col("at"), seed).alias(f"front{seed}") for seed in (1, 2)],
                          *[hashed(F.col("n_words") - F.col("at"), seed).alias(f"back{seed}") for seed in (3, 4)])
-    line = Window.partitionBy("line").orderBy("at")
+    line = Window.partitionBy("number").orderBy("at")
     to_here, from_here = line.rowsBetween(Window.unboundedPreceding, 0), line.rowsBetween(0, Window.unboundedFollowing)
     sums = words.withColumns({f"to{seed}": F.sum(f"front{seed}").over(to_here) for seed in (1, 2)}
                              | {f"from{seed}": F.sum(f"back{seed}").over(from_here) for seed in (3, 4)})
@@ -77,28 +100,29 @@ def _gap_variants(lines: DataFrame) -> DataFrame:
     at_end = F.col("at") == F.col("n_words") - 1
     variants = F.array(variant(True, "at", *before, *after), variant(False, "at", *before, "from3", "from4"),
                        F.when(at_end, variant(False, F.col("at") + 1, "to1", "to2", *nothing)))
-    return sums.select("line", "place", F.explode(F.array_compact(variants)).alias("v")).select("line", "place", "v.*")
+    return sums.select("number", F.explode(F.array_compact(variants)).alias("v")).select("number", "v.*")
 
 
 def near_repeats(lines: DataFrame, folder: str) -> DataFrame:
-    """``line`` of those distinct lines (line, place, words) that are one word
-    from a line with an earlier place.
+    """``number`` of those distinct lines (number, words) that are one word from
+    a line with a smaller number.
 
-    The earliest line of a variant is the partner of all others there, or the
-    earliest cut one for an uncut line, so no pairs are formed within a group."""
+    The first line of a variant is the partner of all others there, or the
+    first cut one for an uncut line, so no pairs are formed within a group."""
     _gap_variants(lines).write.parquet(f"{folder}/variants")
     variants = lines.sparkSession.read.parquet(f"{folder}/variants")
     first = variants.groupBy("variant").agg(
-        F.min("place").alias("first"), F.min(F.when(F.col("cut"), F.col("place"))).alias("first_cut"),
+        F.min("number").alias("first"), F.min(F.when(F.col("cut"), F.col("number"))).alias("first_cut"),
         F.count(F.lit(1)).alias("n")).filter((F.col("n") > 1) & F.col("first_cut").isNotNull())
     met = lookup(variants, first, "variant", variants.count())
     partner = F.when(F.col("cut"), F.col("first")).otherwise(F.col("first_cut"))
-    met.filter(partner < F.col("place")).select("line", partner.alias("partner")).distinct().write.parquet(f"{folder}/pairs")
+    (met.filter(partner < F.col("number")).select("number", partner.alias("partner")).distinct()
+     .write.parquet(f"{folder}/pairs"))
     pairs = lines.sparkSession.read.parquet(f"{folder}/pairs")
     sizes = pairs.groupBy("partner").agg(F.count(F.lit(1)).alias("n"))
-    others = lines.select(F.col("place").alias("partner"), F.col("words").alias("other")).join(sizes, "partner")
-    return (lookup(pairs, others, "partner", pairs.count()).join(lines.select("line", "words"), "line")
-            .filter(_one_word_apart("words", "other")).select("line").distinct())
+    others = lines.select(F.col("number").alias("partner"), F.col("words").alias("other")).join(sizes, "partner")
+    return (lookup(pairs, others, "partner", pairs.count()).join(lines.select("number", "words"), "number")
+            .filter(_one_word_apart("words", "other")).select("number").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -114,12 +138,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_folder(spark, "lines")
     row = F.xxhash64("doc_id", "text")
+    words = F.array_remove(F.split("text", " "), "").alias("words")
     lines = docs.select(F.col("doc_id").cast("long"), row.alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
     lines = lines.select(F.struct("doc_id", "row", "at").alias("place"), "text",
-                         F.array_remove(F.split("text", " "), "").alias("words"))
-    lines = lines.withColumn("n_words", F.size("words"))
-    (lines.select("place", F.when(F.trim("text") != "", F.xxhash64("text")).alias("line"),
-                  F.when(F.col("n_words") >= MIN_WORDS, _half_keys()).alias("keys"))
+                         F.when(F.trim("text") != "", F.xxhash64("text")).alias("line"))
+    (lines.select("place", "line", words).withColumn("n_words", F.size("words"))
+     .select("place", "line", F.when(F.col("n_words") >= MIN_WORDS, _half_keys()).alias("keys"))
      .write.parquet(f"{folder}/places"))
     places = spark.read.parquet(f"{folder}/places")
 
@@ -130,9 +154,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     first.write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
-    chosen = first.join(partnered, "line", "left_semi").select("line", F.col("first").alias("place"))
-    lines.select("place", "words").join(chosen, "place").distinct().write.parquet(f"{folder}/candidates")
-    near = near_repeats(spark.read.parquet(f"{folder}/candidates"), folder).withColumn("near", F.lit(True))
+    first.join(partnered, "line", "left_semi").select("line", F.col("first").alias("place")).write.parquet(f"{folder}/chosen")
+    chosen = spark.read.parquet(f"{folder}/chosen")
+    (_mapped(lines, chosen).join(chosen, ["line", "place"]).select("line", "place", words).distinct()
+     .write.parquet(f"{folder}/candidates"))
+    candidates = assign_surrogate_keys(spark.read.parquet(f"{folder}/candidates"), ["place"], "number")
+    near = candidates.select("number", "line").join(near_repeats(candidates.select("number", "words"), folder), "number")
+    near = near.select("line", F.lit(True).alias("near"))
 
     total = places.count()
     judged = lookup(places.select("place", "line"), first.join(near, "line", "left"), "line", total)

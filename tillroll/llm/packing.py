@@ -101,7 +101,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     again across tasks, as long as that at least halves it."""
     spark = pieces.sparkSession
     folder = new_run_folder(spark, "packing")
-    pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
+    pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces", compression="zstd")
     stored = spark.read.parquet(f"{folder}/pieces")
     small = stored.filter(F.col("length") < capacity).select("_piece", F.col("length").cast("long"))
     placed = [stored.filter(F.col("length") >= capacity)

@@ -33,7 +33,7 @@ GOOD_WEIGHT = 3
 
 @lru_cache(maxsize=1)
 def _word_hashes() -> UnitStore:
-    return UnitStore(lambda found: [(xxhash.xxh3_64_intdigest(word),) for word in found], np.uint64)
+    return UnitStore(lambda found: [(xxhash.xxh3_64_intdigest(word),) for word in found], np.uint64, limit=200_000)
 
 
 def _hashes(found: list[str]) -> np.ndarray:

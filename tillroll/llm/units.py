@@ -88,7 +88,7 @@ class UnitStore:
     ``work_out`` takes a list of units and returns one sequence of numbers for
     each. Once over ``limit`` units are held, the store starts afresh."""
 
-    def __init__(self, work_out: Callable[[list], Sequence[Sequence[int]]], dtype=np.int32, limit: int = 1_000_000):
+    def __init__(self, work_out: Callable[[list], Sequence[Sequence[int]]], dtype=np.int32, limit: int = 700_000):
         self._work_out, self._dtype, self._limit = work_out, dtype, limit
         self._clear()
 

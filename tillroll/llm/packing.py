@@ -3,7 +3,8 @@
 Only documents longer than a sequence are cut. Pieces are placed by the
 sum-of-squares rule: with N(g) open sequences that have g tokens left, a piece
 goes where the sum of N(g) squared grows least, longest pieces first. This
-keeps the gaps diverse, so that later pieces find a gap they fill exactly.
+keeps the gaps diverse, so that later pieces find a gap they fill exactly. A
+new sequence is opened only for a piece that fits nowhere.
 """
 
 from __future__ import annotations
@@ -30,18 +31,17 @@ LOOSE_SHARE = 0.01
 def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece (lengths from 1 to capacity)."""
     open_at: list[list[int]] = [[] for _ in range(capacity + 1)]
-    # Full sequences aren't counted and an unopened one costs nothing to close:
-    # these two values put both into the rule for all other gaps.
-    count = np.zeros(capacity + 1)
-    count[0], count[capacity] = -0.5, 0.5
-    usable = np.where(count > 0, count, -np.inf)
+    count = np.zeros(capacity)
+    count[0] = -0.5  # full sequences aren't counted, which this value puts into the rule for all other gaps
+    usable = np.full(capacity, -np.inf)  # the count where there is an open sequence
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     opened = 0
     for i in np.argsort(-lengths, kind="stable").tolist():
         length = int(lengths[i])
-        gap = length + int(np.argmin(count[:capacity + 1 - length] - usable[length:]))
-        if gap == capacity:
-            at, opened = opened, opened + 1
+        growth = count[:capacity - length] - usable[length:]
+        gap = length + int(np.argmin(growth)) if len(growth) else capacity
+        if gap == capacity or usable[gap] < 0:
+            gap, at, opened = capacity, opened, opened + 1
         else:
             at = open_at[gap].pop()
             count[gap] -= 1

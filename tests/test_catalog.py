@@ -11,11 +11,11 @@ def test_publish_replaces_partitions(spark, tmp_path):
     lake = Lake(str(tmp_path))
     path = lake.path("gold", "daily")
     first = spark.range(6).withColumn("day", F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 3).cast("int")))
-    write_replace(first, path, ["day"], ["id"])
+    write_replace(first, path, ["day"])
     publish_table(spark, "gold.daily", path, first.schema, ["day"])
     assert table_scan(spark, "gold.daily").count() == 6
     second = spark.range(2).withColumn("day", F.lit(dt.date(2024, 2, 1)))
-    write_replace(second, path, ["day"], ["id"])
+    write_replace(second, path, ["day"])
     publish_table(spark, "gold.daily", path, second.schema, ["day"])
     back = table_scan(spark, "gold.daily")
     assert back.count() == 2

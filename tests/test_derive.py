@@ -140,9 +140,9 @@ def test_basket_pairs_with_large_orders(spark, large_orders):
     rng = random.Random(7)
     baskets = {o: rng.sample(range(1, 30), rng.randint(1, 5)) for o in range(1, 400)}
     for k in range(large_orders):
-        baskets[1000 + k] = list(range(1, 200))      # far above the large-basket size
+        baskets[1000 + k] = list(range(1, 200))      # far more products than usual
     rows = [(o, p) for o, ps in baskets.items() for p in ps]
     delivered = spark.createDataFrame(rows, "order_id long, product_id long")
     got = {(r.product_a, r.product_b): r.orders_together
-           for r in analytics.basket_pairs(delivered, min_orders=3, large_basket=10).collect()}
+           for r in analytics.basket_pairs(delivered, min_orders=3).collect()}
     assert got == _brute_pairs(baskets, 3)

@@ -44,9 +44,9 @@ def test_random_customers_clean_stably_and_split_whole(spark, rows):
     assert rejected.filter("size(dq_errors) = 0").count() == 0
 
 
-def test_cluster_conf_sizes_partitions_from_input():
+def test_cluster_conf_sizes_partitions_from_the_largest_shuffle():
     from tillroll.context import cluster_conf
-    conf = cluster_conf(100 * 2 ** 40, 8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    conf = cluster_conf(5 * 2 ** 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 20480
     assert cluster_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -126,7 +126,7 @@ def test_per_code_counts_match_the_error_summary(spark):
     rows = [{"phone": None}, {"email": "bad", "phone": None}, {}, {"city": ""}]
     tagged = quality.clean_and_tag(stamp_lineage(table(spark, "customers", rows), "c"), quality.CUSTOMERS)
     codes = [c for c, _ in quality.CUSTOMERS.rules()]
-    row = reconcile.split_counts(tagged, "customers", codes).first()
+    row = reconcile.split_counts(tagged, "customers", codes, len(rows)).first()
     by_code = {c: row[f"code_{i}"] for i, c in enumerate(codes)}
     summary = {r.dq_error: r.row_count for r in quality.error_summary(quality.split_rejected(tagged)).collect()}
     assert {c: n for c, n in by_code.items() if n} == summary

@@ -44,7 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``. Where it is unset (a local session),
-    a fresh local folder is created and set as the checkpoint folder.
+    a fresh local folder is created and set as the checkpoint folder; on a
+    cluster, where each machine would write to its own disk, that is an error.
     """
     conf = spark.sparkContext.getConf()
     folder = conf.get("spark.checkpoint.dir", None)
@@ -56,6 +57,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tillroll-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
@@ -70,17 +73,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 _MB = 1024 * 1024
 
 
-def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * _MB) -> dict[str, str]:
-    """Session settings for running the jobs over ``input_bytes`` of raw data
-    on ``cores`` executor cores.
+def cluster_conf(shuffle_bytes: int, cores: int, target_partition_bytes: int = 256 * _MB) -> dict[str, str]:
+    """Session settings for jobs whose largest shuffle, after filters and column
+    pruning, moves ``shuffle_bytes`` over ``cores`` executor cores.
 
     The initial shuffle partition count is sized so each partition holds
-    about ``target_partition_bytes`` of the largest input (and at least two
-    per core); adaptive execution then coalesces small partitions, turns joins
+    about ``target_partition_bytes`` (and at least two per core); adaptive execution then coalesces small partitions, turns joins
     whose measured side is small into broadcasts, and splits skewed partitions
     of hot keys. Timestamps are read as stored (no zone shift) and ANSI mode
     keeps casts and arithmetic strict."""
-    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    partitions = max(2 * cores, -(-shuffle_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -22,11 +22,11 @@ def draw(seed: int, salt: str, *keys: Column | str) -> Column:
 
 
 def uniform_int(seed: int, salt: str, low: int | Column, high: int | Column, *keys: Column | str) -> Column:
-    """An integer drawn uniformly from [low, high] (inclusive)."""
+    """A long drawn uniformly from [low, high] (inclusive)."""
     lo = F.lit(low) if isinstance(low, int) else low
     hi = F.lit(high) if isinstance(high, int) else high
     span = (hi - lo + F.lit(1)).cast("long")
-    return (lo + F.pmod(draw(seed, salt, *keys), span)).cast("int")
+    return (lo + F.pmod(draw(seed, salt, *keys), span)).cast("long")
 
 
 def unit_interval(seed: int, salt: str, *keys: Column | str) -> Column:

@@ -30,7 +30,7 @@ def trim_spaces(c: Col) -> Column:
 
 def digits_only(c: Col) -> Column:
     """Keep the ASCII digits of a string; a string without digits gives ''."""
-    return F.regexp_replace(F.trim(_c(c)), r"[^0-9]", "")
+    return F.regexp_replace(_c(c), r"[^0-9]", "")
 
 
 def standard_gender(c: Col) -> Column:

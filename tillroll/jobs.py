@@ -159,7 +159,8 @@ def top_dq_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each cleansing job's valid and rejected rows add up to its input."""
-    return _reconcile_split([split_counts(_tagged(spark, data_dir, spec), spec.entity)
+    return _reconcile_split([split_counts(_tagged(spark, data_dir, spec), spec.entity, [],
+                                          read_raw(spark, data_dir, spec.raw_table).count())
                              for spec in quality.ENTITIES])
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.context import shared_folder
 from tillroll.functions.times import wall_clock
 from tillroll.operators.integrity import PRODUCT_NOT_FOUND, VALID_ORDER_NOT_FOUND
 
@@ -42,63 +41,21 @@ def rejected_sales_impact(raw_items: DataFrame, line_rejects: DataFrame, items_w
                  F.sum("line_total").cast(T.DecimalType(22, 2)).alias("line_total")))
 
 
-# Orders with more distinct products than this are not expanded into pairs.
-LARGE_BASKET = 64
-
-
-def basket_pairs(delivered: DataFrame, min_orders: int = 5, large_basket: int = LARGE_BASKET) -> DataFrame:
+def basket_pairs(delivered: DataFrame, min_orders: int = 5) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` delivered orders.
 
-    A pair can only reach the threshold if each of its products is in at
-    least ``min_orders`` orders, so rarer products are dropped first. Orders
-    of at most ``large_basket`` products are self-joined on ``order_id``
-    (product_a < product_b), a bounded number of pairs per order. Orders
-    above that size are never expanded into their pairs:
-
-    * a pair seen in some ordinary order gets, on top of its ordinary count,
-      the number of large orders holding both products (found by joining the
-      pair to large-order memberships of each product);
-    * a pair seen only in large orders can reach ``min_orders`` only if at
-      least that many large orders exist, and both products must then be in
-      that many large orders; only those products of large orders are paired.
-
-    Counts are exact in every case. The distinct (order, product) rows feed
-    several branches, so they are checkpointed once to the shared checkpoint
-    folder instead of recomputing the fact for each branch."""
-    shared_folder(delivered.sparkSession)
-    lines = delivered.select("order_id", "product_id").distinct().checkpoint(eager=True)
+    A pair can only reach the threshold if each of its products is in at least
+    ``min_orders`` orders, so rarer products are dropped before the lines of an
+    order are paired (product_a < product_b). Orders spread evenly over tasks,
+    however many of them hold the same product."""
+    lines = delivered.select("order_id", "product_id").distinct()
     frequent = (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
                 .filter(F.col("_orders") >= F.lit(min_orders)).select("product_id"))
     lines = lines.join(frequent, "product_id", "left_semi")
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    small_ids = sizes.filter(F.col("_size") <= F.lit(large_basket)).select("order_id")
-    large_ids = sizes.filter(F.col("_size") > F.lit(large_basket)).select("order_id")
-    small = lines.join(small_ids, "order_id", "left_semi")
-    large = lines.join(large_ids, "order_id", "left_semi")
-
-    def pairs_of(rows: DataFrame) -> DataFrame:
-        a = rows.select("order_id", F.col("product_id").alias("product_a"))
-        b = rows.select("order_id", F.col("product_id").alias("product_b"))
-        return a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
-
-    ordinary = pairs_of(small).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_n"))
-    if large_ids.limit(1).count() == 0:
-        return (ordinary.filter(F.col("_n") >= F.lit(min_orders))
-                .select("product_a", "product_b", F.col("_n").alias("orders_together")))
-    in_large_a = large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_a"))
-    in_large_b = large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b"))
-    boosted = (ordinary.select("product_a", "product_b").join(in_large_a, "product_a")
-               .join(in_large_b, ["_o", "product_b"])
-               .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_m")))
-    with_large = (ordinary.join(boosted, ["product_a", "product_b"], "left")
-                  .select("product_a", "product_b",
-                          (F.col("_n") + F.coalesce(F.col("_m"), F.lit(0))).alias("orders_together")))
-    large_frequent = (large.groupBy("product_id").agg(F.count(F.lit(1)).alias("_k"))
-                      .filter(F.col("_k") >= F.lit(min_orders)).select("product_id"))
-    only_large = (pairs_of(large.join(large_frequent, "product_id", "left_semi"))
-                  .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-                  .join(ordinary, ["product_a", "product_b"], "left_anti"))
-    return (with_large.unionByName(only_large)
+    a = lines.select("order_id", F.col("product_id").alias("product_a"))
+    b = lines.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
             .filter(F.col("orders_together") >= F.lit(min_orders)))
 
 

@@ -138,35 +138,27 @@ def weighted_status(orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
                                                      "order_id").alias("drawn_status"))
 
 
-def _small_id_list(df: DataFrame, column: str, max_rows: int) -> list:
-    ids = df.select(column).distinct().limit(max_rows + 1).collect()
-    if len(ids) > max_rows:
-        raise DataCheckError(f"more than {max_rows} {column} values; too many to replicate")
-    return sorted(r[0] for r in ids)
+#: Parts that the catalogue is dealt into for the stock grid; every store goes to each.
+GRID_PARTS = 64
 
 
-def stock_grid(stores: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED,
-               max_stores: int = 100_000) -> DataFrame:
+def stock_grid(stores: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One stock row per live store and live, active product.
 
-    The store count is small and checked, so each live product row is
-    repeated once per store by an explode of the store ids, instead of a
-    join without keys. Reorder level is 5-25 and stock 0 to 8 x that level,
-    drawn from the (store, product) pair."""
-    live_stores = stores.filter(F.col("is_deleted") == F.lit(False)).filter(F.col("store_id").isNotNull())
-    store_ids = _small_id_list(live_stores, "store_id", max_stores)
+    Products are dealt into parts by a hash and each store is repeated once per
+    part, so every pair meets exactly once in a join on the part. Reorder level
+    is 5-25 and stock 0 to 8 x that level, drawn from the (store, product) pair."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(GRID_PARTS - 1))).alias("_part")
+    live_stores = (stores.filter((F.col("is_deleted") == F.lit(False)) & F.col("store_id").isNotNull())
+                   .select("store_id").distinct().select("store_id", parts))
     live_products = (products.filter((F.col("is_deleted") == F.lit(False)) & (F.col("is_active") == F.lit(True)))
-                     .select("product_id").filter(F.col("product_id").isNotNull()).distinct())
-    if not store_ids:
-        return live_products.select(F.lit(None).cast("long").alias("store_id"), "product_id",
-                                    F.lit(None).cast("int").alias("reorder_level"),
-                                    F.lit(None).cast("int").alias("quantity_on_hand")).limit(0)
-    grid = live_products.select(F.explode(F.array(*[F.lit(s).cast("long") for s in store_ids])).alias("store_id"),
-                                "product_id")
-    level = uniform_int(seed, "reorder_level", 5, 25, "store_id", "product_id")
+                     .select("product_id").filter(F.col("product_id").isNotNull()).distinct()
+                     .withColumn("_part", F.pmod(F.xxhash64("product_id"), F.lit(GRID_PARTS)).cast("int")))
+    grid = live_products.join(live_stores, "_part").select("store_id", "product_id")
+    level = uniform_int(seed, "reorder_level", 5, 25, "store_id", "product_id").cast("int")
     grid = grid.withColumn("reorder_level", level)
     stock = uniform_int(seed, "quantity_on_hand", F.lit(0), F.col("reorder_level") * F.lit(8), "store_id",
-                        "product_id")
+                        "product_id").cast("int")
     return grid.withColumn("quantity_on_hand", stock)
 
 
@@ -191,7 +183,7 @@ def expand_baskets(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_S
     n = index.count()
     if n == 0:
         raise DataCheckError("no live, active products to draw baskets from")
-    k = F.least(uniform_int(seed, "basket_size", 1, 5, "order_id"), F.lit(n))
+    k = F.least(uniform_int(seed, "basket_size", 1, 5, "order_id"), F.lit(n)).cast("int")
     gap_max = F.greatest(F.lit(1), F.floor((F.lit(n) - F.lit(1)) / k))
     gaps = F.array(*[F.pmod(uniform_int(seed, f"gap{i}", 0, 1 << 30, "order_id"), gap_max) + F.lit(1 if i else 0)
                      for i in range(5)])
@@ -204,7 +196,7 @@ def expand_baskets(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_S
     lines = lines.select("order_id", "_j", F.pmod(F.col("_start") + offset, F.lit(n)).alias("_idx"))
     baskets = lines.join(index, "_idx", "inner")
     quantity = uniform_int(seed, "quantity", 1, 4, "order_id", "_j")
-    return baskets.select("order_id", "product_id", quantity.alias("quantity"))
+    return baskets.select("order_id", "product_id", quantity.cast("int").alias("quantity"))
 
 
 def assign_parent_keys(transactions: DataFrame, inventory: DataFrame, orders: DataFrame,
@@ -231,8 +223,11 @@ def assign_parent_keys(transactions: DataFrame, inventory: DataFrame, orders: Da
         .alias("_idx"))
     pairs = inv_index.select("_pair", "store_id", "product_id")
     out = drawn.join(pairs, "_pair", "inner")
-    out = out.join(ord_index.select("_idx", F.col("order_id").alias("reference_id")), "_idx", "left")
-    return out.select("transaction_id", "store_id", "product_id", "reference_id")
+    # Only sales look for an order; the other movements have no key to join on.
+    references = ord_index.select("_idx", F.col("order_id").alias("reference_id"))
+    sales = out.filter(F.col("_idx").isNotNull()).join(references, "_idx", "left")
+    others = out.filter(F.col("_idx").isNull()).withColumn("reference_id", F.lit(None).cast("long"))
+    return sales.unionByName(others).select("transaction_id", "store_id", "product_id", "reference_id")
 
 
 def price_order_lines(items: DataFrame, products: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -26,13 +26,14 @@ def require_passed(report: DataFrame, what: str) -> list:
     return rows
 
 
-def split_counts(tagged: DataFrame, entity: str, codes: list[str] = ()) -> DataFrame:
-    """Source, valid and rejected row counts of one tagged entity in one pass,
-    plus, for each given rule code, the rows carrying it (``code_<i>``)."""
+def split_counts(tagged: DataFrame, entity: str, codes: list[str], source_rows: int) -> DataFrame:
+    """Valid and rejected row counts of one tagged entity in one pass, beside
+    ``source_rows``, the count taken before cleaning, plus, for each given rule
+    code, the rows carrying it (``code_<i>``)."""
     n = F.size("dq_errors")
     per_code = [F.count_if(F.array_contains("dq_errors", F.lit(c))).alias(f"code_{i}") for i, c in enumerate(codes)]
     return tagged.agg(
-        F.count(F.lit(1)).alias("source_rows"),
+        F.lit(source_rows).cast("long").alias("source_rows"),
         F.count_if(n == 0).alias("valid_rows"),
         F.count_if(n > 0).alias("rejected_rows"),
         *per_code,
@@ -46,19 +47,20 @@ def reconcile_split(counts: list[DataFrame]) -> DataFrame:
         "passed", F.col("source_rows") == F.col("valid_rows") + F.col("rejected_rows"))
 
 
-def cascade_counts(orders: DataFrame, customers: DataFrame, classified: DataFrame) -> DataFrame:
+def cascade_counts(orders: DataFrame, customers: DataFrame, items: DataFrame, classified: DataFrame) -> DataFrame:
     """Input, rejected and kept counts of the orphan cascade for orders and lines.
 
-    ``classified`` is the outcome-labelled line frame of the fact job."""
+    ``classified`` is the outcome-labelled line frame of the fact job. Inputs are
+    counted in ``orders`` and ``items`` themselves, before any join."""
     cust = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
     flagged = orders.select("customer_id").join(cust, "customer_id", "left")
     order_row = flagged.agg(
-        F.count(F.lit(1)).alias("input_rows"),
+        F.lit(orders.count()).cast("long").alias("input_rows"),
         F.count_if(F.col("_c").isNull()).alias("rejected_rows"),
         F.count_if(F.col("_c").isNotNull()).alias("kept_rows"),
     ).select(F.lit("orders").alias("entity"), "input_rows", "rejected_rows", "kept_rows")
     line_row = classified.agg(
-        F.count(F.lit(1)).alias("input_rows"),
+        F.lit(items.count()).cast("long").alias("input_rows"),
         F.count_if(F.col("_outcome").isNotNull()).alias("rejected_rows"),
         F.count_if(F.col("_outcome").isNull()).alias("kept_rows"),
     ).select(F.lit("order_items").alias("entity"), "input_rows", "rejected_rows", "kept_rows")

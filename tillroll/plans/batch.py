@@ -85,16 +85,34 @@ class RunLog:
         df = self.spark.createDataFrame([row], RAW_SCHEMAS["etl_run_history"])
         df.coalesce(1).write.mode("append").parquet(self.path)
 
-    def succeeded(self, batch_id: str) -> dict[str, dict]:
-        """Latest successful attempt of each task of a batch, by target table."""
-        rows = (self.read().filter((F.col("batch_id") == batch_id) & (F.col("status") == "SUCCESS"))
-                .select("target_table", "rows_read", "rows_written", "rows_rejected", "start_timestamp")
-                .collect())
-        out: dict[str, dict] = {}
-        for r in rows:
-            if r["target_table"] not in out or r["start_timestamp"] > out[r["target_table"]]["start_timestamp"]:
-                out[r["target_table"]] = r.asDict()
-        return out
+
+PROGRESS_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), *RESULT_SCHEMA.fields])
+
+
+@dataclass
+class Progress:
+    """Finished tasks of the run in progress; a fresh start empties it.
+
+    Unlike the run log it says nothing of earlier runs, so a resumed run never
+    takes their tables for its own."""
+
+    spark: SparkSession
+    lake: Lake
+
+    @property
+    def path(self) -> str:
+        return self.lake.path("state", "daily_batch_progress")
+
+    def start(self, resume: bool) -> None:
+        self.spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append" if resume else "overwrite").parquet(self.path)
+
+    def append(self, batch: Batch, result: tuple) -> None:
+        row = self.spark.createDataFrame([(batch.batch_id, *result)], PROGRESS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.path)
+
+    def finished(self, batch: Batch) -> dict[str, tuple]:
+        rows = read_table(self.spark, self.path, PROGRESS_SCHEMA).filter(F.col("batch_id") == batch.batch_id).collect()
+        return {row["task_name"]: tuple(row)[1:] for row in rows}
 
 
 def _now() -> dt.datetime:
@@ -151,13 +169,14 @@ def run_daily_batch(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch
     and the summary are also (re)registered in the session catalog as
     ``silver.sales_enriched`` and ``gold.daily_sales_summary``."""
     log = RunLog(spark, lake).ensure()
-    done = log.succeeded(batch.batch_id) if resume else {}
+    progress = Progress(spark, lake)
+    progress.start(resume)
+    done = progress.finished(batch)
     results = []
     resuming = resume
     for task, target in TASKS:
-        if resuming and target in done:
-            r = done[target]
-            results.append((task, r["rows_read"], r["rows_written"], r["rows_rejected"], "SUCCESS"))
+        if resuming and task in done:
+            results.append(done[task])
             continue
         resuming = False
         attempt = 0
@@ -179,6 +198,7 @@ def run_daily_batch(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch
                 continue
             log.append(_log_row(log.next_run_id(), task, target, batch, start, res, "SUCCESS", None))
             results.append((task, res.rows_read, res.rows_written, res.rows_rejected, "SUCCESS"))
+            progress.append(batch, results[-1])
             break
     return spark.createDataFrame(results, RESULT_SCHEMA)
 

@@ -1,7 +1,7 @@
 """Incremental maintenance of the cleaned orders table.
 
-Each load takes only the source rows updated after the stored watermark,
-cleans and validates them, and merges them by ``order_id`` into a tagged
+Each load takes only the source rows updated at or after the stored watermark
+that differ from the stored ones, cleans and validates them, and merges them by ``order_id`` into a tagged
 table (valid and quarantined rows together, told apart by ``dq_errors``):
 a new key is inserted, a changed key replaced, and when both sides carry an
 update time the newer one wins. The merged table is written as a new
@@ -69,15 +69,14 @@ class IncrementalOrders:
     def load(self, source: DataFrame) -> LoadResult:
         state = self._state()
         watermark = state["watermark"] if state else None
-        if state is None:
-            changed = source
-        else:
-            changed = source.filter(F.col("updated_timestamp") > wall_clock(watermark))
+        changed = source if watermark is None else source.filter(F.col("updated_timestamp") >= wall_clock(watermark))
         incoming = quality.clean_and_tag(stamp_lineage(changed, self.spec.source_table), self.spec)
+        current = self.tagged(incoming.schema)
+        if current is not None:
+            incoming = without_stored(incoming, current)
         counts = incoming.agg(F.count(F.lit(1)).alias("n"), F.max("updated_timestamp").alias("top")).first()
         if state is not None and counts["n"] == 0:
             return LoadResult(state["version"], 0, watermark)
-        current = self.tagged(incoming.schema) if state else None
         merged = incoming if current is None else merge_newer(current, incoming, "order_id")
         version = (state["version"] + 1) if state else 1
         write_replace(merged, self._version_path(version))
@@ -97,6 +96,14 @@ class IncrementalOrders:
         return quality.split_rejected(self.tagged(schema))
 
 
+def without_stored(incoming: DataFrame, current: DataFrame) -> DataFrame:
+    """Incoming rows that differ from every stored row in more than the time of ingestion."""
+    names = [name for name in incoming.columns if name != "ingestion_timestamp"]
+    row = F.xxhash64(*[F.coalesce(F.to_json(F.struct(name)), F.lit("")) for name in names])
+    stored = current.select(row.alias("_row")).distinct()
+    return incoming.withColumn("_row", row).join(stored, "_row", "left_anti").drop("_row")
+
+
 def merge_newer(current: DataFrame, incoming: DataFrame, key: str, ts: str = "updated_timestamp") -> DataFrame:
     """Merge by key: incoming rows win unless the current row is strictly newer.
 

@@ -49,7 +49,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake, target_name: s
     if target_name not in MANIFEST:
         raise ValueError(f"unknown raw-layer target {target_name!r}; known: {sorted(MANIFEST)}")
     source_table = MANIFEST[target_name]
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
     raw = read_raw(spark, data_dir, MANIFEST_SOURCE_FILE[target_name])
     stamped = stamp_lineage(raw, source_table, run_time)
     seen = Observation(f"bronze_{target_name}")
@@ -74,7 +74,7 @@ def silver_refine(spark: SparkSession, bronze: DataFrame, spec: quality.EntitySp
     tagged = quality.clean_and_tag(bronze, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         codes = [code for code, _ in spec.rules()]
-        counts = reconcile.reconcile_split([reconcile.split_counts(tagged, spec.entity, codes)])
+        counts = reconcile.reconcile_split([reconcile.split_counts(tagged, spec.entity, codes, bronze.count())])
         row = reconcile.require_passed(counts, f"split check of {spec.entity}")[0]
         report_errors(spec.entity, {c: row[f"code_{i}"] for i, c in enumerate(codes)})
         valid = quality.split_valid(tagged, run_time)
@@ -127,7 +127,7 @@ def build_sales_fact(spark: SparkSession, customers: DataFrame, orders: DataFram
             "keys": lambda: check_keys({
                 "silver.customers": (customers, "customer_id"), "silver.orders": (orders, "order_id"),
                 "silver.order_items": (items, "order_item_id"), "silver.products": (products, "product_id")}),
-            "cascade": lambda: reconcile.require_passed(reconcile.cascade_counts(orders, customers, classified),
+            "cascade": lambda: reconcile.require_passed(reconcile.cascade_counts(orders, customers, items, classified),
                                                         "orphan cascade reconciliation"),
             "fanout": lambda: reconcile.require_passed(reconcile.check_join_fanout(classified, fact),
                                                        "join fan-out check"),
@@ -168,8 +168,7 @@ FACT_PARTITION = "order_day"
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by the day of ``order_date``."""
-    write_replace(fact.withColumn(FACT_PARTITION, F.to_date("order_date")), path, [FACT_PARTITION],
-                  ["order_item_id"])
+    write_replace(fact.withColumn(FACT_PARTITION, F.to_date("order_date")), path, [FACT_PARTITION])
 
 
 def read_fact(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -184,21 +183,18 @@ def build_daily_summary(spark: SparkSession, fact: DataFrame, lake: Lake, batch:
                         run_time: dt.datetime | None = None, publish: bool = False) -> TaskResult:
     """Daily summary job: refuse an empty delivered set, reconcile measures,
     replace the summary partitioned by ``sales_date``, compare read-back rows."""
-    delivered = sales.delivered_sales(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    delivered = sales.delivered_sales(fact)
+    delivered_rows = delivered.count()
+    if delivered_rows == 0:
+        raise DataCheckError("delivered rows guard failed: the fact holds no delivered line")
+    summary = sales.daily_sales_summary(delivered, batch, run_time).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        delivered_rows = delivered.count()
-        if delivered_rows == 0:
-            raise DataCheckError("delivered rows guard failed: the fact holds no delivered line")
-        summary = sales.daily_sales_summary(delivered, batch, run_time).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            reconcile.require_passed(reconcile.reconcile_measures(delivered, summary), "measure reconciliation")
-            expected = summary.count()
-            path = lake.path("gold", "daily_sales_summary")
-            write_replace(summary, path, [SUMMARY_PARTITION], list(sales.SUMMARY_KEYS[1:]))
-        finally:
-            summary.unpersist()
+        reconcile.require_passed(reconcile.reconcile_measures(delivered, summary), "measure reconciliation")
+        expected = summary.count()
+        path = lake.path("gold", "daily_sales_summary")
+        write_replace(summary, path, [SUMMARY_PARTITION])
     finally:
-        delivered.unpersist()
+        summary.unpersist()
     back = read_table(spark, path, summary.schema)
     written = back.count()
     if written != expected:

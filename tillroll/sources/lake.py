@@ -25,22 +25,14 @@ class Lake:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
 
-def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  cluster_by: Sequence[str] = (), writers: int | None = None) -> None:
+def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``.
 
-    With partition columns, rows are range-partitioned on the partition
-    columns followed by ``cluster_by`` into ``writers`` tasks (default: the
-    session's shuffle partitions, at least four per core). Each task then
-    holds a contiguous run of
-    partition values, so a partition directory gets few files, and a heavy
-    partition value is split over several tasks instead of landing whole in
-    one."""
-    writer_df = df
-    if partition_by:
-        n = writers or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                           4 * df.sparkSession.sparkContext.defaultParallelism)
-        writer_df = df.repartitionByRange(n, *[F.col(c) for c in (*partition_by, *cluster_by)])
+    With partition columns, rows are brought together by them and adaptive
+    execution sizes the writing tasks by the data: small partition values share
+    a task and a heavy one is split over several, whatever the number of
+    shuffle partitions."""
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -53,13 +45,6 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
-def write_and_read_back(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                        cluster_by: Sequence[str] = ()) -> DataFrame:
-    schema = df.schema
-    write_replace(df, path, partition_by, cluster_by)
-    return read_table(df.sparkSession, path, schema)
-
-
 def file_stats(spark: SparkSession, path: str, schema) -> DataFrame:
     """One row per data file of a table: path, format, rows and size in bytes."""
     df = spark.read.schema(schema).parquet(path)

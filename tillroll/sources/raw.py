@@ -21,19 +21,3 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in RAW_SCHEMAS:
         raise ValueError(f"unknown source table {name!r}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-class RawTables:
-    """Lazy accessor for the raw tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
-            return read_raw(self.spark, self.data_dir, name)
-        raise AttributeError(name)

@@ -29,8 +29,8 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 def _dedup(feed: DataFrame, dedup_horizon: str | None) -> DataFrame:
     if dedup_horizon:
-        return feed.withWatermark("created_timestamp", dedup_horizon).dropDuplicatesWithinWatermark(
-            ["transaction_id"])
+        landed = feed.withColumn("_landed", F.col("created_timestamp").cast("timestamp"))
+        return landed.withWatermark("_landed", dedup_horizon).dropDuplicatesWithinWatermark(["transaction_id"])
     return feed.dropDuplicates(["transaction_id"])
 
 

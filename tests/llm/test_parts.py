@@ -133,7 +133,7 @@ def test_rule_spans_equal_plain_patterns():
         assert [s[1:] for s in personal_data.rule_spans(text) if s[0] == 0] == [m.span() for m in email.finditer(text)]
     text = "ip 10.0.0.255 10.0.0.256 card 4111 1111 1111 1111 4111 1111 1111 1112 phone +1 (555) 555-0100"
     assert [text[a:b] for _, a, b in personal_data.rule_spans(text)] == [
-        "10.0.0.255", "+1 (555) 555-0100"] or [k for k, _, _ in personal_data.rule_spans(text)] == [1, 2, 3]
+        "10.0.0.255", "+1 (555) 555-0100"]  # the card numbers run together, which makes neither valid
 
 
 def _made_up_windows(rng, n):

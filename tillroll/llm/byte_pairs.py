@@ -44,7 +44,7 @@ class MergeReplay:
         ``places[rank]`` holds the left places of pairs that merge to ``rank``.
         A place is stale once its pair has changed. If a merge makes a pair of
         lower rank, that one goes first, as it would in a single word."""
-        single, rank_of = self._single, self._rank
+        single, rank_of, seen = self._single, self._rank, self._pairs.get
         tokens: list[int] = []
         after: list[int] = []
         before: list[int] = []
@@ -60,7 +60,9 @@ class MergeReplay:
             if end > start:
                 after[-1] = before[start] = -1
             for at in range(start, end - 1):
-                rank = rank_of(tokens[at], tokens[at + 1])
+                rank = seen((tokens[at], tokens[at + 1]))
+                if rank is None:
+                    rank = rank_of(tokens[at], tokens[at + 1])
                 if rank >= 0:
                     places.setdefault(rank, []).append(at)
         waiting = list(places)
@@ -110,12 +112,15 @@ def _store(ranks: str) -> UnitStore:
     from regex import compile as pattern
 
     replay, split = MergeReplay(rank_table(ranks)), pattern(PRE_TOKENS).findall
+    known: dict[str, list[int]] = {}  # words that units share, with other punctuation around them
 
     def work_out(units: list) -> list[list[int]]:
         parts = [split(unit_text(unit)) for unit in units]
-        distinct = list(dict.fromkeys(part for found in parts for part in found))
-        ids = dict(zip(distinct, replay.encode([part.encode() for part in distinct])))
-        return [[token for part in found for token in ids[part]] for found in parts]
+        if len(known) > 300_000:
+            known.clear()
+        new = [part for part in dict.fromkeys(part for found in parts for part in found) if part not in known]
+        known.update(zip(new, replay.encode([part.encode() for part in new])))
+        return [[token for part in found for token in known[part]] for found in parts]
 
     return UnitStore(work_out)
 

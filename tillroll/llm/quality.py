@@ -139,6 +139,24 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return model
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def judge(texts: pa.Array, model: QualityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """COUNTS of each text (one row each), whether it fails them, whether it is kept, and its score."""
+    rows, scores = [], []
+    for text in texts:
+        text = text.as_py() or ""
+        found = words(text)
+        hashes = _hashes(found)
+        rows.append((len(found), sum(map(len, found)), sum(map(text.count, SYMBOLS)),
+                     repeated_lines(text), repeated_words(hashes)))
+        scores.append(model.score(hashes))
+    counts, scores = np.array(rows, np.int64).reshape(-1, len(COUNTS)), np.array(scores, np.float64)
+    failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEAT_PERCENT * counts[:, 0])
+    return counts, failed, ~failed & (scores >= model.threshold), scores
+
+
 def score_documents(docs: DataFrame, model: QualityModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Counts, score and verdict of each document (doc_id, text).
 
@@ -146,34 +164,28 @@ def score_documents(docs: DataFrame, model: QualityModel, keep: tuple[str, ...]
     or over half of them in repeated windows; ``kept`` for all others that
     score at least the threshold. Columns named in ``keep`` stay."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, scores = [], []
-            for text in batch.column(1):
-                text = text.as_py() or ""
-                found = words(text)
-                hashes = _hashes(found)
-                rows.append((len(found), sum(map(len, found)), sum(map(text.count, SYMBOLS)),
-                             repeated_lines(text), repeated_words(hashes)))
-                scores.append(shared.value.score(hashes))
-            counts = np.array(rows, np.int64).reshape(-1, len(names))
-            failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEAT_PERCENT * counts[:, 0])
-            kept = ~failed & (np.array(scores) >= shared.value.threshold)
+            counts, failed, kept, scores = judge(batch.column(1), shared.value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(counts[:, i]) for i in range(len(names))), pa.array(failed),
-                 pa.array(kept), pa.array(scores, pa.float64()), *batch.columns[2:]],
-                ["doc_id", *names, "base_failed", "kept", "score", *keep])
+                [batch.column(0), *(pa.array(column) for column in counts.T), pa.array(failed), pa.array(kept),
+                 pa.array(scores), *batch.columns[2:]],
+                ["doc_id", *COUNTS, "base_failed", "kept", "score", *keep])
 
     extra = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in keep)
     return docs.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(
-        run, "doc_id long, " + "".join(f"{name} long, " for name in names)
+        run, "doc_id long, " + "".join(f"{name} long, " for name in COUNTS)
         + "base_failed boolean, kept boolean, score double" + extra)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that the rules reject, all columns kept."""
-    scored = score_documents(docs.withColumn("_row", F.struct(*docs.columns)),
-                             fit(docs, labels), keep=("_row",))
-    return scored.filter("kept").select("_row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(judge(batch.column(at), shared.value)[2]))
+
+    return docs.mapInArrow(run, docs.schema)

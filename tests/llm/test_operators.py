@@ -34,6 +34,16 @@ def test_repeated_lines_go_and_rows_stay(docs, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_long_lines_repeat_with_a_fifth_of_their_words_changed(spark):
+    line = [f"word{i}" for i in range(20)]
+    spread = [word if i % 5 else f"new{i}" for i, word in enumerate(line)]  # four words changed
+    shifted = ["more", *line[:9], *line[10:], "end"]  # two added, one left out
+    too_far = [word if i % 4 else f"far{i}" for i, word in enumerate(line)]  # five words changed
+    rows = [(i, " ".join(words)) for i, words in enumerate((line, spread, shifted, too_far))]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_dropped for r in got} == {0: 0, 1: 1, 2: 1, 3: 0}
+
+
 def test_near_copies_of_odd_rows(docs, empty):
     got = {(r.doc_id, r.component_id) for r in near_copies.near_copies(docs).collect()}
     assert {(4, 4), (5, 4), (5, 5), (6, 5), (None, None)} <= got

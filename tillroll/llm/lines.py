@@ -1,128 +1,108 @@
-"""Removal of lines that repeat an earlier line, up to one changed word.
+"""Removal of lines that repeat an earlier line, up to a fifth of their words changed.
 
-Only DataFrame functions are used. Every line that could have a partner emits
-its variants with one word deleted, as hashes of the words before and after
-the gap; lines with a variant in common are compared word by word, and the
-earliest stays.
-
-Which lines could have a partner follows from their halves: if two lines differ
-in one word, they share all words of the first or of the second half.
+Only DataFrame functions are used. Lines that are near each other share pairs
+of neighbouring words, since every changed word breaks two pairs at most. With
+all pairs in one fixed order, even the first few of both lines have one in
+common. Lines that meet there are compared by their word edit distance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.context import new_run_folder
 from tillroll.operators.derive import assign_surrogate_keys
 from tillroll.operators.skew import lookup
 
-#: From so many words on, a line with one changed word counts as a repeat (a similarity of at least 0.8).
+#: From so many words on, a line may differ from the one it repeats.
 MIN_WORDS = 5
+#: One word in so many may be changed, added or left out, counted in the longer line.
+WORDS_PER_EDIT = 5
 
-
-#: Bits of the map that tells which lines could be candidates: 8 MB, whatever the size of the corpus.
+#: Bits of the map that tells which keys are shared: 8 MB, whatever the size of the corpus.
 MAP_BITS = 26
 
 
-def _map_place(line: str) -> Column:
-    return F.shiftrightunsigned(line, 64 - MAP_BITS)
-
-
-def _mapped(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``lines`` whose hash ``line`` has its bit set in a map of ``chosen`` ones.
+def _mapped(rows: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
+    """``rows`` whose hash ``name`` has its bit set in a map of ``chosen`` ones.
 
-    Spares a shuffle of the other lines; the few that pass by chance must be
+    Spares a shuffle of the other rows; the few that pass by chance must be
     sorted out afterwards."""
-    place = _map_place("line")
+    place = F.col(name).bitwiseAND(F.lit((1 << MAP_BITS) - 1))
     bits = chosen.groupBy(F.bitmap_bucket_number(place).alias("_part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
     at = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = lines.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_part"))
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_part"))
     return found.filter(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0).drop("_part", "_bits")
 
 
-def _half_keys() -> Column:
-    """Hashes of words at the start and end of a line, at least one of which any
-    line has too that differs in one word.
-
-    Their number is a power of two within half of the shorter line, which may
-    be this one or a partner with a word less; mostly both give the same keys."""
-    keys = []
-    for shorter in (F.col("n_words"), F.col("n_words") - 1):
-        half = F.floor(shorter / 2).cast("long")
-        size = F.pow(F.lit(2), F.length(F.bin(half)) - 1).cast("int")
-        keys += [F.xxhash64(F.lit("first"), F.slice("words", F.lit(1), size)),
-                 F.xxhash64(F.lit("last"), F.slice("words", -size, size))]
-    return F.array_distinct(F.array(*keys))
-
-
-def _one_word_apart(a: str, b: str) -> Column:
-    """Whether two word lists differ by at most one word changed, added or left out."""
-    same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
-    at = F.greatest(F.array_position(same, False).cast("int"), F.lit(1))  # of the first difference, from 1
-
-    def rest(words: str, skip: int) -> Column:
-        return F.slice(words, at + skip, F.greatest(F.size(words) - at - skip + 1, F.lit(0)))
-
-    return ((F.col(a) == F.col(b)) | ((F.size(a) == F.size(b)) & (rest(a, 1) == rest(b, 1)))
-            | (rest(a, 1) == rest(b, 0)) | (rest(a, 0) == rest(b, 1)))
-
-
-def _gap_variants(lines: DataFrame) -> DataFrame:
-    """All (number, variant, cut) of ``lines`` (number, words).
-
-    ``cut`` variants have a gap in place of a word. They equal those of lines
-    with another word there, and the uncut variant of a line that lacks the
-    word. Sums of word hashes by position, from the front and from the end,
-    stand for the words before and after the gap; at 31 bits they don't overflow."""
-    words = lines.select("number", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
-
-    def hashed(position: Column, seed: int) -> Column:
-        return F.shiftrightunsigned(F.xxhash64("word", position, F.lit(seed)), 33)
-
-    words = words.select("number", "n_words", "at",
-                         *[hashed(F.col("at"), seed).alias(f"front{seed}") for seed in (1, 2)],
-                         *[hashed(F.col("n_words") - F.col("at"), seed).alias(f"back{seed}") for seed in (3, 4)])
-    line = Window.partitionBy("number").orderBy("at")
-    to_here, from_here = line.rowsBetween(Window.unboundedPreceding, 0), line.rowsBetween(0, Window.unboundedFollowing)
-    sums = words.withColumns({f"to{seed}": F.sum(f"front{seed}").over(to_here) for seed in (1, 2)}
-                             | {f"from{seed}": F.sum(f"back{seed}").over(from_here) for seed in (3, 4)})
-    before = [F.col("to1") - F.col("front1"), F.col("to2") - F.col("front2")]
-    after = [F.col("from3") - F.col("back3"), F.col("from4") - F.col("back4")]
-    nothing = [F.lit(0).cast("long")] * 2
-
-    def variant(cut: bool, *parts: Column | str) -> Column:
-        return F.struct(F.xxhash64(*parts).alias("variant"), F.lit(cut).alias("cut"))
-
-    at_end = F.col("at") == F.col("n_words") - 1
-    variants = F.array(variant(True, "at", *before, *after), variant(False, "at", *before, "from3", "from4"),
-                       F.when(at_end, variant(False, F.col("at") + 1, "to1", "to2", *nothing)))
-    return sums.select("number", F.explode(F.array_compact(variants)).alias("v")).select("number", "v.*")
-
-
-def near_repeats(lines: DataFrame, folder: str) -> DataFrame:
-    """``number`` of those distinct lines (number, words) that are one word from
-    a line with a smaller number.
-
-    The first line of a variant is the partner of all others there, or the
-    first cut one for an uncut line, so no pairs are formed within a group."""
-    _gap_variants(lines).write.parquet(f"{folder}/variants")
-    variants = lines.sparkSession.read.parquet(f"{folder}/variants")
-    first = variants.groupBy("variant").agg(
-        F.min("number").alias("first"), F.min(F.when(F.col("cut"), F.col("number"))).alias("first_cut"),
-        F.count(F.lit(1)).alias("n")).filter((F.col("n") > 1) & F.col("first_cut").isNotNull())
-    met = lookup(variants, first, "variant", variants.count())
-    partner = F.when(F.col("cut"), F.col("first")).otherwise(F.col("first_cut"))
-    (met.filter(partner < F.col("number")).select("number", partner.alias("partner")).distinct()
-     .write.parquet(f"{folder}/pairs"))
-    pairs = lines.sparkSession.read.parquet(f"{folder}/pairs")
+def _pair_keys() -> Column:
+    """Keys of the first pairs of neighbouring ``words``, at least one of which
+    any line has too that is near enough.
+
+    Long pairs come first, as few lines share them. Edits break at most two
+    fifths of a line's pairs, so one more is enough."""
+    def key(word: Column, at: Column) -> Column:
+        after = F.get("words", at + 1)
+        size = F.least(F.octet_length(word) + F.octet_length(after), F.lit(63))
+        return F.shiftleft((63 - size).cast("long"), 36) + F.shiftrightunsigned(F.xxhash64(word, after), 28)
+
+    n = F.size("words")
+    keys = F.array_distinct(F.slice(F.transform("words", key), F.lit(1), n - 1))
+    return F.slice(F.sort_array(keys), F.lit(1), F.floor(2 * n / WORDS_PER_EDIT).cast("int") + 1)
+
+
+def _as_characters(seed: int) -> Column:
+    """``words`` as a string with one character for each word, by a hash."""
+    def code(word: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(1 << 20)) + (1 << 16)), 8, "0")
+
+    return F.decode(F.unhex(F.array_join(F.transform("words", code), "")), "UTF-32")
+
+
+def _edits_allowed(a: str, b: str) -> Column:
+    return F.floor(F.greatest(a, b) / WORDS_PER_EDIT).cast("int")
+
+
+def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``number`` of those ``pairs`` (number, partner) of ``lines`` that are near enough.
+
+    Words whose hashes are equal by chance could hide an edit, so a second
+    hash must agree."""
+    others = lines.select(F.col("number").alias("partner"),
+                          *[F.col(name).alias(f"other_{name}") for name in ("n_words", "one", "two")])
     sizes = pairs.groupBy("partner").agg(F.count(F.lit(1)).alias("n"))
-    others = lines.select(F.col("number").alias("partner"), F.col("words").alias("other")).join(sizes, "partner")
-    return (lookup(pairs, others, "partner", pairs.count()).join(lines.select("number", "words"), "number")
-            .filter(_one_word_apart("words", "other")).select("number").distinct())
+    both = lookup(pairs, others.join(sizes, "partner"), "partner", pairs.count()).join(lines, "number")
+    both = both.withColumn("most", _edits_allowed("n_words", "other_n_words"))
+    near = both.filter("levenshtein(one, other_one, most) >= 0 AND levenshtein(two, other_two, most) >= 0")
+    return near.select("number").distinct()
+
+
+def near_repeats(keys: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """``number`` of those ``lines`` (number, n_words, one, two) that are near a
+    line with a smaller number; ``keys`` (key, number, n_words) has their keys.
+
+    Each line is compared with the first one of each of its keys. That settles
+    most lines of large groups; only the others are compared with all earlier
+    lines they share a key with."""
+    spark = lines.sparkSession
+    close = F.abs(F.col("n_words") - F.col("other_n_words")) <= _edits_allowed("n_words", "other_n_words")
+    first = keys.groupBy("key").agg(F.min(F.struct("number", "n_words")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.filter("n > 1").select("key", F.col("first.number").alias("partner"),
+                                         F.col("first.n_words").alias("other_n_words"), "n")
+    (lookup(keys, first, "key", keys.count()).filter((F.col("partner") < F.col("number")) & close)
+     .select("number", "partner").distinct().write.parquet(f"{folder}/first_pairs"))
+    _near(spark.read.parquet(f"{folder}/first_pairs"), lines).write.parquet(f"{folder}/near_first")
+    settled = spark.read.parquet(f"{folder}/near_first")
+
+    others = keys.select("key", F.col("number").alias("partner"), F.col("n_words").alias("other_n_words"))
+    open_keys = keys.join(settled, "number", "left_anti").withColumnRenamed("key", "open_key")
+    (open_keys.join(others, (F.col("open_key") == F.col("key")) & (F.col("partner") < F.col("number")) & close)
+     .select("number", "partner").distinct()
+     .join(spark.read.parquet(f"{folder}/first_pairs"), ["number", "partner"], "left_anti").write.parquet(f"{folder}/pairs"))
+    return settled.unionByName(_near(spark.read.parquet(f"{folder}/pairs"), lines))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -130,8 +110,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     earlier line of the same or another document; ``n_dropped`` counts them.
 
     Documents come in order of doc_id, those without one first. A line repeats
-    another if both have the same text, or, from five words on, if they differ
-    in one word; words are separated by spaces. Lines without words stay. A
+    another if both have the same text, or, from five words on, if at most one
+    word in five is changed, added or left out; words are separated by spaces. Lines without words stay. A
     text that loses all its lines becomes empty and keeps its row; a missing
     text stays missing. Rows with the same doc_id and text are one document,
     and each gets its result."""
@@ -143,24 +123,30 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines.select(F.struct("doc_id", "row", "at").alias("place"), "text",
                          F.when(F.trim("text") != "", F.xxhash64("text")).alias("line"))
     (lines.select("place", "line", words).withColumn("n_words", F.size("words"))
-     .select("place", "line", F.when(F.col("n_words") >= MIN_WORDS, _half_keys()).alias("keys"))
+     .select("place", "line", "n_words", F.when(F.col("n_words") >= MIN_WORDS, _pair_keys()).alias("keys"))
      .write.parquet(f"{folder}/places"))
     places = spark.read.parquet(f"{folder}/places")
-
-    keys = places.select("line", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b").select("key")
-    partnered = keys.distinct().join(shared, "key", "left_semi").select("line").distinct()
     first = places.filter(F.col("line").isNotNull()).groupBy("line").agg(
         F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-    first.write.parquet(f"{folder}/first")
+    assign_surrogate_keys(first, ["first"], "number").write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
-    first.join(partnered, "line", "left_semi").select("line", F.col("first").alias("place")).write.parquet(f"{folder}/chosen")
+
+    keys = places.select("line", "place", "n_words", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    numbers = first.select("line", F.col("first").alias("place"), "number")
+    (_mapped(keys, shared, "key").join(numbers, ["line", "place"]).dropDuplicates(["line", "place", "key"])
+     .select("key", "number", "n_words").write.parquet(f"{folder}/keys"))
+    keys = spark.read.parquet(f"{folder}/keys")
+    met = keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "key", "left_semi")
+    chosen = numbers.join(met.select("number").distinct(), "number")
+    chosen.write.parquet(f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen")
-    (_mapped(lines, chosen).join(chosen, ["line", "place"]).select("line", "place", words).distinct()
+    (_mapped(lines, chosen, "line").join(chosen, ["line", "place"]).dropDuplicates(["line", "place"]).select("number", words)
+     .select("number", F.size("words").alias("n_words"), _as_characters(1).alias("one"), _as_characters(2).alias("two"))
      .write.parquet(f"{folder}/candidates"))
-    candidates = assign_surrogate_keys(spark.read.parquet(f"{folder}/candidates"), ["place"], "number")
-    near = candidates.select("number", "line").join(near_repeats(candidates.select("number", "words"), folder), "number")
-    near = near.select("line", F.lit(True).alias("near"))
+    near = near_repeats(keys, spark.read.parquet(f"{folder}/candidates"), folder)
+    near = first.join(near, "number").select("line", F.lit(True).alias("near"))
+    first = first.drop("number")
 
     total = places.count()
     judged = lookup(places.select("place", "line"), first.join(near, "line", "left"), "line", total)

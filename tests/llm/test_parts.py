@@ -161,6 +161,18 @@ def test_segment_model_finds_held_out_spans_and_other_notations():
     assert personal_data.fit([]).spans("+1 (555) 555-0100") == []
 
 
+def test_segment_model_finds_spaced_notations_among_words():
+    # All addresses and numbers here are made up for the test.
+    rng = random.Random(8)
+    seen = [f"write to {window} or call" for window in _made_up_windows(rng, 40)]
+    seen += [f"call +49 {rng.randint(30, 999)} {rng.randint(10**6, 10**7 - 1)} or write" for _ in range(40)]
+    model = personal_data.fit(seen)
+    for held_out in ("jane.doe @ example.com", "+49 30 / 1234567", "0170 - 1234567"):
+        text = f"some text {held_out} and more"
+        assert [text[a:b] for _, a, b in personal_data.all_spans(text, model)[1]] == [held_out]
+    assert personal_data.all_spans("in 2019 / 2020 some were @ home", model)[1] == []
+
+
 def test_rank_file_is_read_whole():
     text = base64.b64encode(b"a").decode() + " 0\n" + base64.b64encode(b" b").decode() + " 1\n"
     assert rank_table(text) == {b"a": 0, b" b": 1}

@@ -23,6 +23,7 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCS = 5000
 SAMPLE_WINDOWS = 500
 MAX_TOKENS = 16  # of a span
+REACH = 2  # words that a window has on both sides of one with a digit or at sign
 MARGIN = 2.0  # log odds by which a span must beat plain text
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -32,7 +33,11 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _NUMBERS = (re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), re.compile(r"[0-9](?:[ -]?[0-9])++"),
             re.compile(r"\+[0-9][ ().0-9-]+[0-9]"))
 _DIGIT = re.compile(r"[0-9]")
-_WINDOW = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:[ \t][^\s0-9@]*+[0-9@]\S*+)*+")
+_SIGN = re.compile(r"[0-9@]")
+_LINE = re.compile(r"^[^\n0-9@]*+[0-9@][^\n]*+", re.M)
+_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+ ?@ ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_NUMBER = re.compile(r"[+(]?[0-9][0-9 ()./-]*[0-9]")
+_WORD = re.compile(r"\S+")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]", re.S)
 _RUNS = re.compile(r"[0-9]+|[^\W\d_]+")
 
@@ -93,18 +98,42 @@ def _features(text: str, start: int, end: int) -> tuple[str, ...]:
         check = "card" if luhn(digits) else "no card"
     elif re.fullmatch(r"[0-9]+(?:\.[0-9]+){3}", span):
         check = "address" if _octets(span) else "no address"
+    address = _ADDRESS.match(text, start) if "@" in span and (not start or text[start - 1] not in _LOCAL) else None
+    whole = bool(address) and address.end() == end
     return ("span", f"check {check}", f"shape {shape}", f"digits {min(len(digits), 20)} {'@' in span}",
             f"before {_place(text, start - 1)}", f"after {_place(text, end)}",
             f"ends {_place(text, start)} {_place(text, end - 1)} {span[0] == '+'} {check}",
-            f"domain {bool(_DOMAIN.search(span))} {span.count('@')}")
+            f"domain {bool(_DOMAIN.search(span))} {span.count('@')}",
+            f"form {whole} {9 <= len(digits) <= 15 and bool(_NUMBER.fullmatch(span))} {check}")
+
+
+def windows(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the parts of a text that the model looks at: words with
+    a digit or at sign and their neighbours on the line, joined where they meet."""
+    for line in _LINE.finditer(text):
+        words = [word.span() for word in _WORD.finditer(text, *line.span())]
+        first = last = None
+        for at, span in enumerate(words):
+            if _SIGN.search(text, *span):
+                if last is not None and at - REACH > last + 1:
+                    yield words[first][0], words[last][1]
+                    first = None
+                first = max(0, at - REACH) if first is None else first
+                last = min(len(words) - 1, at + REACH)
+        yield words[first][0], words[last][1]
 
 
 def _segments(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int]]]:
-    """Token borders of a window, and its candidate spans as border numbers."""
+    """Token borders of a window, and its candidate spans as border numbers; each
+    holds a digit or at sign."""
     borders = [start + match.start() for match in _TOKEN.finditer(text[start:end])] + [end]
     inner = [not text[at].isspace() for at in borders[:-1]]
+    after = [0] * len(borders)  # the first border by which a span from here holds a sign
+    after[-1] = len(borders)
+    for i in range(len(inner) - 1, -1, -1):
+        after[i] = i + 1 if _SIGN.search(text, borders[i], borders[i + 1]) else after[i + 1]
     spans = [(i, j) for i in range(len(inner)) if inner[i]
-             for j in range(i + 1, min(i + MAX_TOKENS, len(inner)) + 1) if inner[j - 1]]
+             for j in range(after[i], min(i + MAX_TOKENS, len(inner)) + 1) if inner[j - 1]]
     return borders, spans
 
 
@@ -120,8 +149,8 @@ class SpanModel:
         found: list[Span] = []
         if not self.weights:
             return found
-        for window in _WINDOW.finditer(text):
-            borders, spans = _segments(text, *window.span())
+        for window in windows(text):
+            borders, spans = _segments(text, *window)
             best, choice = [0.0] * len(borders), [None] * len(borders)
             ending: dict[int, list[int]] = {}
             for i, j in spans:
@@ -160,15 +189,21 @@ def _altered(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]:
     kind, start, end = spans[0]
     span, before, after = text[start:end], text[:start], text[end:]
     if kind == 0:
-        changed, valid = span.replace("@", " @ "), True
+        spaced = span.replace("@", " @ ")
+        copies, valid = [spaced, _DIGIT.sub("x", spaced)], True  # most names have no digit
     elif kind == 1:
-        changed, valid = "9" + span.zfill(3) if span.index(".") > 2 else "999" + span[span.index("."):], False
+        copies, valid = ["9" + span.zfill(3) if span.index(".") > 2 else "999" + span[span.index("."):]], False
     elif kind == 2:
-        changed, valid = span[:-1] + str((int(span[-1]) + 1) % 10), False
+        copies, valid = [span[:-1] + str((int(span[-1]) + 1) % 10)], False
     else:
-        changed, valid = re.sub(r"^\+[0-9]+[ -]?", "", span), True
-    if changed != span and len(changed) > 6:
-        yield before + changed + after, [(kind, start, start + len(changed))] if valid else []
+        national = re.sub(r"^\+[0-9]+[ -]?", "", span)
+        trunk = "0" + re.sub(r"[()]", "", national)
+        copies = [national, trunk, *[re.sub(r"(?<=[0-9])[ -](?=[0-9]+$)", mark, number)
+                                     for number in (span, national, trunk) for mark in (" / ", " - ")]]
+        valid = True
+    for changed in dict.fromkeys(copies):
+        if changed != span and len(changed) > 6:
+            yield before + changed + after, [(kind, start, start + len(changed))] if valid else []
 
 
 def fit(windows: list[str], steps: int = 60) -> SpanModel:
@@ -226,17 +261,20 @@ def fit(windows: list[str], steps: int = 60) -> SpanModel:
 
 def training_windows(docs: DataFrame) -> list[str]:
     """Up to SAMPLE_WINDOWS different windows of up to SAMPLE_DOCS documents,
-    both picked by a hash."""
+    both picked by a hash; at most half of them with, and half without, a rule's span."""
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [match[0] for text in batch.column(0) for match in _WINDOW.finditer(text.as_py() or "")
-                     if len(match[0]) < 200]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["text"])
-
-    windows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(find, "text string")
-    return [row.text for row in windows.distinct().orderBy(F.xxhash64("text"), "text").limit(SAMPLE_WINDOWS).collect()]
+            found = [text[start:end] for text in (value.as_py() or "" for value in batch.column(0))
+                     for start, end in windows(text) if end - start < 200]
+            held = [bool(rule_spans(f" {window} ")) for window in found]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(held, pa.bool_())], ["text", "held"])
+
+    found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(find, "text string, held boolean")
+    parts = [found.filter(rule).select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(SAMPLE_WINDOWS // 2)
+             for rule in ("held", "NOT held")]
+    return [row.text for row in parts[0].unionByName(parts[1]).collect()]
 
 
 def _listed(spans: list[Span]) -> str:

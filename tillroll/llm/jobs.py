@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (byte_pairs, lines, near_copies, neighbours, packing, page_text, personal_data, quality,
-                          token_counts, token_files)
+                          token_counts, token_files, toxicity)
 from tillroll.llm.tokenizing import tokenizer_file
 
 SEQUENCE_TOKENS = 2048
@@ -77,3 +77,12 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-copy component of every document."""
     found = near_copies.near_copies(_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from learning."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score_documents(docs, toxicity.fit(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_words", "n_terms", "weight")

@@ -87,7 +87,7 @@ class ThresholdIndex:
         which none is missing; the threshold falls until it is satisfied."""
         share = FIRST_THRESHOLD
         norm = float(np.sqrt((anchor.astype(np.float64) ** 2).sum()))
-        while share > LAST_THRESHOLD:
+        while norm and share > LAST_THRESHOLD:
             rows = self._above(anchor, share, wanted)
             chosen = choose(rows, self._vectors[rows] @ anchor, share * self._highest * norm)
             if chosen is not None:

@@ -215,13 +215,29 @@ def check_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_join_fanout(classified, sales.fact_from_classified(classified, DEFAULT_BATCH))
 
 
-def _fact_job(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch) -> layers.TaskResult:
-    """The four independent cleansing jobs side by side, then the fact job."""
-    silver = run_all({spec.entity: (lambda spec=spec: layers.silver_refine(
-        spark, _bronze(spark, data_dir, spec), spec, lake)) for spec in quality.ENTITIES})
+def _fact_job(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch, orders: DataFrame | None = None,
+              publish: bool = False) -> layers.TaskResult:
+    """The four independent cleansing jobs side by side, then the fact job.
+
+    Raw ``orders`` take the place of those in ``data_dir``."""
+    raw = {spec.entity: _bronze(spark, data_dir, spec) for spec in quality.ENTITIES}
+    if orders is not None:
+        raw["orders"] = stamp_lineage(orders, quality.ORDERS.source_table)
+    silver = run_all({spec.entity: (lambda spec=spec: layers.silver_refine(spark, raw[spec.entity], spec, lake))
+                      for spec in quality.ENTITIES})
     return layers.build_sales_fact(
         spark, silver["customers"].outputs["valid"], silver["orders"].outputs["valid"],
-        silver["order_items"].outputs["valid"], silver["products"].outputs["valid"], lake, batch)
+        silver["order_items"].outputs["valid"], silver["products"].outputs["valid"], lake, batch, publish=publish)
+
+
+def build_fact_and_summary(spark: SparkSession, data_dir: str, lake: Lake, batch: Batch,
+                           orders: DataFrame | None = None, publish: bool = False) -> DataFrame:
+    """Cleansing, fact and summary jobs into ``lake``; returns the written summary.
+
+    Raw ``orders`` take the place of those in ``data_dir``. With ``publish``, fact
+    and summary are registered as ``silver.sales_enriched`` and ``gold.daily_sales_summary``."""
+    fact = _fact_job(spark, data_dir, lake, batch, orders, publish).outputs["fact"]
+    return layers.build_daily_summary(spark, fact, lake, batch, publish=publish).outputs["summary"]
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +248,7 @@ def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansing, fact and summary jobs; returns the written summary."""
-    lake = Lake(new_run_folder(spark, "daily_sales_summary"))
-    fact = _fact_job(spark, data_dir, lake, DEFAULT_BATCH).outputs["fact"]
-    return layers.build_daily_summary(spark, fact, lake, DEFAULT_BATCH).outputs["summary"]
+    return build_fact_and_summary(spark, data_dir, Lake(new_run_folder(spark, "daily_sales_summary")), DEFAULT_BATCH)
 
 
 def daily_sales_summary_unwritten(spark: SparkSession, data_dir: str) -> DataFrame:

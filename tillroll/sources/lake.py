@@ -39,6 +39,13 @@ def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows for;
+    all others keep their data files."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written table back with its known schema, columns in order."""
     df = spark.read.schema(schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 RAW_TABLES = ("customers", "suppliers", "products", "stores", "employees", "sales_orders", "order_items",
-              "inventory", "inventory_transactions", "etl_run_history")
+              "inventory", "inventory_transactions", "etl_run_history", "order_changes", "order_item_changes")
 
 
 def data_dir(name: str) -> str:

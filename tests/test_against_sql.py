@@ -65,6 +65,10 @@ CASES = {
     "bronze_ingest": jobs_sql.BRONZE_INGEST_SQL,
     "daily_sales_batch": jobs_sql.DAILY_SALES_BATCH_SQL,
     "batches_present": jobs_sql.BATCHES_PRESENT_SQL,
+    "merge_duplicate_customers": jobs_sql.MERGE_DUPLICATE_CUSTOMERS_SQL,
+    "order_history": jobs_sql.ORDER_HISTORY_SQL,
+    "monthly_sales_report": jobs_sql.MONTHLY_SALES_REPORT_SQL,
+    "compare_source_with_silver": jobs_sql.COMPARE_SOURCE_WITH_SILVER_SQL,
     "stream_inventory_positions": jobs_sql.STREAM_INVENTORY_POSITIONS_SQL,
     "stream_hourly_movements": jobs_sql.STREAM_HOURLY_MOVEMENTS_SQL,
 }

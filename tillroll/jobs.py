@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.context import DEFAULT_BATCH, Batch, new_run_folder
-from tillroll.operators import analytics, cleansing, derive, graphs, integrity, profiling, quality, sales
+from tillroll.operators import (analytics, cleansing, derive, graphs, history, integrity, profiling, quality, sales,
+                               survivors)
 from tillroll.operators.lineage import stamp_lineage
 from tillroll.operators.reconcile import (
     check_join_fanout as _check_join_fanout,
+    compare_tables,
     reconcile_measures as _reconcile_measures,
     reconcile_relationships as _reconcile_relationships,
     reconcile_split as _reconcile_split,
@@ -29,7 +31,7 @@ from tillroll.operators.reconcile import (
 from tillroll.plans import batch as batch_plan
 from tillroll.plans import layers
 from tillroll.plans.concurrent import run_all
-from tillroll.sources.lake import Lake, file_stats, partition_stats
+from tillroll.sources.lake import Lake, file_stats, partition_stats, table_scan, write_replace
 from tillroll.sources.raw import read_raw
 from tillroll.specs import MANIFEST, SOURCE_TABLES
 from tillroll.streaming import movements as stream_movements
@@ -256,6 +258,12 @@ def daily_sales_summary_unwritten(spark: SparkSession, data_dir: str) -> DataFra
     return sales.daily_sales_summary(_delivered(spark, data_dir), DEFAULT_BATCH)
 
 
+def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per category beside the month and the year before, from the published summary table."""
+    build_fact_and_summary(spark, data_dir, Lake(new_run_folder(spark, "monthly_sales_report")), DEFAULT_BATCH, publish=True)
+    return analytics.monthly_sales_report(table_scan(spark, "gold.daily_sales_summary"))
+
+
 def reconcile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the summary carries the fact's delivered units, gross and net sales."""
     delivered = _delivered(spark, data_dir)
@@ -373,6 +381,25 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.duplicate_customer_groups(read_raw(spark, data_dir, "customers"))
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One surviving record per person with the orders of all merged ones; writes the map from old to surviving ids."""
+    customers = read_raw(spark, data_dir, "customers")
+    path = Lake(new_run_folder(spark, "merge_duplicate_customers")).path("silver", "customer_merge_map")
+    write_replace(survivors.merge_map(customers), path)
+    return survivors.merge_customers(customers, read_raw(spark, data_dir, "sales_orders"), spark.read.parquet(path))
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order with the period in which it held."""
+    return history.order_history(read_raw(spark, data_dir, "sales_orders"), read_raw(spark, data_dir, "order_changes"))
+
+
+def compare_source_with_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows changed, dropped or added by cleansing, per column of the four source tables."""
+    return integrity.union_all([compare_tables(read_raw(spark, data_dir, spec.raw_table), _valid(spark, data_dir, spec),
+                                               spec.key, spec.entity) for spec in quality.ENTITIES])
+
+
 # Profiling and audits of the raw tables.
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -546,3 +546,54 @@ STREAM_HOURLY_MOVEMENTS_SQL = """WITH m AS (SELECT DISTINCT ON (transaction_id)
     WHERE created_timestamp IS NULL OR created_timestamp <= transaction_timestamp + INTERVAL 30 DAY)
 SELECT store_id, date_trunc('hour', transaction_timestamp) AS window_start, count(*)::BIGINT AS movements,
     sum(quantity)::BIGINT AS units FROM m GROUP BY ALL"""
+
+_MERGED = ("first_name", "last_name", "email", "phone", "date_of_birth", "gender", "city", "state", "country")
+_SURVIVING = ", ".join(
+    f"first(c.{name} ORDER BY updated_timestamp DESC NULLS LAST, c.customer_id) "
+    f"FILTER (trim(c.{name}::VARCHAR, ' ') <> '') AS {name}" for name in _MERGED)
+MERGE_DUPLICATE_CUSTOMERS_SQL = f"""SELECT coalesce(g.group_id, c.customer_id) AS customer_id,
+    count(*) AS merged_records, {_SURVIVING}, coalesce(sum(o.orders), 0)::BIGINT AS orders
+FROM customers c LEFT JOIN ({DUPLICATE_CUSTOMER_GROUPS_SQL}) g USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS orders FROM sales_orders GROUP BY ALL) o USING (customer_id)
+GROUP BY coalesce(g.group_id, c.customer_id)"""
+
+ORDER_HISTORY_SQL = """WITH versions AS (
+    SELECT order_id, NULL AS change_id, 'EXTRACT' AS operation, NULL::TIMESTAMP AS valid_from, customer_id, store_id,
+        order_date, order_status, payment_method, order_total, is_deleted FROM sales_orders
+    UNION ALL SELECT DISTINCT order_id, change_id, operation, changed_at, customer_id, store_id,
+        order_date, order_status, payment_method, order_total, is_deleted FROM order_changes),
+periods AS (SELECT *, lead(valid_from) OVER w AS valid_to, lead(change_id) OVER w IS NULL AS is_current
+    FROM versions WINDOW w AS (PARTITION BY order_id ORDER BY change_id NULLS FIRST))
+SELECT order_id, (row_number() OVER (PARTITION BY order_id ORDER BY change_id NULLS FIRST))::INTEGER AS version,
+    customer_id, store_id, order_date, order_status, payment_method, order_total, is_deleted, valid_from, valid_to,
+    is_current FROM periods WHERE operation <> 'DELETE'"""
+
+MONTHLY_SALES_REPORT_SQL = f"""WITH months AS (
+    SELECT date_trunc('month', sales_date)::DATE AS sales_month, category, grouping(category) = 1 AS is_total,
+        sum(total_order_items)::BIGINT AS total_order_items, sum(units_sold)::BIGINT AS units_sold,
+        sum(net_sales)::DECIMAL(38, 2) AS net_sales
+    FROM ({DAILY_SALES_SUMMARY_SQL}) GROUP BY GROUPING SETS ((sales_month, category), (sales_month)))
+SELECT m.*, (sign(m.net_sales)::BIGINT * ((2 * abs((m.net_sales * 100)::BIGINT) + m.total_order_items)
+        // (2 * m.total_order_items)))::DECIMAL(18, 0) * 0.01::DECIMAL(3, 2) AS average_item_value,
+    p.net_sales AS previous_month_net_sales, y.net_sales AS previous_year_net_sales
+FROM months m
+LEFT JOIN months p ON p.sales_month = m.sales_month - INTERVAL 1 MONTH AND p.is_total = m.is_total
+    AND p.category IS NOT DISTINCT FROM m.category
+LEFT JOIN months y ON y.sales_month = m.sales_month - INTERVAL 12 MONTH AND y.is_total = m.is_total
+    AND y.category IS NOT DISTINCT FROM m.category"""
+
+
+def _compared(entity: str, table: str, key: str, silver: str) -> str:
+    columns = [field.name for field in RAW_SCHEMAS[table].fields if field.name != key]
+    return " UNION ALL ".join(f"""SELECT '{entity}' AS entity, '{name}' AS column_name,
+        count(*) FILTER (s.{key} IS NOT NULL AND c.{key} IS NOT NULL) AS matched_rows,
+        count(*) FILTER (s.{key} IS NOT NULL AND c.{key} IS NOT NULL AND s.{name} IS DISTINCT FROM c.{name}) AS changed_rows,
+        count(*) FILTER (c.{key} IS NULL) AS source_only_rows, count(*) FILTER (s.{key} IS NULL) AS silver_only_rows
+        FROM {table} s FULL JOIN ({silver}) c ON s.{key} = c.{key}""" for name in columns)
+
+
+COMPARE_SOURCE_WITH_SILVER_SQL = " UNION ALL ".join([
+    _compared("customers", "customers", "customer_id", SILVER_CUSTOMERS_SQL),
+    _compared("products", "products", "product_id", SILVER_PRODUCTS_SQL),
+    _compared("orders", "sales_orders", "order_id", SILVER_ORDERS_SQL),
+    _compared("order_items", "order_items", "order_item_id", SILVER_ORDER_ITEMS_SQL)])

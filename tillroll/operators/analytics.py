@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,3 +195,30 @@ def approx_order_value_quantiles(delivered: DataFrame, orders: DataFrame, accura
     q = F.percentile_approx(F.col("order_value").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return with_store.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "store_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def _average(amount: Column, count: Column) -> Column:
+    """``amount`` (two decimals) per ``count``, rounded half up in whole cents."""
+    cents = (F.abs(amount) * 100).cast(T.DecimalType(38, 0))
+    rounded = F.call_function("div", cents * 2 + count, count * 2).cast(T.DecimalType(38, 2)) / 100
+    return (F.signum(amount).cast("int") * rounded).cast(T.DecimalType(38, 2))
+
+
+def monthly_sales_report(summary: DataFrame) -> DataFrame:
+    """Sales per month and category and per month over all categories, beside
+    those of the month and of the year before.
+
+    ``summary`` is the daily summary. A month without sales has no row and
+    leaves the comparison with it NULL, whatever came before it."""
+    month = F.trunc("sales_date", "month")
+    sales = summary.select(month.alias("sales_month"), "category", "total_order_items", "units_sold", "net_sales")
+    sums = [F.sum("total_order_items").alias("total_order_items"), F.sum("units_sold").alias("units_sold"),
+            F.sum("net_sales").cast(T.DecimalType(38, 2)).alias("net_sales")]
+    months = sales.groupingSets([["sales_month", "category"], ["sales_month"]], "sales_month", "category").agg(
+        (F.grouping("category") == 1).alias("is_total"), *sums)
+    same = Window.partitionBy("is_total", "category").orderBy(F.year("sales_month") * 12 + F.month("sales_month"))
+    return months.select(
+        "sales_month", "category", "is_total", "total_order_items", "units_sold", "net_sales",
+        _average(F.col("net_sales"), F.nullif("total_order_items", F.lit(0))).alias("average_item_value"),
+        F.max("net_sales").over(same.rangeBetween(-1, -1)).alias("previous_month_net_sales"),
+        F.max("net_sales").over(same.rangeBetween(-12, -12)).alias("previous_year_net_sales"))

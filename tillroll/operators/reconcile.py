@@ -148,3 +148,23 @@ def require_delivered_rows(fact: DataFrame) -> DataFrame:
     """One row: delivered fact rows and whether there is at least one."""
     return fact.agg(F.count_if(F.col("order_status") == F.lit(DELIVERED)).alias("delivered_rows")).withColumn(
         "passed", F.col("delivered_rows") > 0)
+
+
+def compare_tables(source: DataFrame, cleaned: DataFrame, key: str, entity: str) -> DataFrame:
+    """How ``cleaned`` differs from ``source``, one row per source column except the key.
+
+    Rows are matched by ``key`` in one full join. NULL equals NULL and nothing
+    else; text is compared as it is. Keys are expected to be unique."""
+    columns = [name for name in source.columns if name != key]
+    left = source.select(F.col(key).alias("_key"), F.struct(*columns).alias("_source"))
+    right = cleaned.select(F.col(key).alias("_key"), F.struct(*columns).alias("_cleaned"))
+    both = F.col("_source").isNotNull() & F.col("_cleaned").isNotNull()
+    counts = left.join(right, "_key", "full_outer").agg(
+        F.count_if(both).alias("matched"), F.count_if(F.col("_cleaned").isNull()).alias("source_only"),
+        F.count_if(F.col("_source").isNull()).alias("cleaned_only"),
+        *[F.count_if(both & ~F.col(f"_source.{name}").eqNullSafe(F.col(f"_cleaned.{name}"))).alias(f"changed_{name}")
+          for name in columns])
+    return counts.select(F.inline(F.array(*[F.struct(
+        F.lit(entity).alias("entity"), F.lit(name).alias("column_name"), F.col("matched").alias("matched_rows"),
+        F.col(f"changed_{name}").alias("changed_rows"), F.col("source_only").alias("source_only_rows"),
+        F.col("cleaned_only").alias("silver_only_rows")) for name in columns])))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.specs import RAW_SCHEMAS
+from tillroll.specs import CHANGE_SCHEMAS, RAW_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,7 +17,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema."""
-    if name not in RAW_SCHEMAS:
+    """Scan one raw table or change feed with its declared schema."""
+    schema = RAW_SCHEMAS.get(name) or CHANGE_SCHEMAS.get(name)
+    if schema is None:
         raise ValueError(f"unknown source table {name!r}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

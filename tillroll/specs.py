@@ -79,6 +79,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES = tuple(RAW_SCHEMAS)
 
+_CHANGE_FIELDS = [T.StructField("change_id", _LONG), T.StructField("operation", _STR), T.StructField("changed_at", _TS)]
+
+# Feeds of changes made after the extract: a change's number, kind and time, then the changed row.
+CHANGE_SCHEMAS: dict[str, T.StructType] = {
+    "order_changes": T.StructType(_CHANGE_FIELDS + RAW_SCHEMAS["sales_orders"].fields),
+    "order_item_changes": T.StructType(_CHANGE_FIELDS + RAW_SCHEMAS["order_items"].fields),
+}
+
 # Raw-layer manifest: target name -> qualified name of the source table.
 # The file holding each source is named after the last part of the qualified
 # name, except sales.orders which is delivered as sales_orders.

@@ -69,6 +69,7 @@ CASES = {
     "order_history": jobs_sql.ORDER_HISTORY_SQL,
     "monthly_sales_report": jobs_sql.MONTHLY_SALES_REPORT_SQL,
     "compare_source_with_silver": jobs_sql.COMPARE_SOURCE_WITH_SILVER_SQL,
+    "stream_delivered_sales": jobs_sql.STREAM_DELIVERED_SALES_SQL,
     "stream_inventory_positions": jobs_sql.STREAM_INVENTORY_POSITIONS_SQL,
     "stream_hourly_movements": jobs_sql.STREAM_HOURLY_MOVEMENTS_SQL,
 }

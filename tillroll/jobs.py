@@ -35,6 +35,7 @@ from tillroll.sources.lake import Lake, file_stats, partition_stats, table_scan,
 from tillroll.sources.raw import read_raw
 from tillroll.specs import MANIFEST, SOURCE_TABLES
 from tillroll.streaming import movements as stream_movements
+from tillroll.streaming import sales as stream_sales
 from tillroll.streaming import sinks as stream_sinks
 
 
@@ -589,3 +590,16 @@ def stream_hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_movements.read_feed(spark, feed_path(data_dir, "inventory_transactions"))
     return _run_stream(spark, "stream_hourly_movements", stream_movements.hourly_movements(feed, 30),
                        ["store_id", "window_start"])
+
+
+def stream_delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary after all changes of orders and lines that came after the extract, read as streams."""
+    lake = Lake(new_run_folder(spark, "stream_delivered_sales"))
+    cleaned = {spec.entity: layers.silver_refine(spark, _bronze(spark, data_dir, spec), spec, lake).outputs["valid"]
+               for spec in (quality.CUSTOMERS, quality.PRODUCTS)}
+    target = stream_sales.DeliveredSales(spark, lake, cleaned["customers"], cleaned["products"], DEFAULT_BATCH)
+    target.start_from(read_raw(spark, data_dir, "sales_orders"), read_raw(spark, data_dir, "order_items"))
+    feeds = {feed: feed_path(data_dir, feed) for feed in stream_sales.FEEDS}
+    query = target.follow(stream_sales.read_changes(spark, feeds), lake.path("state", "checkpoint"))
+    query.awaitTermination()
+    return target.summary()

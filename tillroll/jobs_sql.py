@@ -597,3 +597,19 @@ COMPARE_SOURCE_WITH_SILVER_SQL = " UNION ALL ".join([
     _compared("products", "products", "product_id", SILVER_PRODUCTS_SQL),
     _compared("orders", "sales_orders", "order_id", SILVER_ORDERS_SQL),
     _compared("order_items", "order_items", "order_item_id", SILVER_ORDER_ITEMS_SQL)])
+
+
+def _now(table: str, feed: str, key: str) -> str:
+    """The table after all changes: per key, the one with the highest change_id decides."""
+    columns = ", ".join(RAW_SCHEMAS[table].fieldNames())
+    return f"""SELECT {columns} FROM (
+        SELECT {columns}, -1 AS change_id, 'EXTRACT' AS operation FROM {table}
+        UNION ALL SELECT DISTINCT {columns}, change_id, operation FROM {feed})
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY change_id DESC) = 1 AND operation <> 'DELETE'"""
+
+
+STREAM_DELIVERED_SALES_SQL = (
+    f"WITH orders_now AS ({_now('sales_orders', 'order_changes', 'order_id')}), "
+    f"items_now AS ({_now('order_items', 'order_item_changes', 'order_item_id')}), "
+    + DAILY_SALES_SUMMARY_SQL.removeprefix("WITH ").replace("FROM sales_orders", "FROM orders_now")
+    .replace("FROM order_items", "FROM items_now"))

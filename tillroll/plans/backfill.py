@@ -24,10 +24,9 @@ from tillroll.operators.integrity import DataCheckError, orders_without_customer
 from tillroll.operators.lineage import run_stamp, stamp_batch, stamp_lineage
 from tillroll.plans.concurrent import run_all
 from tillroll.plans.layers import FACT_PARTITION, SUMMARY_PARTITION
+from tillroll.plans.steps import TwoSteps
 from tillroll.sources.lake import Lake, replace_partitions, write_replace
 
-LOG_SCHEMA = "batch_id string, step string, logged_at timestamp"
-
 #: Tables that a load adds rows to, with the key by which it knows those already there.
 GROWING = {("silver", "orders"): "order_id", ("reject", "orders"): "order_id",
            ("reject", "orders_without_customer"): "order_id", ("reject", "items_without_product"): "order_item_id"}
@@ -48,38 +47,25 @@ class LateOrders:
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self.spark, self.lake = spark, lake
-        self._log = lake.path("state", "late_orders")
-        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self._log)
+        self._steps = TwoSteps(spark, lake, "late_orders")
 
     def _table(self, table: tuple[str, str]) -> DataFrame:
         return self.spark.read.parquet(self.lake.path(*table))
 
-    def _prepared(self, batch: Batch, table: tuple[str, str]) -> str:
-        return self.lake.path("staging", f"{batch.batch_id}/{'_'.join(table)}")
-
-    def _note(self, batch: Batch, step: str) -> None:
-        row = [(batch.batch_id, step, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-
-    def _last_step(self, batch: Batch) -> str | None:
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log).filter(F.col("batch_id") == batch.batch_id)
-        return log.agg(F.max_by("step", "logged_at")).first()[0]
+    def _prepared(self, table: tuple[str, str]) -> str:
+        return f"{self._steps.folder}/{'_'.join(table)}"
 
     def load(self, raw_orders: DataFrame, batch: Batch, run_time: dt.datetime | None = None) -> LateLoad:
         """Add the ``raw_orders`` that are not on file yet, labelled ``batch``.
 
         Orders already loaded, valid or not, are left alone, so a repeated load
         changes nothing. Orders without an id are quarantined each time they come."""
-        if self._last_step(batch) != "prepared":
-            self._prepare(raw_orders, batch, run_time)
-            self._note(batch, "prepared")
-        done = self._publish(batch)
-        self._note(batch, "published")
-        return done
+        return self._steps.run(batch.batch_id, lambda: self._prepare(raw_orders, batch, run_time),
+                               self._publish)
 
     def _prepare(self, raw_orders: DataFrame, batch: Batch, run_time: dt.datetime | None) -> None:
         def prepare(table: tuple[str, str], rows: DataFrame) -> DataFrame:
-            path = self._prepared(batch, table)
+            path = self._prepared(table)
             write_replace(rows, path)
             return self.spark.read.parquet(path)
 
@@ -105,7 +91,7 @@ class LateOrders:
         added = sales.fact_from_classified(lines.select([name for name in lines.columns if name not in ("batch_id", "batch_date")]),
                                            batch, run_time)
         self._prepare_days(added, batch, run_time)
-        new = self.spark.read.parquet(self._prepared(batch, FACT)).filter("_added").count()
+        new = self.spark.read.parquet(self._prepared(FACT)).filter("_added").count()
         if waiting.count() != still.count() + unsold.count() + new:
             raise DataCheckError("late orders: lines that waited, that still wait and that were released don't add up")
 
@@ -116,26 +102,26 @@ class LateOrders:
         there = self._table(FACT).filter(F.col(FACT_PARTITION).isin(days) if days else F.lit(False)).select(added.columns)
         there = stamp_batch(there.withColumn("_silver_processed_timestamp", run_stamp(run_time)), batch)
         rows = there.withColumn("_added", F.lit(False)).unionByName(added.withColumn("_added", F.lit(True)))
-        write_replace(rows.withColumn(FACT_PARTITION, day), self._prepared(batch, FACT))
-        fact = self.spark.read.parquet(self._prepared(batch, FACT))
+        write_replace(rows.withColumn(FACT_PARTITION, day), self._prepared(FACT))
+        fact = self.spark.read.parquet(self._prepared(FACT))
         delivered = sales.delivered_sales(fact)
-        write_replace(sales.daily_sales_summary(delivered, batch, run_time), self._prepared(batch, SUMMARY))
-        summary = self.spark.read.parquet(self._prepared(batch, SUMMARY))
+        write_replace(sales.daily_sales_summary(delivered, batch, run_time), self._prepared(SUMMARY))
+        summary = self.spark.read.parquet(self._prepared(SUMMARY))
         reconcile.require_passed(reconcile.reconcile_measures(delivered, summary), "measures of the days written anew")
 
-    def _publish(self, batch: Batch) -> LateLoad:
-        fact = self.spark.read.parquet(self._prepared(batch, FACT))
-        summary = self.spark.read.parquet(self._prepared(batch, SUMMARY))
+    def _publish(self) -> LateLoad:
+        fact = self.spark.read.parquet(self._prepared(FACT))
+        summary = self.spark.read.parquet(self._prepared(SUMMARY))
 
         def grow(table: tuple[str, str], key: str) -> None:
             there = self._table(table).select(key)
-            new = self.spark.read.parquet(self._prepared(batch, table)).join(there, key, "left_anti")
+            new = self.spark.read.parquet(self._prepared(table)).join(there, key, "left_anti")
             new.select(self._table(table).columns).write.mode("append").parquet(self.lake.path(*table))
 
         run_all({
             "fact": lambda: replace_partitions(fact.drop("_added"), self.lake.path(*FACT), [FACT_PARTITION]),
             "summary": lambda: replace_partitions(summary, self.lake.path(*SUMMARY), [SUMMARY_PARTITION]),
-            "waiting": lambda: write_replace(self.spark.read.parquet(self._prepared(batch, WAITING_LINES)),
+            "waiting": lambda: write_replace(self.spark.read.parquet(self._prepared(WAITING_LINES)),
                                              self.lake.path(*WAITING_LINES)),
         } | {"/".join(table): (lambda table=table, key=key: grow(table, key)) for table, key in GROWING.items()})
         self._check_totals(fact, summary)

@@ -1,6 +1,7 @@
 """Repeatable draws and derived tables: laws that hold whatever the split."""
 
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,17 +82,45 @@ def test_parent_keys_laws(spark):
     assert typed.filter(~sale & F.col("reference_id").isNotNull()).count() == 0
 
 
+def priced_right(lines):
+    """True if rates, totals and cancelled orders of priced lines (with quantity, catalogue price and status) are right."""
+    cent = Decimal("0.01")
+    shares = Counter()
+    for line in lines:
+        gross = None if None in (line["quantity"], line["catalogue"]) else line["quantity"] * line["catalogue"]
+        if line["unit_price"] != line["catalogue"] or (gross is None) != (line["line_total"] is None):
+            return False
+        if gross is None:
+            continue
+        rates = [rate for rate in (0, 5, 10, 15)
+                 if (gross * rate / 100).quantize(cent, ROUND_HALF_UP) == line["discount_amount"]]
+        total = 0 if line["order_status"] == "CANCELLED" else gross - line["discount_amount"]
+        if not rates or line["line_total"] != total:
+            return False
+        shares[rates[0]] += len(rates) == 1
+    return all(abs(shares[rate] / shares.total() - share) < 0.02 for rate, share in ((0, .65), (5, .2), (10, .1), (15, .05)))
+
+
 def test_price_order_lines(spark):
-    d = data_dir("sf0.01")
-    items = spark.read.parquet(d + "/order_items.parquet")
-    priced = derive.price_order_lines(items, spark.read.parquet(d + "/products.parquet"),
-                                      spark.read.parquet(d + "/sales_orders.parquet"))
-    joined = priced.join(items.select("order_item_id", "quantity"), "order_item_id")
-    gross = F.col("quantity") * F.col("unit_price")
-    rate = F.round(F.col("discount_amount") / gross, 2)
-    assert joined.filter(gross > 0).filter(~(rate.isin(0.0, 0.05, 0.1, 0.15) | (
-        F.abs(F.col("discount_amount") - F.round(gross * rate, 2)) <= 0.01))).count() == 0
-    assert priced.count() == priced.select("order_item_id").distinct().count()
+    items, products, orders = (spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet")
+                               for name in ("order_items", "products", "sales_orders"))
+    priced = derive.price_order_lines(items, products, orders)
+    rows = (priced.join(items.select("order_item_id", "quantity", "order_id", "product_id"), "order_item_id")
+            .join(products.select("product_id", F.col("unit_price").alias("catalogue")), "product_id")
+            .join(orders.select("order_id", "order_status"), "order_id"))
+    lines = [row.asDict() for row in rows.collect()]
+    assert priced_right(lines) and len(lines) == priced.count()
+    known = items.join(orders, "order_id", "left_semi").join(products, "product_id", "left_semi")
+    assert len(lines) == known.select("order_item_id").distinct().count()
+
+    # The check itself notices a flat discount, a wrong total and a cancelled order that still costs something.
+    sold = next(i for i, line in enumerate(lines) if line["line_total"])
+    cancelled = next(i for i, line in enumerate(lines) if line["order_status"] == "CANCELLED" and line["line_total"] == 0)
+    flat = [line | {"discount_amount": line["discount_amount"] and (line["quantity"] * line["unit_price"] * 7 / 100)
+                    .quantize(Decimal("0.01"), ROUND_HALF_UP)} for line in lines]
+    assert not priced_right(flat)
+    for at in (sold, cancelled):
+        assert not priced_right([*lines[:at], lines[at] | {"line_total": lines[at]["line_total"] + 1}, *lines[at + 1:]])
 
 
 def test_approx_unique_customers_within_tolerance(spark):

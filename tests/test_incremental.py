@@ -29,15 +29,27 @@ def test_loads_merge_by_key_and_rerun_is_a_no_op(spark, tmp_path):
     assert (r2.version, r2.rows_loaded, r2.watermark) == (2, 3, T3)
     r3 = target.load(later)
     assert (r3.version, r3.rows_loaded) == (2, 0)
-    tagged = spark.read.parquet(str(tmp_path / "silver" / "orders_tagged" / "version=2"))
-    rows = {r.order_id: r for r in tagged.collect()}
-    assert sorted(rows) == [1, 2, 3, 4]
-    assert rows[1].order_total == Decimal("2.00")
-    assert list(rows[2].dq_errors) == []
-    silver = spark.read.parquet(str(tmp_path / "silver" / "orders"))
-    assert sorted(r.order_id for r in silver.collect()) == [1, 2, 4]
-    rejected = spark.read.parquet(str(tmp_path / "reject" / "orders")).collect()
-    assert [(r.order_id, list(r.dq_errors)) for r in rejected] == [(3, ["updated_timestamp_MISSING"])]
+    valid, rejected = ({r.order_id: r for r in rows.collect()} for rows in (target.valid(), target.rejected()))
+    assert sorted(valid) == [1, 2, 4]
+    assert valid[1].order_total == Decimal("2.00")
+    assert [(key, list(r.dq_errors)) for key, r in rejected.items()] == [(3, ["updated_timestamp_MISSING"])]
+
+
+def test_parts_without_a_changed_order_keep_their_files(spark, tmp_path):
+    def files():
+        return {path for path in (tmp_path / "silver").rglob("part-*.parquet")}
+
+    target = IncrementalOrders(spark, Lake(str(tmp_path)), orders_per_part=10)
+    rows = [{"order_id": i, "updated_timestamp": T1} for i in range(40)] + [{"order_id": None, "updated_timestamp": T1}]
+    target.load(table(spark, "sales_orders", rows))
+    before = files()
+    rows[25] |= {"updated_timestamp": T2, "order_status": "SHIPPED"}
+    assert target.load(table(spark, "sales_orders", rows)).rows_loaded == 1
+    gone = before - files()
+    assert gone and {path.parent.name for path in gone} == {"key_range=2"}
+    assert {r.order_id for r in target.valid().filter("order_status = 'SHIPPED'").collect()} == {25}
+    assert target.valid().count() == 40 and target.rejected().count() == 1
+    assert target.load(table(spark, "sales_orders", rows)).rows_loaded == 0
 
 
 def test_older_change_does_not_overwrite_newer_row(spark, tmp_path):

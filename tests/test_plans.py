@@ -2,6 +2,9 @@
 
 import contextlib
 import io
+import re
+
+import pytest
 
 from tests.conftest import data_dir
 from tillroll import jobs
@@ -60,3 +63,10 @@ def test_no_pairs_loops_or_python_in_any_plan(spark):
         plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert node not in plan, (name, node)
+
+
+@pytest.mark.parametrize("name", ["audit_ranges", "rejected_sales_impact"])
+def test_order_lines_are_scanned_once(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/order_items\.parquet", plan)
+    assert len(scans) == 1

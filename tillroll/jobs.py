@@ -293,12 +293,8 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and raw line value that never reach the fact, by reason."""
     s = _Silver(spark, data_dir)
-    classified = s.classified()
-    return analytics.rejected_sales_impact(
-        read_raw(spark, data_dir, "order_items"),
-        _rejected(spark, data_dir, quality.ORDER_ITEMS),
-        sales.line_rejects(classified, s.items.columns, sales.VALID_ORDER_NOT_FOUND, DEFAULT_BATCH),
-        sales.line_rejects(classified, s.items.columns, sales.PRODUCT_NOT_FOUND, DEFAULT_BATCH))
+    lines = _tagged(spark, data_dir, quality.ORDER_ITEMS)
+    return analytics.rejected_sales_impact(sales.classify_lines(lines, s.orders, s.customers, s.products))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.times import wall_clock
-from tillroll.operators.integrity import PRODUCT_NOT_FOUND, VALID_ORDER_NOT_FOUND
 
 
 def customer_lifetime_value(delivered: DataFrame) -> DataFrame:
@@ -23,22 +22,14 @@ def customer_lifetime_value(delivered: DataFrame) -> DataFrame:
     )
 
 
-def rejected_sales_impact(raw_items: DataFrame, line_rejects: DataFrame, items_without_order: DataFrame,
-                          items_without_product: DataFrame) -> DataFrame:
-    """Lines and raw line value that never reach the fact, by reason.
-
-    The three quarantines are disjoint by construction (a line failing its
-    rules never enters the cascade, and the cascade gives one reason), so the
-    reasons are stacked and summed in one aggregate over the raw values."""
-    reasons = (line_rejects.select("order_item_id", F.lit("LINE_RULES").alias("reason"))
-               .unionByName(items_without_order.select("order_item_id", F.lit(VALID_ORDER_NOT_FOUND).alias("reason")))
-               .unionByName(items_without_product.select("order_item_id",
-                                                         F.lit(PRODUCT_NOT_FOUND).alias("reason"))))
-    raw = raw_items.select("order_item_id", "line_total")
-    return (reasons.join(raw, "order_item_id", "inner")
-            .groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.sum("line_total").cast(T.DecimalType(22, 2)).alias("line_total")))
+def rejected_sales_impact(classified: DataFrame) -> DataFrame:
+    """Lines and line value that never reach the fact, by reason.
+
+    ``classified`` holds every line, those that break a rule included, with its
+    ``dq_errors`` and its ``_outcome``; a line has one reason, its rules first."""
+    reason = F.when(F.size("dq_errors") > 0, F.lit("LINE_RULES")).otherwise(F.col("_outcome"))
+    return (classified.filter(F.col("order_item_id").isNotNull() & reason.isNotNull()).groupBy(reason.alias("reason"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_total").cast(T.DecimalType(22, 2)).alias("line_total")))
 
 
 def basket_pairs(delivered: DataFrame, min_orders: int = 5) -> DataFrame:

@@ -185,9 +185,9 @@ def expand_baskets(orders: DataFrame, products: DataFrame, seed: int = DEFAULT_S
         raise DataCheckError("no live, active products to draw baskets from")
     k = F.least(uniform_int(seed, "basket_size", 1, 5, "order_id"), F.lit(n)).cast("int")
     gap_max = F.greatest(F.lit(1), F.floor((F.lit(n) - F.lit(1)) / k))
-    gaps = F.array(*[F.pmod(uniform_int(seed, f"gap{i}", 0, 1 << 30, "order_id"), gap_max) + F.lit(1 if i else 0)
+    gaps = F.array(*[uniform_int(seed, f"gap{i}", F.lit(0), gap_max - 1, "order_id") + F.lit(1 if i else 0)
                      for i in range(5)])
-    start = F.pmod(uniform_int(seed, "basket_start", 0, 1 << 30, "order_id"), F.lit(n))
+    start = uniform_int(seed, "basket_start", 0, n - 1, "order_id")
     with_k = live_orders.select("order_id", k.alias("_k"), gaps.alias("_gaps"), start.alias("_start"))
     lines = with_k.select("order_id", "_start", F.posexplode(F.slice("_gaps", 1, F.col("_k"))).alias("_j", "_gap"),
                           "_gaps")

@@ -102,19 +102,13 @@ def audit_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     by_table: dict[str, list[tuple[str, str]]] = {}
     for table, column, bound in RANGES:
         by_table.setdefault(table, []).append((column, bound))
-    per_table = {}
-    for table, checks in by_table.items():
-        aggs = []
-        for column, bound in checks:
-            c = F.col(column)
-            ok = c > F.lit(0) if bound == "> 0" else c >= F.lit(0)
-            aggs.append(F.count_if(~ok).alias(column))
-        per_table[table] = tables[table].agg(*aggs)
     rows = []
-    for table, column, bound in RANGES:
-        rows.append(per_table[table].select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.lit(bound).alias("bound"), F.col(column).cast("long").alias("violating_rows")))
+    for table, checks in by_table.items():
+        fails = [F.count_if(~(F.col(column) > 0 if bound == "> 0" else F.col(column) >= 0)).alias(column)
+                 for column, bound in checks]
+        rows.append(tables[table].agg(*fails).select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(bound).alias("bound"),
+                     F.col(column).alias("violating_rows")) for column, bound in checks]))))
     return union_all(rows).withColumn("passed", F.col("violating_rows") == 0)
 
 

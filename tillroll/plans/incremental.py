@@ -1,30 +1,34 @@
 """Incremental maintenance of the cleaned orders table.
 
 Each load takes only the source rows updated at or after the stored watermark
-that differ from the stored ones, cleans and validates them, and merges them by ``order_id`` into a tagged
-table (valid and quarantined rows together, told apart by ``dq_errors``):
-a new key is inserted, a changed key replaced, and when both sides carry an
-update time the newer one wins. The merged table is written as a new
-version, the cleaned table and its quarantine are replaced from it, and then
-the state row (version, watermark) is appended, so a load interrupted before
-its state row is simply redone, and re-running a finished load finds no newer
-rows and changes nothing.
+that differ from the stored ones, cleans and validates them, and merges them by
+``order_id`` into one table of valid and quarantined rows, told apart by
+``dq_errors``: a new key is inserted, a changed key replaced, and when both sides
+carry an update time the newer one wins. The table is split by ranges of
+order_id, and only ranges with a changed order are rewritten.
+
+The state row (version, watermark) is appended last, so a load interrupted before
+it is simply redone, and re-running a finished load finds no changed rows and
+changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.times import wall_clock
 from tillroll.operators import quality
 from tillroll.operators.lineage import stamp_lineage
-from tillroll.plans.concurrent import run_all
-from tillroll.sources.lake import Lake, read_table, write_replace
+from tillroll.plans.steps import TwoSteps
+from tillroll.sources.keyed import KeyedTable
+from tillroll.sources.lake import Lake, read_table
+from tillroll.specs import RAW_SCHEMAS
 
 STATE_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -46,62 +50,71 @@ class IncrementalOrders:
 
     spec = quality.ORDERS
 
-    def __init__(self, spark: SparkSession, lake: Lake):
+    def __init__(self, spark: SparkSession, lake: Lake, orders_per_part: int = 1_000_000):
         self.spark = spark
-        self.lake = lake
         self.state_path = lake.path("state", "silver_orders_loads")
         spark.createDataFrame([], STATE_SCHEMA).write.mode("append").parquet(self.state_path)
+        schema = self._tagged(spark.createDataFrame([], RAW_SCHEMAS[self.spec.raw_table])).schema
+        self._table = KeyedTable(spark, lake.path("silver", "orders_tagged"), "order_id", schema, orders_per_part)
+        self._steps = TwoSteps(spark, lake, "silver_orders_merges")
+
+    def _tagged(self, source: DataFrame) -> DataFrame:
+        return quality.clean_and_tag(stamp_lineage(source, self.spec.source_table), self.spec)
 
     def _state(self):
         rows = (read_table(self.spark, self.state_path, STATE_SCHEMA)
                 .orderBy(F.col("version").desc()).limit(1).collect())
         return rows[0] if rows else None
 
-    def _version_path(self, version: int) -> str:
-        return self.lake.path("silver", f"orders_tagged/version={version}")
-
-    def tagged(self, schema) -> DataFrame | None:
-        state = self._state()
-        if state is None:
-            return None
-        return read_table(self.spark, self._version_path(state["version"]), schema)
-
     def load(self, source: DataFrame) -> LoadResult:
         state = self._state()
-        watermark = state["watermark"] if state else None
+        if state is None:
+            incoming = self._tagged(source)
+            self._table.create(incoming)
+            return self._loaded(1, None, _size(incoming))
+        self._steps.finish(self._publish)
+        watermark = state["watermark"]
         changed = source if watermark is None else source.filter(F.col("updated_timestamp") >= wall_clock(watermark))
-        incoming = quality.clean_and_tag(stamp_lineage(changed, self.spec.source_table), self.spec)
-        current = self.tagged(incoming.schema)
-        if current is not None:
-            incoming = without_stored(incoming, current)
-        counts = incoming.agg(F.count(F.lit(1)).alias("n"), F.max("updated_timestamp").alias("top")).first()
-        if state is not None and counts["n"] == 0:
-            return LoadResult(state["version"], 0, watermark)
-        merged = incoming if current is None else merge_newer(current, incoming, "order_id")
-        version = (state["version"] + 1) if state else 1
-        write_replace(merged, self._version_path(version))
-        written = read_table(self.spark, self._version_path(version), merged.schema)
-        run_all({"valid": lambda: write_replace(quality.split_valid(written), self.lake.path("silver", "orders")),
-                 "rejected": lambda: write_replace(quality.split_rejected(written),
-                                                   self.lake.path("reject", "orders"))})
+        incoming = self._tagged(changed)
+        incoming = without_stored(incoming, self._table.touched(incoming)).persist()
+        try:
+            size = _size(incoming)
+            if size["n"] == 0:
+                return LoadResult(state["version"], 0, watermark)
+            self._steps.run("merge", lambda: self._table.prepare(
+                merge_newer(self._table.touched(incoming), incoming, "order_id"), self._steps.folder), self._publish)
+            return self._loaded(state["version"] + 1, watermark, size)
+        finally:
+            incoming.unpersist()
+
+    def _publish(self) -> None:
+        self._table.publish(self._steps.folder)
+
+    def _loaded(self, version: int, watermark: dt.datetime | None, counts: Row) -> LoadResult:
         new_mark = max([t for t in (watermark, counts["top"]) if t is not None], default=None)
         self.spark.createDataFrame([(version, new_mark, counts["n"], dt.datetime.now(dt.timezone.utc))],
                                    STATE_SCHEMA).write.mode("append").parquet(self.state_path)
         return LoadResult(version, counts["n"], new_mark)
 
-    def valid(self, schema) -> DataFrame:
-        return quality.split_valid(self.tagged(schema))
+    def valid(self) -> DataFrame:
+        """The cleaned orders."""
+        return quality.split_valid(self._table.rows())
+
+    def rejected(self) -> DataFrame:
+        """The quarantined orders with their rule codes."""
+        return quality.split_rejected(self._table.rows())
+
 
-    def rejected(self, schema) -> DataFrame:
-        return quality.split_rejected(self.tagged(schema))
+def _size(incoming: DataFrame) -> Row:
+    return incoming.agg(F.count(F.lit(1)).alias("n"), F.max("updated_timestamp").alias("top")).first()
 
 
-def without_stored(incoming: DataFrame, current: DataFrame) -> DataFrame:
-    """Incoming rows that differ from every stored row in more than the time of ingestion."""
-    names = [name for name in incoming.columns if name != "ingestion_timestamp"]
-    row = F.xxhash64(*[F.coalesce(F.to_json(F.struct(name)), F.lit("")) for name in names])
-    stored = current.select(row.alias("_row")).distinct()
-    return incoming.withColumn("_row", row).join(stored, "_row", "left_anti").drop("_row")
+def without_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming rows that differ from the stored row of their order in more than the time of ingestion."""
+    names = [name for name in incoming.columns if name not in ("ingestion_timestamp", "dq_errors")]
+    old = stored.select([F.col(name).alias(f"_{name}") for name in names])
+    same = reduce(Column.__and__, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names])
+    return incoming.join(old, same, "left_anti")
 
 
 def merge_newer(current: DataFrame, incoming: DataFrame, key: str, ts: str = "updated_timestamp") -> DataFrame:

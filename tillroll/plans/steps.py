@@ -33,10 +33,20 @@ class TwoSteps:
         row = [(label, step, dt.datetime.now(dt.timezone.utc))]
         self._spark.createDataFrame(row, _SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
 
+    def _stopped(self) -> str | None:
+        """Label of the last run if it was stopped after its first step."""
+        last = self._spark.read.schema(_SCHEMA).parquet(self._log).agg(
+            F.max_by(F.struct("label", "step"), "logged_at")).first()[0]
+        return last.label if last and last.step == "prepared" else None
+
+    def finish(self, publish: Callable[[], Result]) -> None:
+        """Do the second step of the last run, if it was stopped before its end."""
+        label = self._stopped()
+        if label is not None:
+            self.run(label, lambda: None, publish)
+
     def run(self, label: str, prepare: Callable[[], None], publish: Callable[[], Result]) -> Result:
-        log = self._spark.read.schema(_SCHEMA).parquet(self._log)
-        last = log.agg(F.max_by(F.struct("label", "step"), "logged_at")).first()[0]
-        stopped = last.label if last and last.step == "prepared" else None
+        stopped = self._stopped()
         if stopped not in (None, label):
             raise RuntimeError(f"{stopped!r} was stopped half-way; run it again before {label!r}")
         if stopped is None:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,19 +40,14 @@ class KeyedTable:
     def rows(self) -> DataFrame:
         return self._read(self.path).select(self.schema.fieldNames())
 
-    def prepare(self, changes: DataFrame, newest: Sequence[Column], folder: str, keep: Column | None = None) -> None:
-        """Write the parts that ``changes`` touch, merged with them, to ``folder``.
+    def touched(self, changes: DataFrame) -> DataFrame:
+        """The rows of all parts that ``changes`` fall into."""
+        parts = [row[0] for row in self._parted(changes).select(PART).distinct().collect()]
+        return self._read(self.path).filter(F.col(PART).isin(parts) if parts else F.lit(False)).select(self.schema.fieldNames())
 
-        Of the rows of a key, the one with the highest ``newest`` values stays.
-        Rows for which ``keep`` isn't true are left out once no newer one came."""
-        changes = self._parted(changes)
-        parts = [row[0] for row in changes.select(PART).distinct().collect()]
-        both = self._read(self.path).filter(F.col(PART).isin(parts) if parts else F.lit(False)).unionByName(changes)
-        names = [name for name in both.columns if name != self.key]
-        latest = both.filter(F.col(self.key).isNotNull()).groupBy(self.key).agg(
-            F.max_by(F.struct(*names), F.struct(*newest)).alias("row")).select(self.key, "row.*")
-        merged = latest.unionByName(both.filter(F.col(self.key).isNull()).select(latest.columns).distinct())
-        write_replace(merged if keep is None else merged.filter(keep), folder)
+    def prepare(self, merged: DataFrame, folder: str) -> None:
+        """Write new contents of whole parts to ``folder``."""
+        write_replace(self._parted(merged), folder)
 
     def after(self, folder: str) -> DataFrame:
         """The table's rows as they will be once what ``prepare`` wrote is published."""
@@ -64,3 +58,11 @@ class KeyedTable:
 
     def publish(self, folder: str) -> None:
         replace_partitions(self._read(folder), self.path, [PART])
+
+
+def newest_rows(stored: DataFrame, changes: DataFrame, key: str, order: str) -> DataFrame:
+    """Of all rows with the same ``key``, the one with the highest ``order``; rows without a key all stay."""
+    both = stored.unionByName(changes)
+    names = [name for name in both.columns if name != key]
+    latest = both.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(F.struct(*names), order).alias("row"))
+    return latest.select(key, "row.*").unionByName(both.filter(F.col(key).isNull()).select(key, *names).distinct())

@@ -20,7 +20,7 @@ from tillroll.operators.lineage import stamp_lineage
 from tillroll.plans.concurrent import run_all
 from tillroll.plans.layers import SUMMARY_PARTITION
 from tillroll.plans.steps import TwoSteps
-from tillroll.sources.keyed import KeyedTable
+from tillroll.sources.keyed import KeyedTable, newest_rows
 from tillroll.sources.lake import Lake, replace_partitions, write_replace
 from tillroll.specs import CHANGE_SCHEMAS, RAW_SCHEMAS
 
@@ -84,7 +84,8 @@ class DeliveredSales:
             newest = rows.agg(F.max("changed_at")).first()[0]
             forgotten = F.lit(False) if newest is None else (
                 (F.col("operation") == "DELETE") & (F.col("changed_at") < F.lit(newest) - F.expr(f"INTERVAL {self._late_by}")))
-            self.tables[table].prepare(rows, [F.col("change_id")], f"{folder}/{table}", ~F.coalesce(forgotten, F.lit(False)))
+            merged = newest_rows(self.tables[table].touched(rows), rows, _KEYS[table], "change_id")
+            self.tables[table].prepare(merged.filter(~F.coalesce(forgotten, F.lit(False))), f"{folder}/{table}")
             changed[table] = rows.select(_KEYS[table]).distinct()
         before = {table: self.tables[table].rows() for table in _KEYS}
         after = {table: self.tables[table].after(f"{folder}/{table}") for table in _KEYS}

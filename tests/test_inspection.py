@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.rows import table
 from tillroll import jobs
+from tillroll.plans import layers
+from tillroll.sources.lake import Lake
 from tillroll.specs import DECLARED
 from pyspark.sql import types as T
 
@@ -52,3 +55,17 @@ def test_fact_files_and_partitions(spark):
     parts = jobs.fact_partition_stats(spark, folder).collect()
     assert {p.partition_date: p.row_count for p in parts} == per_day
     assert all(p.file_count >= 1 for p in parts)
+
+
+def test_no_value_is_lost_by_casting_to_the_declared_schema(spark, tmp_path):
+    tables = {"customers": table(spark, "customers", [
+        {"customer_id": 1, "gender": "Female"}, {"customer_id": 2, "phone": "1" * 26, "email": None},
+        {"customer_id": 1 << 40, "city": ""}])}
+    lake = Lake(str(tmp_path))
+    layers.write_conformed(tables, lake)
+    cast = spark.read.parquet(lake.path("conformed", "customers"))
+    unfit = {(r.key, r.column_name): r.value for r in spark.read.parquet(lake.path("conformed", "unfit_values")).collect()}
+    assert unfit == {(1, "gender"): "Female", (2, "phone"): "1" * 26, (1 << 40, "customer_id"): str(1 << 40)}
+    filled = sum(value is not None for frame in tables.values() for row in frame.collect() for value in row)
+    assert filled == len(unfit) + sum(value is not None for row in cast.collect() for value in row)
+    assert dict(cast.dtypes)["customer_id"] == "int"

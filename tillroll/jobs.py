@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.context import DEFAULT_BATCH, Batch, new_run_folder
+from tillroll.models import cancellation, demand, segments
 from tillroll.operators import (analytics, cleansing, derive, graphs, history, integrity, profiling, quality, sales,
                                survivors)
 from tillroll.operators.lineage import stamp_lineage
@@ -330,6 +331,33 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return analytics.approx_order_value_quantiles(sales.delivered_sales(s.fact()), s.orders)
 
 
+# Models.
+
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once, for jobs that read them many times."""
+    path = new_run_folder(spark, name)
+    write_replace(rows, path)
+    return spark.read.parquet(path)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and spend of their delivered orders."""
+    habits = segments.purchase_habits(_delivered(spark, data_dir))
+    return segments.segment_customers(_stored(spark, habits, "purchase_habits"))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per product and store for four weeks, with the error of a backtest."""
+    s = _Silver(spark, data_dir)
+    return demand.demand_forecast(_stored(spark, demand.daily_units(sales.delivered_sales(s.fact()), s.orders), "daily_units"))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation risk of the later orders by a model trained on the earlier ones."""
+    s = _Silver(spark, data_dir)
+    return cancellation.cancellation_risk(_stored(spark, cancellation.order_features(s.orders, s.items, s.customers), "order_features"))
+
+
 # Reports over the raw tables.
 
 def stale_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,8 +479,12 @@ def audit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per declared column of every raw table: NOT NULL, length and type violations."""
-    return derive.conform_schema(_tables(spark, data_dir))
+    """Write every raw table cast to its declared schema, and the values that don't fit beside them.
+
+    Returns the NOT NULL, length and type violations of each declared column."""
+    tables = _tables(spark, data_dir)
+    layers.write_conformed(tables, Lake(new_run_folder(spark, "conform_schema")))
+    return derive.conform_schema(tables)
 
 
 def assign_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

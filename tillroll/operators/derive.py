@@ -18,7 +18,7 @@ from tillroll.context import shared_folder
 from tillroll.functions.draws import uniform_int, weighted_choice
 from tillroll.functions.times import wall_clock
 from tillroll.operators.integrity import DataCheckError, union_all
-from tillroll.specs import DECLARED, DEFAULT_SOURCE_SYSTEM, ORDER_STATUSES, RAW_SCHEMAS
+from tillroll.specs import DECLARED, DEFAULT_SOURCE_SYSTEM, ORDER_STATUSES, PRIMARY_KEYS, RAW_SCHEMAS, DeclaredColumn
 
 # Order status weights of the operational data (percent), in the order of ORDER_STATUSES.
 STATUS_WEIGHTS = (3, 5, 8, 81, 3)
@@ -109,9 +109,25 @@ def conform_report(df: DataFrame, table: str) -> DataFrame:
                                      + F.col("type_violations")) == 0)
 
 
+def _fits(column: DeclaredColumn) -> Column:
+    """True for values that the declared type and length can hold; NULL can be held."""
+    value = F.col(column.name)
+    fits = value.isNull() | value.try_cast(column.type).isNotNull()
+    return fits if column.max_length is None else fits & (value.isNull() | (F.length(value) <= column.max_length))
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Cast a table to its declared types (values that do not fit become NULL)."""
-    return df.select(*[F.col(c.name).try_cast(c.type).alias(c.name) for c in DECLARED[table]])
+    """Cast a table to its declared types; values that don't fit become NULL."""
+    return df.select(*[F.when(_fits(c), F.col(c.name).try_cast(c.type)).alias(c.name) for c in DECLARED[table]])
+
+
+def unfit_values(df: DataFrame, table: str) -> DataFrame:
+    """The values that ``conform`` makes NULL, as text, with the key of their row."""
+    key = PRIMARY_KEYS[table]
+    unfit = F.array_compact(F.array(*[
+        F.when(~_fits(c), F.struct(F.lit(c.name).alias("column_name"), F.col(c.name).cast("string").alias("value")))
+        for c in DECLARED[table]]))
+    return df.select(F.lit(table).alias("table_name"), F.col(key).alias("key"), F.inline(unfit))
 
 
 def conform_schema(tables: dict[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.context import Batch
-from tillroll.operators import quality, reconcile, sales
+from tillroll.operators import derive, quality, reconcile, sales
 from tillroll.operators.integrity import DataCheckError, key_check, orders_without_customer, union_all
 from tillroll.operators.lineage import stamp_lineage
 from tillroll.plans.concurrent import run_all
@@ -63,6 +63,15 @@ def bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake, target_name: s
     return TaskResult(f"bronze_{target_name}", rows_read, rows_written, None, {"bronze": written})
 
 
+def write_conformed(tables: dict[str, DataFrame], lake: Lake) -> None:
+    """Each table cast to its declared schema, and the values lost by that, with
+    table, key and column, in ``conformed/unfit_values``."""
+    run_all({name: (lambda name=name, df=df: write_replace(derive.conform(df, name), lake.path("conformed", name)))
+             for name, df in tables.items()})
+    write_replace(union_all([derive.unfit_values(df, name) for name, df in tables.items()]),
+                  lake.path("conformed", "unfit_values"))
+
+
 def silver_refine(spark: SparkSession, bronze: DataFrame, spec: quality.EntitySpec, lake: Lake,
                   run_time: dt.datetime | None = None) -> TaskResult:
     """Clean and validate one entity, check the split, write both outputs.
@@ -184,13 +193,13 @@ def build_daily_summary(spark: SparkSession, fact: DataFrame, lake: Lake, batch:
     """Daily summary job: refuse an empty delivered set, reconcile measures,
     replace the summary partitioned by ``sales_date``, compare read-back rows."""
     delivered = sales.delivered_sales(fact)
-    delivered_rows = delivered.count()
-    if delivered_rows == 0:
-        raise DataCheckError("delivered rows guard failed: the fact holds no delivered line")
     summary = sales.daily_sales_summary(delivered, batch, run_time).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Every delivered line is in one group, so the summary tells their number without another scan.
+        expected, delivered_rows = summary.agg(F.count(F.lit(1)), F.sum("total_order_items")).first()
+        if not delivered_rows:
+            raise DataCheckError("delivered rows guard failed: the fact holds no delivered line")
         reconcile.require_passed(reconcile.reconcile_measures(delivered, summary), "measure reconciliation")
-        expected = summary.count()
         path = lake.path("gold", "daily_sales_summary")
         write_replace(summary, path, [SUMMARY_PARTITION])
     finally:

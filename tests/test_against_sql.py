@@ -69,6 +69,11 @@ CASES = {
     "order_history": jobs_sql.ORDER_HISTORY_SQL,
     "monthly_sales_report": jobs_sql.MONTHLY_SALES_REPORT_SQL,
     "compare_source_with_silver": jobs_sql.COMPARE_SOURCE_WITH_SILVER_SQL,
+    "silver_employees": jobs_sql.SILVER_EMPLOYEES_SQL,
+    "order_fulfilment_times": jobs_sql.ORDER_FULFILMENT_TIMES_SQL,
+    "sales_restatements": jobs_sql.SALES_RESTATEMENTS_SQL,
+    "customer_cohort_retention": jobs_sql.CUSTOMER_COHORT_RETENTION_SQL,
+    "derive_master_labels": jobs_sql.DERIVE_MASTER_LABELS_SQL,
     "stream_delivered_sales": jobs_sql.STREAM_DELIVERED_SALES_SQL,
     "stream_inventory_positions": jobs_sql.STREAM_INVENTORY_POSITIONS_SQL,
     "stream_hourly_movements": jobs_sql.STREAM_HOURLY_MOVEMENTS_SQL,

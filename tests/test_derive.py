@@ -1,5 +1,6 @@
 """Repeatable draws and derived tables: laws that hold whatever the split."""
 
+import datetime as dt
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -175,3 +176,31 @@ def test_basket_pairs_with_large_orders(spark, large_orders):
     got = {(r.product_a, r.product_b): r.orders_together
            for r in analytics.basket_pairs(delivered, min_orders=3).collect()}
     assert got == _brute_pairs(baskets, 3)
+
+
+def test_customer_faults_have_the_stated_rates(spark):
+    customers = spark.range(20_000).select(F.col("id").alias("customer_id"), F.lit("1").alias("phone"))
+    rows = derive.customer_faults(customers).collect()
+    assert sorted(rows) == sorted(derive.customer_faults(customers.repartition(7)).collect())
+    assert all((row.phone is None) == row.phone_removed for row in rows)
+    removed, deleted = sum(row.phone_removed for row in rows), sum(row.is_deleted for row in rows)
+    assert abs(removed / 20_000 - 0.05) < 0.01 and abs(deleted / 20_000 - 0.01) < 0.005
+
+
+def test_stock_movements_follow_their_weights(spark):
+    inventory = spark.range(50).selectExpr("id AS inventory_id", "id % 7 AS store_id", "id AS product_id", "id = 3 AS is_deleted")
+    orders = table(spark, "sales_orders", [{"order_id": 5}, {"order_id": 6}, {"order_id": 7, "is_deleted": True}])
+    run_time = dt.datetime(2025, 1, 1)
+    rows = derive.stock_movements(inventory, orders, run_time, 12_000).collect()
+    assert sorted(row.transaction_id for row in rows) == list(range(1, 12_001))
+    shares = Counter(row.transaction_type for row in rows)
+    assert all(abs(shares[kind] / 12_000 - share) < 0.02
+               for kind, share in (("SALE", .55), ("PURCHASE", .25), ("RETURN", .1), ("ADJUSTMENT", .1)))
+    assert {row.reference_id for row in rows if row.transaction_type == "SALE"} == {5, 6}
+    assert {row.reference_id for row in rows if row.transaction_type != "SALE"} == {None}
+    assert abs(sum(row.quantity for row in rows) / 12_000 - 10.5) < 0.3
+    assert {row.quantity for row in rows} == set(range(1, 21)) and 3 not in {row.product_id for row in rows}
+    assert dt.datetime(2023, 1, 1) <= min(row.transaction_timestamp for row in rows) < max(
+        row.transaction_timestamp for row in rows) < run_time
+    none = derive.stock_movements(inventory, orders.limit(0), run_time)
+    assert none.count() == 4 * 49 and none.filter("reference_id IS NOT NULL").count() == 0

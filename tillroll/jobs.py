@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.context import DEFAULT_BATCH, Batch, new_run_folder
+from tillroll.functions.times import wall_clock
 from tillroll.models import cancellation, demand, segments
 from tillroll.operators import (analytics, cleansing, derive, graphs, history, integrity, profiling, quality, sales,
                                survivors)
@@ -125,6 +126,11 @@ def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver_job(spark, data_dir, quality.ORDER_ITEMS)
 
 
+def silver_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansing job for employees: validate, check the split, write both outputs."""
+    return _silver_job(spark, data_dir, quality.EMPLOYEES)
+
+
 def silver_customers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid customers under the profiling rule set, where a phone only has to be present."""
     return _valid(spark, data_dir, quality.CUSTOMERS_LENIENT)
@@ -419,6 +425,55 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.order_history(read_raw(spark, data_dir, "sales_orders"), read_raw(spark, data_dir, "order_changes"))
 
 
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders take to reach each status and how long they stay in it, per store."""
+    return history.fulfilment_times(read_raw(spark, data_dir, "order_changes"))
+
+
+#: Moments at which the monthly figures were reported.
+REPORTED_AT = tuple(dt.datetime(2025, month, 1) for month in (1, 2, 3, 4))
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's delivered sales as known at several moments, beside the figure reported before."""
+    s = _Silver(spark, data_dir)
+    reports = []
+    for moment in REPORTED_AT:
+        def known(spec: quality.EntitySpec, feed: str) -> DataFrame:
+            changes = read_raw(spark, data_dir, feed).filter(F.col("changed_at") < wall_clock(moment))
+            rows = history.current_rows(read_raw(spark, data_dir, spec.raw_table), changes, spec.key)
+            return quality.split_valid(quality.clean_and_tag(stamp_lineage(rows, spec.source_table), spec))
+
+        fact = sales.sales_enriched(known(quality.ORDER_ITEMS, "order_item_changes"), known(quality.ORDERS, "order_changes"),
+                                    s.customers, s.products, DEFAULT_BATCH)
+        months = analytics.sales_by_month(sales.delivered_sales(fact))
+        reports.append(months.select(wall_clock(moment).alias("known_at"), "*"))
+    moments = F.array(*[wall_clock(moment) for moment in REPORTED_AT])
+    rows = integrity.union_all(reports).withColumn("_number", F.array_position(moments, F.col("known_at")))
+    before = Window.partitionBy("sales_month").orderBy("_number").rangeBetween(-1, -1)
+    return rows.withColumn("previous_net_sales", F.max("net_sales").over(before)).drop("_number")
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in the months after."""
+    return analytics.cohort_retention(_delivered(spark, data_dir))
+
+
+def derive_master_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee e-mail addresses, numbered store names and product names from their parts."""
+    return derive.master_labels(*(read_raw(spark, data_dir, name) for name in ("employees", "stores", "products")))
+
+
+def seed_customer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with known rates of missing phones and soft deletes."""
+    return derive.customer_faults(read_raw(spark, data_dir, "customers"))
+
+
+def seed_stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in stock movement feed drawn from live stock rows and orders."""
+    return derive.stock_movements(read_raw(spark, data_dir, "inventory"), read_raw(spark, data_dir, "sales_orders"), REFRESH_RUN_TIME)
+
+
 def compare_source_with_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows changed, dropped or added by cleansing, per column of the four source tables."""
     return integrity.union_all([compare_tables(read_raw(spark, data_dir, spec.raw_table), _valid(spark, data_dir, spec),

@@ -599,17 +599,71 @@ COMPARE_SOURCE_WITH_SILVER_SQL = " UNION ALL ".join([
     _compared("order_items", "order_items", "order_item_id", SILVER_ORDER_ITEMS_SQL)])
 
 
-def _now(table: str, feed: str, key: str) -> str:
-    """The table after all changes: per key, the one with the highest change_id decides."""
+def _now(table: str, feed: str, key: str, until: str = "9999-01-01") -> str:
+    """The table after all changes made before ``until``: per key, the one with the highest change_id decides."""
     columns = ", ".join(RAW_SCHEMAS[table].fieldNames())
     return f"""SELECT {columns} FROM (
         SELECT {columns}, -1 AS change_id, 'EXTRACT' AS operation FROM {table}
-        UNION ALL SELECT DISTINCT {columns}, change_id, operation FROM {feed})
+        UNION ALL SELECT DISTINCT {columns}, change_id, operation FROM {feed}
+            WHERE changed_at < TIMESTAMP '{until}')
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY change_id DESC) = 1 AND operation <> 'DELETE'"""
 
 
-STREAM_DELIVERED_SALES_SQL = (
-    f"WITH orders_now AS ({_now('sales_orders', 'order_changes', 'order_id')}), "
-    f"items_now AS ({_now('order_items', 'order_item_changes', 'order_item_id')}), "
-    + DAILY_SALES_SUMMARY_SQL.removeprefix("WITH ").replace("FROM sales_orders", "FROM orders_now")
-    .replace("FROM order_items", "FROM items_now"))
+def _after_changes(sql: str, until: str = "9999-01-01") -> str:
+    """``sql``, which starts with its WITH, over orders and lines as they stood at ``until``."""
+    return (f"WITH orders_now AS ({_now('sales_orders', 'order_changes', 'order_id', until)}), "
+            f"items_now AS ({_now('order_items', 'order_item_changes', 'order_item_id', until)}), "
+            + sql.removeprefix("WITH ").replace("FROM sales_orders", "FROM orders_now")
+            .replace("FROM order_items", "FROM items_now"))
+
+
+STREAM_DELIVERED_SALES_SQL = _after_changes(DAILY_SALES_SUMMARY_SQL)
+
+_MONTHLY = f"""WITH {_DELIVERED_CTES} SELECT date_trunc('month', order_date)::DATE AS sales_month,
+    count(DISTINCT order_id) AS total_orders, sum(net_line_amount)::DECIMAL(33, 2) AS net_sales FROM delivered GROUP BY ALL"""
+_REPORTED = " UNION ALL ".join(
+    f"SELECT {month} AS number, TIMESTAMP '2025-0{month}-01' AS known_at, * FROM ({_after_changes(_MONTHLY, f'2025-0{month}-01')})"
+    for month in (1, 2, 3, 4))
+SALES_RESTATEMENTS_SQL = f"""WITH reported AS MATERIALIZED ({_REPORTED})
+SELECT r.known_at, r.sales_month, r.total_orders, r.net_sales, p.net_sales AS previous_net_sales
+FROM reported r LEFT JOIN reported p ON p.number = r.number - 1 AND p.sales_month = r.sales_month"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {_DELIVERED_CTES},
+    first AS (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month FROM delivered GROUP BY ALL),
+    sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY ALL)
+SELECT cohort_month, datediff('month', cohort_month, order_date)::INTEGER AS month_number, any_value(cohort_size) AS cohort_size,
+    count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / any_value(cohort_size) AS retention,
+    sum(net_line_amount)::DECIMAL(38, 2) AS net_sales
+FROM delivered JOIN first USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY ALL"""
+
+ORDER_FULFILMENT_TIMES_SQL = """WITH feed AS (
+    SELECT DISTINCT order_id, change_id, operation, changed_at, store_id, upper(trim(order_status, ' ')) AS order_status
+    FROM order_changes),
+marked AS (SELECT *, first(operation) OVER w AS first_operation, first(changed_at) OVER w AS placed_at,
+        operation = 'DELETE' OR lag(operation) OVER w IS NULL OR lag(operation) OVER w = 'DELETE'
+            OR lag(order_status) OVER w IS DISTINCT FROM order_status AS turns
+    FROM feed WINDOW w AS (PARTITION BY order_id ORDER BY change_id)),
+phases AS (SELECT *, lead(changed_at) OVER (PARTITION BY order_id ORDER BY change_id) AS ended_at
+    FROM marked WHERE turns AND first_operation = 'INSERT'),
+times AS (SELECT store_id, order_status, (epoch_us(changed_at) - epoch_us(placed_at)) // 1000000 AS lead,
+        (epoch_us(ended_at) - epoch_us(changed_at)) // 1000000 AS stay FROM phases WHERE operation <> 'DELETE')
+SELECT store_id, order_status, count(*) AS phases, count(*) - count(stay) AS open_phases,
+    list_sort(list(lead))[ceil(0.5 * count(*))::INT] AS median_lead_seconds,
+    list_sort(list(lead))[ceil(0.9 * count(*))::INT] AS p90_lead_seconds,
+    list_sort(list(stay) FILTER (stay IS NOT NULL))[ceil(0.5 * count(stay))::INT] AS median_stay_seconds
+FROM times GROUP BY store_id, order_status"""
+
+DERIVE_MASTER_LABELS_SQL = """SELECT 'employee' AS entity, employee_id AS id,
+    replace(lower(first_name || '.' || last_name || '.' || employee_id || '@example.com'), ' ', '') AS label FROM employees
+UNION ALL SELECT 'store', store_id, 'Store ' || city || ' ' ||
+    repeat('0', greatest(0, 3 - length(store_id::VARCHAR))) || store_id FROM stores
+UNION ALL SELECT 'product', product_id, brand || ' ' || subcategory || ' ' || category || ' Model ' ||
+    repeat('0', greatest(0, 5 - length(product_id::VARCHAR))) || product_id FROM products"""
+
+SILVER_EMPLOYEES_SQL = f"""SELECT * REPLACE (
+    {', '.join(f"{_title(name)} AS {name}" for name in ('first_name', 'last_name', 'job_title'))},
+    lower(trim(email, ' ')) AS email, regexp_replace(phone, '[^0-9]', '', 'g') AS phone, 'Sqlserver' AS source_system),
+    {_NO_TS} AS ingestion_timestamp, 'hr.employees' AS source_table, {_NO_TS} AS _silver_processed_timestamp
+FROM employees WHERE store_id IS NOT NULL AND hire_date IS NOT NULL AND NOT coalesce(salary < 0, false)
+    AND {_title('first_name')} <> '' AND {_title('last_name')} <> '' AND employee_id IS NOT NULL
+    AND created_timestamp IS NOT NULL AND updated_timestamp IS NOT NULL AND is_deleted IS NOT NULL"""

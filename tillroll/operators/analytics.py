@@ -213,3 +213,27 @@ def monthly_sales_report(summary: DataFrame) -> DataFrame:
         _average(F.col("net_sales"), F.nullif("total_order_items", F.lit(0))).alias("average_item_value"),
         F.max("net_sales").over(same.rangeBetween(-1, -1)).alias("previous_month_net_sales"),
         F.max("net_sales").over(same.rangeBetween(-12, -12)).alias("previous_year_net_sales"))
+
+
+def cohort_retention(delivered: DataFrame) -> DataFrame:
+    """How many customers of each month's new ones buy again in the months after it.
+
+    Sales are reduced to one row per customer and month first, so an account with
+    very many orders weighs no more than any other."""
+    month = F.trunc("order_date", "month")
+    active = delivered.groupBy("customer_id", month.alias("month")).agg(F.sum("net_line_amount").alias("net_sales"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    active = active.withColumn("cohort_month", first)
+    number = F.months_between("month", "cohort_month").cast("int").alias("month_number")
+    counts = active.groupBy("cohort_month", number).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("net_sales").cast(T.DecimalType(38, 2)).alias("net_sales"))
+    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("month_number"))  # all buy in month 0
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "month_number", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "net_sales")
+
+
+def sales_by_month(delivered: DataFrame) -> DataFrame:
+    """Orders and net sales per month of the order."""
+    return delivered.groupBy(F.trunc("order_date", "month").alias("sales_month")).agg(
+        F.count_distinct("order_id").alias("total_orders"), F.sum("net_line_amount").cast(T.DecimalType(33, 2)).alias("net_sales"))

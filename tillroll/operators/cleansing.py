@@ -43,3 +43,9 @@ def clean_orders(df: DataFrame) -> DataFrame:
 def clean_order_items(df: DataFrame) -> DataFrame:
     """Order lines are validated as they arrive; cleaning is the identity."""
     return df
+
+
+def clean_employees(df: DataFrame) -> DataFrame:
+    """Title-case names, job title and source system, trim and lower-case email, reduce phone to digits."""
+    return df.withColumns({name: title_case(name) for name in ("first_name", "last_name", "job_title", "source_system")} | {
+        "email": F.lower(trim_spaces("email")), "phone": digits_only("phone")})

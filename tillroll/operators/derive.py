@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.context import shared_folder
-from tillroll.functions.draws import uniform_int, weighted_choice
+from tillroll.functions.draws import uniform_int, unit_interval, weighted_choice
 from tillroll.functions.times import wall_clock
 from tillroll.operators.integrity import DataCheckError, union_all
-from tillroll.specs import DECLARED, DEFAULT_SOURCE_SYSTEM, ORDER_STATUSES, PRIMARY_KEYS, RAW_SCHEMAS, DeclaredColumn
+from tillroll.specs import (DECLARED, DEFAULT_SOURCE_SYSTEM, ORDER_STATUSES, PRIMARY_KEYS, RAW_SCHEMAS,
+                            TRANSACTION_TYPES, DeclaredColumn)
 
 # Order status weights of the operational data (percent), in the order of ORDER_STATUSES.
 STATUS_WEIGHTS = (3, 5, 8, 81, 3)
+# Movement type weights (percent), in the order of TRANSACTION_TYPES.
+MOVEMENT_WEIGHTS = (55, 25, 10, 10)
 # Discount rates (percent) and their weights.
 DISCOUNT_RATES = (0, 5, 10, 15)
 DISCOUNT_WEIGHTS = (65, 20, 10, 5)
@@ -266,3 +269,56 @@ def price_order_lines(items: DataFrame, products: DataFrame, orders: DataFrame,
     total = F.when(gross.isNull(), F.lit(None).cast(T.DecimalType(12, 2))).otherwise(total)
     return lines.select("order_item_id", F.col("_price").alias("unit_price"),
                         discount.alias("discount_amount"), total.alias("line_total"))
+
+
+def master_labels(employees: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Employee e-mail addresses, numbered store names and product names, composed from
+    their parts; a NULL part gives a NULL label."""
+    def numbered(key: str, digits: int) -> Column:
+        text = F.col(key).cast("string")
+        return F.when(F.length(text) < digits, F.lpad(text, digits, "0")).otherwise(text)
+
+    def joined(separator: str, *parts: Column | str) -> Column:
+        spread = [item for part in parts for item in (F.lit(separator), part)][1:]
+        return F.concat(*spread)
+
+    email = F.concat(joined(".", "first_name", "last_name", F.col("employee_id").cast("string")), F.lit("@example.com"))
+    store = joined(" ", F.lit("Store"), "city", numbered("store_id", 3))
+    product = joined(" ", "brand", "subcategory", "category", F.lit("Model"), numbered("product_id", 5))
+    return union_all([df.select(F.lit(entity).alias("entity"), F.col(key).alias("id"), label.alias("label"))
+                      for df, entity, key, label in (
+                          (employees, "employee", "employee_id", F.replace(F.lower(email), F.lit(" "), F.lit(""))),
+                          (stores, "store", "store_id", store), (products, "product", "product_id", product))])
+
+
+def customer_faults(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Customers with known fault rates: 5 % have lost their phone, 1 % are soft-deleted."""
+    return customers.select("customer_id", "phone", (unit_interval(seed, "phone_removed", "customer_id") < 0.05).alias("phone_removed"),
+                            (unit_interval(seed, "is_deleted", "customer_id") < 0.01).alias("is_deleted")).select(
+        "customer_id", F.when(~F.col("phone_removed"), F.col("phone")).alias("phone"), "phone_removed", "is_deleted")
+
+
+def stock_movements(inventory: DataFrame, orders: DataFrame, run_time: dt.datetime, rows: int | None = None,
+                    seed: int = DEFAULT_SEED) -> DataFrame:
+    """A stand-in movement feed of ``rows`` rows, four per live stock row unless given.
+
+    Each movement is drawn from its number: a live stock row, a type with the
+    usual mix, 1 to 20 units, a time in the two years before ``run_time`` and, for
+    sales, a live order if there is any."""
+    if rows is None:
+        rows = 4 * inventory.filter(F.col("is_deleted") == F.lit(False)).count()
+    numbers = inventory.sparkSession.range(1, rows + 1).withColumnRenamed("id", "transaction_id")
+    kind = weighted_choice(seed, "transaction_type", TRANSACTION_TYPES, MOVEMENT_WEIGHTS, "transaction_id")
+    moves = numbers.withColumn("transaction_type", kind)
+    if orders.filter(F.col("is_deleted") == F.lit(False)).limit(1).count():
+        drawn = assign_parent_keys(moves, inventory, orders, seed)
+    else:
+        drawn = assign_parent_keys(moves.withColumn("transaction_type", F.lit(None).cast("string")), inventory, orders, seed)
+    span = int((run_time - run_time.replace(year=run_time.year - 2)).total_seconds())
+    ago = F.make_dt_interval(secs=uniform_int(seed, "seconds_ago", 1, span, "transaction_id"))
+    now = wall_clock(run_time)
+    return drawn.select(
+        "transaction_id", "store_id", "product_id", kind.alias("transaction_type"),
+        uniform_int(seed, "quantity", 1, 20, "transaction_id").cast("int").alias("quantity"),
+        (now - ago).alias("transaction_timestamp"), "reference_id", now.alias("created_timestamp"), now.alias("updated_timestamp"),
+        F.lit(DEFAULT_SOURCE_SYSTEM).alias("source_system"), F.lit(False).alias("is_deleted"))

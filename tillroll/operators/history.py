@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "order_status", "payment_method", "order_total", "is_deleted")
@@ -39,3 +39,32 @@ def current_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         changes.select(*columns, "change_id", "operation"))
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*columns, "operation"), F.coalesce("change_id", F.lit(-1))).alias("row"))
     return latest.filter(F.col("row.operation") != "DELETE").select("row.*").select(columns)
+
+
+def fulfilment_times(changes: DataFrame) -> DataFrame:
+    """Per store and status: how long new orders take to reach it and stay in it, in whole seconds.
+
+    Changes in a row with the same status are one phase. It ends with the next
+    change to another status or a delete, and is open without one. Only orders
+    whose first change is an insert count, as the others began before the feed."""
+    rows = changes.select("order_id", "change_id", "operation", "changed_at", "store_id",
+                          F.upper(F.trim("order_status")).alias("order_status"))
+    rows = rows.repartition("order_id").dropDuplicates(["order_id", "change_id"])
+    by_order = Window.partitionBy("order_id").orderBy("change_id")
+    deleted, before = F.col("operation") == "DELETE", F.lag("operation").over(by_order)
+    goes_on = (before != "DELETE") & F.lag("order_status").over(by_order).eqNullSafe(F.col("order_status"))
+    rows = rows.withColumns({"first_operation": F.first("operation").over(by_order), "placed_at": F.first("changed_at").over(by_order),
+                             "turns": deleted | ~F.coalesce(goes_on, F.lit(False))})
+    turns = rows.filter(F.col("turns") & (F.col("first_operation") == "INSERT"))
+    turns = turns.withColumn("ended_at", F.lead("changed_at").over(by_order)).filter(~deleted)
+
+    def seconds(start: str, end: str) -> Column:
+        return F.floor((F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))) / 1_000_000)
+
+    times = turns.select("store_id", "order_status", seconds("placed_at", "changed_at").alias("lead"),
+                         seconds("changed_at", "ended_at").alias("stay"))
+    return times.groupBy("store_id", "order_status").agg(
+        F.count(F.lit(1)).alias("phases"), F.count_if(F.col("stay").isNull()).alias("open_phases"),
+        *[F.expr(f"CAST(percentile_disc({share}) WITHIN GROUP (ORDER BY {time}) AS BIGINT)").alias(name)
+          for name, share, time in (("median_lead_seconds", 0.5, "lead"), ("p90_lead_seconds", 0.9, "lead"),
+                                    ("median_stay_seconds", 0.5, "stay"))])

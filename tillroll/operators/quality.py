@@ -123,6 +123,19 @@ def order_item_rules() -> list[Rule]:
     ]
 
 
+def employee_rules() -> list[Rule]:
+    """Contact data, job title, salary and manager may be missing; a salary can't be negative."""
+    return [
+        ("EMPLOYEE_ID_MISSING", _null("employee_id")),
+        ("STORE_ID_MISSING", _null("store_id")),
+        ("FNAME_MISSING", _blank("first_name")),
+        ("LNAME_MISSING", _blank("last_name")),
+        ("HIRE_DATE_MISSING", _null("hire_date")),
+        ("SALARY < 0", _negative("salary")),
+        *[(f"{name}_MISSING", _null(name)) for name in ("created_timestamp", "updated_timestamp", "is_deleted")],
+    ]
+
+
 @dataclass(frozen=True)
 class EntitySpec:
     """Everything the generic cleansing job needs to know about one entity."""
@@ -145,7 +158,10 @@ ORDERS = EntitySpec("orders", "sales_orders", "sales.orders", "order_id",
                     cleansing.clean_orders, order_rules)
 ORDER_ITEMS = EntitySpec("order_items", "order_items", "sales.order_items", "order_item_id",
                          cleansing.clean_order_items, order_item_rules)
+EMPLOYEES = EntitySpec("employees", "employees", "hr.employees", "employee_id",
+                       cleansing.clean_employees, employee_rules)
 
+# The entities that the sales fact is built from.
 ENTITIES: tuple[EntitySpec, ...] = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 

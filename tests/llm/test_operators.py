@@ -97,6 +97,16 @@ def test_frames_of_a_host_are_deleted(spark):
     assert got == {0: texts[0], 1: texts[1], 2: "", 3: "Welcome to the shop\n\nalone\n\nCall us any time"}
 
 
+def test_short_pages_in_a_long_frame_lose_it(spark, docs):
+    frame = "".join(f"<div>Part {i} of a long menu that every page repeats</div>" for i in range(20))
+    rows = [(i, f"http://long.example/{i}", f"{frame}<div>Note {i}</div>") for i in range(3)]
+    rows += [(i, f"http://copy.example/{i}", f"{frame}<div>Note</div>") for i in (3, 4)]  # copies keep their text
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    assert [got[i] for i in range(3)] == ["Note 0", "Note 1", "Note 2"] and got[3] == got[4] and got[3].count("menu") == 20
+    assert page_text.main_text(pages.limit(0)).count() == 0
+
+
 def test_neighbours_reach_recall_and_ignore_unusable_vectors(spark):
     table = spark.read.parquet(os.path.join(data_dir("sf0.1"), "embeddings.parquet"))
     odd = spark.createDataFrame([(100, None), (200, [0.0] * 64), (300, [float("nan")] * 64)],

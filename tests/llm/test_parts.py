@@ -109,6 +109,19 @@ def test_page_lines_know_their_place():
     assert page_text.page_lines(None) == page_text.page_lines("") == []
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><article><p>{}</p></article>",  # the head isn't closed
+    "<body class='has-sidebar'><div class=sidebar>x</div><article><p>{}</p></article></body>",
+    "<body><article class='post comments-open'><p>{}</p></article></body>",
+    "<body><form action=/><input name=q><nav>Menu</nav><article><p>{}</p></article></form></body>",
+    "<body><article><p id='market-share'>{}</p><div class=share-buttons>Tweet</div></article></body>",
+    "<body><article><section id=related-work><h2 id=social>{}</h2></section><article class=comment>Nice!</article></article>",
+])
+def test_an_article_is_found_on_ordinary_pages(page):
+    lines = page_text.page_lines(page.format("Some text."))
+    assert [line for line, kind in lines if kind == page_text.ARTICLE] == ["Some text."]
+
+
 def test_repeated_words_and_lines():
     for text in ("a b c a b c", "a a a a", "x y", "", "a b c d a b c"):
         found = words(text)

@@ -20,23 +20,41 @@ from pyspark.sql import functions as F
 from tillroll.context import new_run_folder
 from tillroll.operators.derive import assign_surrogate_keys
 
-ARTICLE, OPEN, FRAME = 0, 1, 2  # inside an article; of unknown purpose; named as something else
+# Inside an article; of unknown purpose; named as something else; in a form, which may hold the whole page.
+ARTICLE, OPEN, FRAME, FORM = range(4)
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody tfoot
 thead tr ul caption""".split())
 #: Never text, whatever surrounds them.
 UNSEEN = frozenset("head script style template noscript svg iframe object canvas audio video".split())
-FRAME_TAGS = frozenset("nav aside footer form menu dialog button select textarea".split())
+#: What may stand in a head; anything else ends one that isn't closed.
+HEAD_PARTS = frozenset("title meta link base style script noscript template".split())
+FRAME_TAGS = frozenset("nav aside footer menu dialog button select textarea".split())
 #: Words in a class, id or role that name a part other than the article.
 FRAME_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice
 notices pagination popup promo promotion related share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget""".split())
+#: Elements of text, whose classes are often made of several words; only a whole name counts.
+TEXT_TAGS = frozenset("article main p h1 h2 h3 h4 h5 h6 li blockquote pre figure span a b i em strong".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
+def _named_as_frame(tag: str, attrs: list) -> bool:
+    """True if a class, id or role tells that the element isn't part of an article.
+
+    The id of a text element is a place to link to and tells nothing."""
+    for key, value in attrs:
+        if value and (key in ("class", "role") or key == "id" and tag not in TEXT_TAGS):
+            whole = tag in TEXT_TAGS or key == "id" and tag == "section"
+            names = value.lower().split() if whole else map(str.lower, _NAME.findall(value))
+            if not FRAME_NAMES.isdisjoint(names):
+                return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects the text blocks of a page, each with the kind of its place."""
 
@@ -60,6 +78,8 @@ class _Lines(HTMLParser):
             elif tag == "br":
                 self._text.append(" ")
             return
+        if self._unseen and tag not in HEAD_PARTS and any(name == "head" for name, _ in self._open):
+            self.handle_endtag("head")
         if tag in UNSEEN:
             self._unseen += 1
         elif tag in BLOCKS:
@@ -69,14 +89,14 @@ class _Lines(HTMLParser):
         elif tag in ("td", "th"):
             self._text.append(" ")
         around = self._open[-1][1] if self._open else OPEN
-        names = {name.lower() for key, value in attrs if key in ("class", "id", "role") and value
-                 for name in _NAME.findall(value)} if attrs else ()
-        if around == FRAME or tag in FRAME_TAGS or not FRAME_NAMES.isdisjoint(names) or tag == "header" and around != ARTICLE:
+        if tag in ("html", "body"):  # their names tell what the page has somewhere
+            kind = around
+        elif around == FRAME or tag in FRAME_TAGS or tag == "header" and around != ARTICLE or _named_as_frame(tag, attrs):
             kind = FRAME
         elif tag in ("article", "main"):
             kind = ARTICLE
         else:
-            kind = around
+            kind = FORM if tag == "form" else around
         if tag in BLOCKS or tag in UNSEEN or kind != around:
             if kind != around:
                 self._end_line_as(around)
@@ -157,22 +177,21 @@ def frame_lines(pages: DataFrame) -> DataFrame:
     the nearest page of its host has as well; pages without any are left out.
 
     The nearest page is the one before or after it in order of host and path
-    that shares more of the path. Two pages with mostly the same text are
-    copies of one page, not two pages in one frame, and keep their lines."""
+    that shares more of the path. If one of the two has no line of its own, they
+    are copies of one page, not two pages in one frame, and keep their lines."""
     spark = pages.sparkSession
     folder = new_run_folder(spark, "page-lines")
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, hashes, sizes = [], [], []
+            places, hashes = [], []
             for html in batch.column(3):
                 lines = [(i, text) for i, (text, kind) in enumerate(page_lines(html.as_py())) if kind != ARTICLE]
                 places.append([i for i, _ in lines])
                 hashes.append([xxhash.xxh3_64_intdigest(text) >> 1 for _, text in lines])
-                sizes.append([len(text) for _, text in lines])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(places, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64())),
-                 pa.array(sizes, pa.list_(pa.int32()))], ["row", "host", "path", "places", "hashes", "sizes"])
+                [*batch.columns[:3], pa.array(places, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))],
+                ["row", "host", "path", "places", "hashes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +202,7 @@ def frame_lines(pages: DataFrame) -> DataFrame:
                     continue
                 other = max(near, key=lambda x: _alike(page["path"], x["path"]))
                 shared = common_lines(page["hashes"], other["hashes"])
-                size = sum(page["sizes"][i] for i in shared)
-                if shared and 2 * size <= max(sum(page["sizes"]), sum(other["sizes"])):
+                if 0 < len(shared) < min(len(page["hashes"]), len(other["hashes"])):
                     rows.append(page["row"])
                     deleted.append([page["places"][i] for i in shared])
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(deleted, pa.list_(pa.int32()))],
@@ -193,11 +211,11 @@ def frame_lines(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*(.*)$", 1), F.lit(""))
     (pages.select("row", F.lower(host).alias("host"), path.alias("path"), "html").mapInArrow(
-        outline, "row long, host string, path string, places array<int>, hashes array<long>, sizes array<int>")
+        outline, "row long, host string, path string, places array<int>, hashes array<long>")
      .write.parquet(f"{folder}/lines"))
     lines = spark.read.parquet(f"{folder}/lines").filter(F.col("host") != "")
     numbered = assign_surrogate_keys(lines, ["host", "path", "row"], "number")
-    page = F.struct("host", "path", "hashes", "sizes")
+    page = F.struct("host", "path", "hashes")
     before = numbered.select((F.col("number") + 1).alias("number"), page.alias("before"))
     after = numbered.select((F.col("number") - 1).alias("number"), page.alias("after"))
     (numbered.join(before, "number", "left").join(after, "number", "left").drop("number")
@@ -209,9 +227,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     """Main text of each page (page_id, url, html), its blocks two newlines apart.
 
     If a page has articles, they are its text; else all blocks are that neither
-    stand in the host's frame nor in an element of another purpose. A missing
-    page or one without such blocks has an empty text. Pages without a host are
-    not compared with others."""
+    stand in the host's frame nor in an element of another purpose, or, if the
+    whole page is a form, those in it. A missing page or one without such blocks
+    has an empty text. Pages without a host are not compared with others. A page
+    that is there twice has its text twice; whole pages are read, however long."""
     pages = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("row"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +239,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             for html, deleted in zip(batch.column(2), batch.column(3).to_pylist()):
                 gone = set(deleted or ())
                 lines = [line for i, line in enumerate(page_lines(html.as_py())) if i not in gone]
-                wanted = ARTICLE if any(kind == ARTICLE for _, kind in lines) else OPEN
+                kinds = {kind for _, kind in lines}
+                wanted = next((kind for kind in (ARTICLE, OPEN, FORM) if kind in kinds), OPEN)
                 texts.append("\n\n".join(text for text, kind in lines if kind == wanted))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())],

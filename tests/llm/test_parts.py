@@ -186,6 +186,20 @@ def test_segment_model_finds_spaced_notations_among_words():
     assert personal_data.all_spans("in 2019 / 2020 some were @ home", model)[1] == []
 
 
+def test_a_model_without_any_sample_knows_other_notations():
+    # All addresses and numbers here are made up for the test.
+    model = personal_data.fit(personal_data.made_up_windows())
+    held_out = ["555-123-4567", "555.123.4567", "0049 30 1234567", "4111.1111.1111.1111", "jane.doe (at) example.com",
+                "10 . 0 . 0 . 1", "(555) 123 4567", "030/1234567", "info[at]shop.example.com", "4111 1111 1111 1111",
+                "+44 20 7946 0018", "j_smith @ mail.example.org", "192 . 168 . 1 . 20", "0170 - 1234567"]
+    found = [[text[a:b] for _, a, b in personal_data.all_spans(text, model)[1]]
+             for text in (f"Please note {span} for later use" for span in held_out)]
+    assert sum(spans == [span] for spans, span in zip(found, held_out)) >= 0.9 * len(held_out), found
+    for harmless in ("2024-01-15", "15.01.2024", "978-3-16-148410-0", "2019 / 2020", "1,234,567", "version 1.2.34", "12-3456",
+                     "some were @ home", "room 101", "pages 110-125"):
+        assert personal_data.all_spans(f"Please note {harmless} for later use", model)[1] == [], harmless
+
+
 def test_rank_file_is_read_whole():
     text = base64.b64encode(b"a").decode() + " 0\n" + base64.b64encode(b" b").decode() + " 1\n"
     assert rank_table(text) == {b"a": 0, b" b": 1}

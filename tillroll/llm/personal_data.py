@@ -4,12 +4,14 @@ Rules find e-mail and IP addresses, card and phone numbers in their usual form.
 A semi-Markov conditional random field then looks at whole candidate spans
 around digits and at signs. One dynamic program over spans of bounded length
 chooses their borders and kinds together. It is trained on what the rules find
-in a bounded sample and on altered copies of it.
+in a bounded sample, on made-up addresses and numbers, so that it knows all kinds
+whatever the sample holds, and on copies of both in other notations.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -33,9 +35,12 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _NUMBERS = (re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), re.compile(r"[0-9](?:[ -]?[0-9])++"),
             re.compile(r"\+[0-9][ ().0-9-]+[0-9]"))
 _DIGIT = re.compile(r"[0-9]")
-_SIGN = re.compile(r"[0-9@]")
+_SIGN = re.compile(r"[0-9@]|(?<=[(\[])at\b")
 _LINE = re.compile(r"^[^\n0-9@]*+[0-9@][^\n]*+", re.M)
-_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+ ?@ ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_LINE_WITH_AT = re.compile(r"^(?=[^\n]*?(?:[0-9@]|[(\[]at[)\]]))[^\n]+", re.M)
+_WRITTEN_AT = re.compile(r"[(\[]at[)\]]")
+_WRITTEN_DOT = re.compile(r" ?[(\[]?\.[)\]]? ?")
+_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBER = re.compile(r"[+(]?[0-9][0-9 ()./-]*[0-9]")
 _WORD = re.compile(r"\S+")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]", re.S)
@@ -93,24 +98,25 @@ def _features(text: str, start: int, end: int) -> tuple[str, ...]:
     span = text[start:end]
     digits = "".join(_DIGIT.findall(span))
     shape = _RUNS.sub(lambda run: "9" if run[0].isdigit() else "a", span)
-    check = "none"
-    if 13 <= len(digits) <= 19 and not set(span) - set("0123456789 -"):
+    check, dotted, at = "none", _WRITTEN_DOT.sub(".", span), _WRITTEN_AT.sub("@", span)
+    if 13 <= len(digits) <= 19 and not set(span) - set("0123456789 -."):
         check = "card" if luhn(digits) else "no card"
-    elif re.fullmatch(r"[0-9]+(?:\.[0-9]+){3}", span):
-        check = "address" if _octets(span) else "no address"
-    address = _ADDRESS.match(text, start) if "@" in span and (not start or text[start - 1] not in _LOCAL) else None
+    elif re.fullmatch(r"[0-9]+(?:\.[0-9]+){3}", dotted):
+        check = "address" if _octets(dotted) else "no address"
+    address = _ADDRESS.match(text, start) if "@" in at and (not start or text[start - 1] not in _LOCAL) else None
     whole = bool(address) and address.end() == end
-    return ("span", f"check {check}", f"shape {shape}", f"digits {min(len(digits), 20)} {'@' in span}",
+    return ("span", f"check {check}", f"shape {shape}", f"digits {min(len(digits), 20)} {'@' in at}",
             f"before {_place(text, start - 1)}", f"after {_place(text, end)}",
             f"ends {_place(text, start)} {_place(text, end - 1)} {span[0] == '+'} {check}",
-            f"domain {bool(_DOMAIN.search(span))} {span.count('@')}",
+            f"domain {bool(_DOMAIN.search(at))} {at.count('@')}",
             f"form {whole} {9 <= len(digits) <= 15 and bool(_NUMBER.fullmatch(span))} {check}")
 
 
 def windows(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the parts of a text that the model looks at: words with
     a digit or at sign and their neighbours on the line, joined where they meet."""
-    for line in _LINE.finditer(text):
+    lines = _LINE_WITH_AT if "(at)" in text or "[at]" in text else _LINE
+    for line in lines.finditer(text):
         words = [word.span() for word in _WORD.finditer(text, *line.span())]
         first = last = None
         for at, span in enumerate(words):
@@ -188,22 +194,54 @@ def _altered(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]:
         return
     kind, start, end = spans[0]
     span, before, after = text[start:end], text[:start], text[end:]
+    right, wrong = [], []
     if kind == 0:
-        spaced = span.replace("@", " @ ")
-        copies, valid = [spaced, _DIGIT.sub("x", spaced)], True  # most names have no digit
+        right = [span.replace("@", sign) for sign in (" @ ", "(at)", " (at) ", "[at]", " [at] ")]
+        right += [_DIGIT.sub("x", copy) for copy in (span, *right)]  # most names have no digit
     elif kind == 1:
-        copies, valid = ["9" + span.zfill(3) if span.index(".") > 2 else "999" + span[span.index("."):]], False
+        wrong = ["9" + span.zfill(3) if span.index(".") > 2 else "999" + span[span.index("."):]]
+        right = [span.replace(".", dot) for dot in (" . ", "[.]", "(.)")]
     elif kind == 2:
-        copies, valid = [span[:-1] + str((int(span[-1]) + 1) % 10)], False
+        digits = "".join(_DIGIT.findall(span))
+        other = digits[:-1] + str((int(digits[-1]) + 1) % 10)
+        right, wrong = ([mark.join(number[i:i + 4] for i in range(0, len(number), 4)) for mark in ("", " ", "-", ".", " - ")]
+                        for number in (digits, other))
     else:
         national = re.sub(r"^\+[0-9]+[ -]?", "", span)
         trunk = "0" + re.sub(r"[()]", "", national)
-        copies = [national, trunk, *[re.sub(r"(?<=[0-9])[ -](?=[0-9]+$)", mark, number)
-                                     for number in (span, national, trunk) for mark in (" / ", " - ")]]
-        valid = True
-    for changed in dict.fromkeys(copies):
-        if changed != span and len(changed) > 6:
-            yield before + changed + after, [(kind, start, start + len(changed))] if valid else []
+        right = [national, trunk, span.replace("+", "00")]
+        for number in (span, national, trunk):
+            groups = re.findall(r"[+0-9]+", number)
+            right += [mark.join(groups) for mark in (" ", "-", ".", "/")]
+            right += [re.sub(r"(?<=[0-9])[ -](?=[0-9]+$)", mark, number) for mark in (" / ", " - ")]
+    for copies, valid in ((right, True), (wrong, False)):
+        for changed in dict.fromkeys(copies):
+            if changed != span and len(changed) > 6:
+                yield before + changed + after, [(kind, start, start + len(changed))] if valid else []
+
+
+def made_up_windows(count: int = 8) -> list[str]:
+    """Invented addresses and numbers of all kinds between words, and numbers that are none: always the same."""
+    draw, found = random.Random(1), []
+
+    def digits(size: int) -> str:
+        return str(draw.randint(10 ** (size - 1), 10 ** size - 1))
+
+    def name() -> str:
+        return "".join(draw.choices("abcdefghiklmnoprstuvw", k=draw.randint(3, 8)))
+
+    for _ in range(count):
+        card = digits(15)
+        card += next(last for last in "0123456789" if luhn(card + last))
+        year, month = draw.randint(1950, 2040), draw.randint(10, 12)
+        for part in (f"{name()}.{name()}@{name()}.com", f"{name()}{digits(2)}@{name()}.example.org", card,
+                     ".".join(str(draw.randint(1, 255)) for _ in range(4)), f"+{digits(2)} {digits(2)} {digits(7)}",
+                     f"+1 ({digits(3)}) {digits(3)}-{digits(4)}", f"+1 {digits(3)}-{digits(3)}-{digits(4)}",
+                     f"{year}-{month}-{digits(2)}", f"{month}.{month}.{year}", f"{year} / {year + 1}", f"{year}-{year + 9}",
+                     f"978-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"{digits(2)}-{digits(4)}", f"{digits(3)}.{digits(2)}",
+                     f"{digits(1)}.{digits(1)}.{digits(2)}", f"{digits(1)},{digits(3)},{digits(3)}", f"{name()} @ {name()}", digits(6)):
+            found.append(f"{name()} {name()} {part} {name()} {name()}")
+    return found
 
 
 def fit(windows: list[str], steps: int = 60) -> SpanModel:
@@ -261,7 +299,8 @@ def fit(windows: list[str], steps: int = 60) -> SpanModel:
 
 def training_windows(docs: DataFrame) -> list[str]:
     """Up to SAMPLE_WINDOWS different windows of up to SAMPLE_DOCS documents,
-    both picked by a hash; at most half of them with, and half without, a rule's span."""
+    both picked by a hash, at most half of them with, and half without, a rule's
+    span; and made-up ones, so the model never depends on what the sample holds."""
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +313,7 @@ def training_windows(docs: DataFrame) -> list[str]:
     found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(find, "text string, held boolean")
     parts = [found.filter(rule).select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(SAMPLE_WINDOWS // 2)
              for rule in ("held", "NOT held")]
-    return [row.text for row in parts[0].unionByName(parts[1]).collect()]
+    return [row.text for row in parts[0].unionByName(parts[1]).collect()] + made_up_windows()
 
 
 def _listed(spans: list[Span]) -> str:

@@ -34,6 +34,17 @@ def test_repeated_lines_go_and_rows_stay(docs, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_extra_columns_of_any_name_stay(docs):
+    names = ["gone", "row", "doc", "text_hash", "id", "hash", "_id", "n_dropped", "word", "score"]
+    extra = docs.withColumns({name: F.lit(name) for name in names})
+    cut = lines.drop_repeated_lines(extra)
+    assert sorted(cut.columns) == sorted(extra.columns)
+    assert {tuple(row) for row in cut.select([name for name in names if name != "n_dropped"]).collect()} == {
+        tuple(name for name in names if name != "n_dropped")}
+    kept = near_copies.one_of_each(extra)
+    assert kept.columns == extra.columns and {tuple(row) for row in kept.select(names).collect()} == {tuple(names)}
+
+
 def test_long_lines_repeat_with_a_fifth_of_their_words_changed(spark):
     line = [f"word{i}" for i in range(20)]
     spread = [word if i % 5 else f"new{i}" for i, word in enumerate(line)]  # four words changed

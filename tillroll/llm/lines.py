@@ -107,7 +107,8 @@ def near_repeats(keys: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any others) without lines that repeat an
-    earlier line of the same or another document; ``n_dropped`` counts them.
+    earlier line of the same or another document; ``n_dropped`` counts them, in
+    place of a column of that name.
 
     Documents come in order of doc_id, those without one first. A line repeats
     another if both have the same text, or, from five words on, if at most one
@@ -154,9 +155,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     flags = (judged.select("place.row", F.struct("place.at", gone.alias("gone")).alias("flag"))
              .groupBy("row").agg(F.array_sort(F.collect_set("flag")).alias("flags"), F.max("flag.gone").alias("any")))
     flags = flags.filter("any").select("row", F.col("flags.gone").alias("gone"))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.element_at("gone", at + 1))
-    changed = docs.withColumn("_row", row).join(flags.withColumnRenamed("row", "_row"), "_row", "left")
-    return changed.select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-          if name == "text" else F.col(name) for name in docs.columns],
-        F.coalesce(F.size(F.filter("gone", lambda gone: gone)), F.lit(0)).alias("n_dropped"))
+    kept = F.filter(F.split("doc.text", "\n"), lambda line, at: ~F.element_at("gone", at + 1))
+    changed = docs.select(F.struct("*").alias("doc"), row.alias("row")).join(flags, "row", "left")
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return changed.select(*[text if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns if name != "n_dropped"],
+                          F.coalesce(F.size(F.filter("gone", lambda gone: gone)), F.lit(0)).alias("n_dropped"))

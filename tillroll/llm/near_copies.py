@@ -105,5 +105,6 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     smallest doc_id stays. Rows without a doc_id stay too, and a row that is
     there twice, doc_id and text alike, counts as one document."""
     found = near_copies(docs, shingle_words, max_bits).filter(F.col("doc_id") != F.col("component_id"))
-    copies = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(copies, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    copies = found.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    return rows.join(copies, ["id", "hash"], "left_anti").select("row.*")

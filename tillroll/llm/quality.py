@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.units import UnitStore, words
@@ -23,7 +23,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW = 3
-#: Labelled documents of each kind that the trusted model and the threshold are fitted on, at most.
+#: Labelled documents of each kind that the threshold is fitted on, at most.
 LABELLED_ROWS = 5000
 #: Occurrences of an n-gram that the ratio assumes before it has seen any; rare ones say little.
 PRIOR_COUNT = 10
@@ -75,13 +75,22 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Up to LABELLED_ROWS documents of good and of poor quality each, picked by
-    a hash of their doc_id: doc_id and good. Toxic ones count as neither."""
-    good = F.coalesce(F.col("quality") == 1, F.lit(False)) & (F.coalesce("toxic", F.lit(0)) == 0)
+def _good() -> Column:
+    return F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
+
+
+def _trusted() -> Column:
+    """True for the half of the good documents whose n-grams are trusted; the others help to set the threshold."""
+    return _good() & (F.xxhash64(F.col("doc_id").cast("long"), F.lit("half")) % 2 == 0)
+
+
+def _judges(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Up to LABELLED_ROWS documents of good and of poor quality each that aren't
+    trusted ones, picked by a hash of their doc_id: doc_id, text and good. Toxic
+    ones count as neither."""
     parts = [labels.filter(rule).select(F.col("doc_id").cast("long"), F.lit(kind).alias("good")).distinct()
              .orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS)
-             for kind, rule in ((True, good), (False, F.col("quality") == 0))]
+             for kind, rule in ((True, _good() & ~_trusted()), (False, F.col("quality") == 0))]
     chosen = parts[0].unionByName(parts[1])
     return docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
 
@@ -115,19 +124,17 @@ class QualityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Model from all texts of ``docs`` and a bounded number of labelled ones.
+    """Model from all texts of ``docs`` and their ``labels`` (doc_id, quality, toxic).
 
-    Half of the good documents make the trusted multinomial. The other half and
-    the poor ones set the threshold, where the weighted sum of good documents
+    Half of all good documents make the trusted multinomial. A bounded number of
+    the others and of poor ones set the threshold, where the weighted sum of good documents
     kept and poor ones rejected, as shares of their kind, is largest. Without
     labelled documents of both kinds nothing is rejected."""
     raw = bucket_counts(docs)
-    labelled = _trusted(docs, labels)
-    trusted = F.col("good") & (F.xxhash64("doc_id", F.lit("half")) % 2 == 0)
-    target = bucket_counts(labelled.filter(trusted))
+    target = bucket_counts(docs.join(labels.filter(_trusted()).select("doc_id"), "doc_id", "left_semi"))
     expected = raw * (target.sum() / max(1, raw.sum()))
     model = QualityModel(np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)), -np.inf)
-    scored = score_documents(labelled.filter(~trusted), model, keep=("good",)).filter("not base_failed")
+    scored = score_documents(_judges(docs, labels), model, keep=("good",)).filter("not base_failed")
     rows = sorted(tuple(row) for row in scored.select("score", "good").collect())
     scores, good = np.array([score for score, _ in rows]), np.array([kind for _, kind in rows], bool)
     if good.any() and not good.all():

@@ -26,7 +26,7 @@ def test_counts_ratio_and_verdict(spark):
     def buckets(chosen):
         return Counter(bucket for i in chosen for bucket in quality.ngram_buckets(quality._hashes(texts[i].split())).tolist())
 
-    trusted = [row.doc_id for row in labels.filter(quality._trusted()).collect()]
+    trusted = [row.doc_id for row in labels.filter("quality = 1 AND xxhash64(doc_id, 'half') % 2 = 0").collect()]
     raw, target = buckets(texts), buckets(trusted)
     share = target.total() / raw.total()
     for bucket, n in raw.items():

@@ -2,8 +2,9 @@
 
 Only DataFrame functions are used. Lines that are near each other share pairs
 of neighbouring words, since every changed word breaks two pairs at most. With
-all pairs in one fixed order, even the first few of both lines have one in
-common. Lines that meet there are compared by their word edit distance.
+all pairs in one fixed order, even the first part of both lines has several in
+common. A line without that many pairs that other lines have too repeats
+nothing; the others are compared by their word edit distance.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ MIN_WORDS = 5
 #: One word in so many may be changed, added or left out, counted in the longer line.
 WORDS_PER_EDIT = 5
 
+#: One more pair in so many words is a key, so that near lines share several.
+SPARE_PAIRS = 10
+
 #: Bits of the map that tells which keys are shared: 8 MB, whatever the size of the corpus.
 MAP_BITS = 26
 
@@ -39,11 +43,11 @@ def _mapped(rows: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
 
 
 def _pair_keys() -> Column:
-    """Keys of the first pairs of neighbouring ``words``, at least one of which
-    any line has too that is near enough.
+    """Keys of the first pairs of neighbouring ``words``; any line that is near
+    enough has at least ``_needed`` of them among its own.
 
     Long pairs come first, as few lines share them. Edits break at most two
-    fifths of a line's pairs, so one more is enough."""
+    fifths of a line's pairs; what comes on top of these is in common."""
     def key(word: Column, at: Column) -> Column:
         after = F.get("words", at + 1)
         size = F.least(F.octet_length(word) + F.octet_length(after), F.lit(63))
@@ -51,7 +55,16 @@ def _pair_keys() -> Column:
 
     n = F.size("words")
     keys = F.array_distinct(F.slice(F.transform("words", key), F.lit(1), n - 1))
-    return F.slice(F.sort_array(keys), F.lit(1), F.floor(2 * n / WORDS_PER_EDIT).cast("int") + 1)
+    return F.slice(F.sort_array(keys), F.lit(1), (F.floor(2 * n / WORDS_PER_EDIT) + F.floor(n / SPARE_PAIRS) + 1).cast("int"))
+
+
+def _needed(n_words: Column, n_keys: Column) -> Column:
+    """How many of its keys a line shares with any that is near enough.
+
+    The other line may be a fifth shorter and have fewer keys. Lines that
+    repeat their own pairs have few different ones, and share one at least."""
+    of_shorter = F.floor(n_words * (WORDS_PER_EDIT - 1) / (WORDS_PER_EDIT * SPARE_PAIRS)) + 1
+    return F.greatest(F.lit(1), F.least(of_shorter, n_keys - F.floor(2 * n_words / WORDS_PER_EDIT))).cast("int")
 
 
 def _as_characters(seed: int) -> Column:
@@ -80,28 +93,45 @@ def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return near.select("number").distinct()
 
 
-def near_repeats(keys: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def _with_shared_keys(lines: DataFrame, folder: str) -> DataFrame:
+    """Those ``lines`` (number, place, n_words, needed, keys) that share enough keys with others.
+
+    ``before`` has the keys that an earlier line has too, rarest first, and
+    ``partner`` the line that is the first one of most of them."""
+    keys = lines.select("number", "n_words", F.explode("keys").alias("key"))
+    first = keys.groupBy("key").agg(F.min(F.struct("number", "n_words")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.filter("n > 1").select("key", "first", "n", F.col("n").alias("size"))
+    first.write.parquet(f"{folder}/shared")
+    first = lines.sparkSession.read.parquet(f"{folder}/shared")
+    met = lookup(keys, first, "key", keys.count()).filter("first IS NOT NULL")
+    earlier = F.col("first.number") < F.col("number")
+    close = F.abs(F.col("n_words") - F.col("first.n_words")) <= _edits_allowed("n_words", "first.n_words")
+    met = met.groupBy("number").agg(
+        F.collect_list("key").alias("keys"), F.sort_array(F.collect_list(F.when(earlier, F.struct("size", "key")))).alias("before"),
+        F.mode(F.when(earlier & close, F.col("first.number"))).alias("partner"))
+    return lines.drop("keys").join(met, "number").filter(F.size("keys") >= F.col("needed"))
+
+
+def near_repeats(chosen: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """``number`` of those ``lines`` (number, n_words, one, two) that are near a
-    line with a smaller number; ``keys`` (key, number, n_words) has their keys.
+    line with a smaller number; ``chosen`` has their keys.
 
-    Each line is compared with the first one of each of its keys. That settles
-    most lines of large groups; only the others are compared with all earlier
-    lines they share a key with."""
+    Each line is first compared with its ``partner``. That settles most lines
+    of large groups. The others are compared with all earlier lines that have
+    one of their keys. As a near line shares ``needed`` keys, all but one of
+    that many can be left out: the commonest."""
     spark = lines.sparkSession
+    tried = chosen.filter("partner IS NOT NULL").select("number", "partner")
+    _near(tried, lines).write.parquet(f"{folder}/near_partner")
+    settled = spark.read.parquet(f"{folder}/near_partner")
+
+    asking = chosen.filter(F.size("before") >= F.col("needed")).join(settled, "number", "left_anti")
+    rarest = F.slice("before.key", F.lit(1), F.size("before") - F.col("needed") + 1)
+    asking = asking.select("number", "n_words", F.explode(rarest).alias("key"))
+    others = chosen.select(F.col("number").alias("partner"), F.col("n_words").alias("other_n_words"), F.explode("keys").alias("key"))
     close = F.abs(F.col("n_words") - F.col("other_n_words")) <= _edits_allowed("n_words", "other_n_words")
-    first = keys.groupBy("key").agg(F.min(F.struct("number", "n_words")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = first.filter("n > 1").select("key", F.col("first.number").alias("partner"),
-                                         F.col("first.n_words").alias("other_n_words"), "n")
-    (lookup(keys, first, "key", keys.count()).filter((F.col("partner") < F.col("number")) & close)
-     .select("number", "partner").distinct().write.parquet(f"{folder}/first_pairs"))
-    _near(spark.read.parquet(f"{folder}/first_pairs"), lines).write.parquet(f"{folder}/near_first")
-    settled = spark.read.parquet(f"{folder}/near_first")
-
-    others = keys.select("key", F.col("number").alias("partner"), F.col("n_words").alias("other_n_words"))
-    open_keys = keys.join(settled, "number", "left_anti").withColumnRenamed("key", "open_key")
-    (open_keys.join(others, (F.col("open_key") == F.col("key")) & (F.col("partner") < F.col("number")) & close)
-     .select("number", "partner").distinct()
-     .join(spark.read.parquet(f"{folder}/first_pairs"), ["number", "partner"], "left_anti").write.parquet(f"{folder}/pairs"))
+    (asking.join(others, "key").filter((F.col("partner") < F.col("number")) & close).select("number", "partner").distinct()
+     .join(tried, ["number", "partner"], "left_anti").write.parquet(f"{folder}/pairs"))
     return settled.unionByName(_near(spark.read.parquet(f"{folder}/pairs"), lines))
 
 
@@ -121,10 +151,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     row = F.xxhash64("doc_id", "text")
     words = F.array_remove(F.split("text", " "), "").alias("words")
     lines = docs.select(F.col("doc_id").cast("long"), row.alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    lines = lines.select(F.struct("doc_id", "row", "at").alias("place"), "text",
-                         F.when(F.trim("text") != "", F.xxhash64("text")).alias("line"))
-    (lines.select("place", "line", words).withColumn("n_words", F.size("words"))
-     .select("place", "line", "n_words", F.when(F.col("n_words") >= MIN_WORDS, _pair_keys()).alias("keys"))
+    lines = lines.select(F.struct("doc_id", "row", "at").alias("place"), "text")
+    (lines.select("place", F.when(F.trim("text") != "", F.unhex(F.md5("text"))).alias("line"), words)
+     .select("place", "line", F.size("words").alias("n_words"), F.when(F.size("words") >= MIN_WORDS, _pair_keys()).alias("keys"))
      .write.parquet(f"{folder}/places"))
     places = spark.read.parquet(f"{folder}/places")
     first = places.filter(F.col("line").isNotNull()).groupBy("line").agg(
@@ -132,20 +161,20 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     assign_surrogate_keys(first, ["first"], "number").write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
 
-    keys = places.select("line", "place", "n_words", F.explode("keys").alias("key"))
+    needed = _needed(F.col("n_words"), F.size("keys")).alias("needed")
+    keys = places.select("place", "n_words", needed, F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    numbers = first.select("line", F.col("first").alias("place"), "number")
-    (_mapped(keys, shared, "key").join(numbers, ["line", "place"]).dropDuplicates(["line", "place", "key"])
-     .select("key", "number", "n_words").write.parquet(f"{folder}/keys"))
-    keys = spark.read.parquet(f"{folder}/keys")
-    met = keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "key", "left_semi")
-    chosen = numbers.join(met.select("number").distinct(), "number")
-    chosen.write.parquet(f"{folder}/chosen")
+    numbers = first.select(F.col("first").alias("place"), "number")
+    (_mapped(keys, shared, "key").groupBy("place", "n_words", "needed").agg(F.collect_set("key").alias("keys"))
+     .filter(F.size("keys") >= F.col("needed")).join(numbers, "place").write.parquet(f"{folder}/keys"))
+    _with_shared_keys(spark.read.parquet(f"{folder}/keys"), folder).write.parquet(f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen")
-    (_mapped(lines, chosen, "line").join(chosen, ["line", "place"]).dropDuplicates(["line", "place"]).select("number", words)
+    at = lines.withColumn("hash", F.xxhash64("place"))
+    (_mapped(at, chosen.select(F.xxhash64("place").alias("hash")), "hash")
+     .join(chosen.select("place", "number"), "place").dropDuplicates(["number"]).select("number", words)
      .select("number", F.size("words").alias("n_words"), _as_characters(1).alias("one"), _as_characters(2).alias("two"))
      .write.parquet(f"{folder}/candidates"))
-    near = near_repeats(keys, spark.read.parquet(f"{folder}/candidates"), folder)
+    near = near_repeats(chosen, spark.read.parquet(f"{folder}/candidates"), folder)
     near = first.join(near, "number").select("line", F.lit(True).alias("near"))
     first = first.drop("number")
 

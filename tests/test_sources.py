@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.rows import table
@@ -52,6 +53,23 @@ def test_key_range_read_delivers_every_row_once(spark):
     assert sorted(r[0] for r in back.select("ORDER_ID").collect()) == [-5, 1, 2, 3, 50, 1000]
 
 
+def test_key_ranges_follow_the_keys_of_the_table(spark):
+    settings = _derby()
+    rows = table(spark, "sales_orders", [{"order_id": 5_000_000 + k} for k in range(40)])
+    jdbc.append_batches(rows, settings, "O")
+    back = jdbc.read_table(spark, settings, "O", partition_column="ORDER_ID", num_partitions=4)
+    sizes = back.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and max(row[1] for row in sizes) <= 13
+    assert back.select("ORDER_ID").distinct().count() == back.count() == 40
+
+
+def test_key_range_read_of_a_table_without_keys(spark):
+    settings = _derby()
+    rows = table(spark, "sales_orders", [{"order_id": 1}]).withColumn("order_id", F.lit(None).cast("long"))
+    jdbc.append_batches(rows, settings, "O")
+    assert jdbc.read_table(spark, settings, "O", partition_column="ORDER_ID", num_partitions=4).count() == 1
+
+
 def test_defaults_fill_only_omitted_columns(spark):
     run = dt.datetime(2025, 1, 1)
     incoming = table(spark, "products", [{"is_active": None}, {}]).drop("created_timestamp", "updated_timestamp",

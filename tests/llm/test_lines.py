@@ -56,3 +56,12 @@ def test_lines_that_share_one_phrase_are_not_paired(spark, tmp_path):
     keyed = spark.createDataFrame([(i, i, 22, 2, [7, 1000 + i]) for i in range(600)],
                                   "number long, place long, n_words int, needed int, keys array<long>")
     assert lines._with_shared_keys(keyed, str(tmp_path)).count() == 0
+
+
+def test_only_wanted_rows_are_marked(spark):
+    """Rows that need no shuffle stay apart from those that do, and no wanted row is missed."""
+    rows = spark.range(20_000).withColumnRenamed("id", "number")
+    marked = lines._mapped(rows, rows.filter("number % 50 = 0"), "number")
+    assert marked.count() == 20_000
+    assert marked.filter("number % 50 = 0 AND NOT mapped").count() == 0
+    assert marked.filter("number % 50 != 0 AND mapped").count() < 50

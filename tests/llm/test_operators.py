@@ -88,6 +88,15 @@ def test_tokens_of_odd_rows(docs, empty):
     assert byte_pairs.round_trip(empty, ranks).count() == 0
 
 
+def test_round_trip_encodes_and_decodes_in_one_worker(docs):
+    """Two workers a core would each keep the tables of encoding or decoding."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken").read_text()
+    tripped = byte_pairs.round_trip(docs, ranks)
+    assert tripped._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    counts = {r.doc_id: len(r.token_ids) for r in byte_pairs.encode(docs, ranks).collect()}
+    assert {r.doc_id: r.n_tokens for r in tripped.collect()} == counts
+
+
 def test_quality_without_labels_and_personal_data_of_odd_rows(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for frame in (docs, empty):

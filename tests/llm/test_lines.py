@@ -1,6 +1,8 @@
 """Repeated lines against a comparison of every line with all earlier ones."""
 
 import random
+import time
+from pathlib import Path
 
 from tillroll.llm import lines
 
@@ -65,3 +67,25 @@ def test_only_wanted_rows_are_marked(spark):
     assert marked.count() == 20_000
     assert marked.filter("number % 50 = 0 AND NOT mapped").count() == 0
     assert marked.filter("number % 50 != 0 AND mapped").count() < 50
+
+
+def _shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    """The steps before the last one are written, so what they shuffled needn't stay on disk."""
+    docs = spark.createDataFrame([(i, f"one line of words\nanother line of words {i % 7}") for i in range(50)],
+                                 "doc_id long, text string")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    there, before = _shuffle_files(spark), spark.conf.get(setting)
+    found = lines.drop_repeated_lines(docs)
+    for _ in range(50):  # files are deleted in the background
+        left = _shuffle_files(spark) - there
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
+    assert spark.conf.get(setting) == before
+    assert found.agg({"n_dropped": "sum"}).first()[0] == 98  # all but the first document's two lines

@@ -60,6 +60,26 @@ def test_lines_that_share_one_phrase_are_not_paired(spark, tmp_path):
     assert lines._with_shared_keys(keyed, str(tmp_path)).count() == 0
 
 
+def test_short_lines_go_as_by_comparing_all(spark):
+    """In five words one changed word can break all triples."""
+    rng = random.Random(3)
+    first = [[rng.choice("abcdefgh") for _ in range(rng.randint(4, 7))] for _ in range(60)]
+    rows = [(i, " ".join(_edited(rng.choice(first), rng))) for i in range(300)]
+    expected = {i for i, line in rows if any(_repeats(line, earlier) for _, earlier in rows[:i])}
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id for row in found.filter("n_dropped > 0").collect()} == expected
+
+
+def test_lines_of_common_word_pairs_are_not_compared(spark, monkeypatch):
+    """In lines of few different words, every pair of neighbours is in many lines by chance."""
+    rng, compared = random.Random(4), []
+    rows = [(i, " ".join(f"w{rng.randrange(40)}" for _ in range(25))) for i in range(600)]
+    search = lines.near_repeats
+    monkeypatch.setattr(lines, "near_repeats", lambda chosen, *rest: compared.append(chosen.count()) or search(chosen, *rest))
+    lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert compared[0] < 300
+
+
 def test_only_wanted_rows_are_marked(spark):
     """Rows that need no shuffle stay apart from those that do, and no wanted row is missed."""
     rows = spark.range(20_000).withColumnRenamed("id", "number")
